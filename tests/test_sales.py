@@ -1,0 +1,32 @@
+"""Sales reports against independent SQL over the same tables."""
+
+import pytest
+
+from mise.operators import sales
+from tests.oracle import assert_same, duck_frame
+
+CASES = [
+    (sales.sales_kpis, sales.SALES_KPIS_SQL, ["location_id"]),
+    (sales.bill_rollup, sales.BILL_ROLLUP_SQL, ["receipt_id"]),
+    (sales.daily_sales_trend, sales.DAILY_SALES_TREND_SQL, ["location_id", "business_date"]),
+    (sales.weekday_profile, sales.WEEKDAY_PROFILE_SQL, ["location_id", "weekday"]),
+    (sales.daypart_profile, sales.DAYPART_PROFILE_SQL, ["location_id", "daypart"]),
+    (sales.order_type_mix, sales.ORDER_TYPE_MIX_SQL, ["location_id", "order_type"]),
+    (sales.category_performance, sales.CATEGORY_PERFORMANCE_SQL, ["location_id", "category"]),
+    (sales.sales_category_split, sales.SALES_CATEGORY_SPLIT_SQL, ["location_id", "sales_category"]),
+    (sales.top_bottom_items, sales.TOP_BOTTOM_ITEMS_SQL, ["location_id", "measure", "side", "rank"]),
+    (sales.hourly_heatmap, sales.HOURLY_HEATMAP_SQL, ["location_id", "weekday", "hour"]),
+    (sales.weekly_sales_change, sales.WEEKLY_SALES_CHANGE_SQL, ["location_id", "iso_year", "iso_week"]),
+    (sales.floor_performance, sales.FLOOR_PERFORMANCE_SQL, ["location_id", "floor_name"]),
+    (sales.server_performance, sales.SERVER_PERFORMANCE_SQL, ["location_id", "server"]),
+    (sales.discount_usage, sales.DISCOUNT_USAGE_SQL, ["location_id", "discount_name"]),
+    (sales.sales_cube, sales.SALES_CUBE_SQL, ["location_id", "level", "daypart", "order_type"]),
+    (sales.peak_trough_days, sales.PEAK_TROUGH_DAYS_SQL, ["location_id"]),
+]
+
+
+@pytest.mark.parametrize("fn,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_dir, fn, sql, key, which):
+    root = f"{data_dir}/{which}"
+    assert_same(fn(spark, root), duck_frame(root, sql), key)
