@@ -201,7 +201,10 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 def reservations(spark: SparkSession, root: str) -> DataFrame:
     """Current booking states with normalised labels and calendar parts."""
-    cur = current_versions(read_raw(spark, root, "reservation_versions"))
+    return with_reservation_parts(current_versions(read_raw(spark, root, "reservation_versions")))
+
+
+def with_reservation_parts(cur: DataFrame) -> DataFrame:
     return cur.select(
         "*",
         norm("status").alias("status_n"),
@@ -236,7 +239,7 @@ def locations(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "with_bill_parts", "receipts", "closed_bills", "closed_bill_ids", "lines", "kept_lines", "sales_lines",
-    "products", "tenders", "shifts", "delivery", "current_versions", "reservations", "guests", "locations",
+    "products", "tenders", "shifts", "delivery", "current_versions", "reservations", "with_reservation_parts", "guests", "locations",
     "paid_hours", "hours_parsed", "platform_fees", "status_rank", "STATUS_PRECEDENCE",
     "iso_year", "iso_week",
 ]
