@@ -40,6 +40,17 @@ def build_session(master: str | None = None, app: str = "mise", conf: dict | Non
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder; a private one only when none is configured."""
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if base:
+        return base
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(conf or tempfile.mkdtemp(prefix="mise-ckpt-"))
+    return sc.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
@@ -47,14 +58,6 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     or ``SparkContext.setCheckpointDir``).  Only when none is configured, as in a
     local test session, a private temporary folder is created and registered.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="mise-ckpt-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    base = base.removeprefix("file:")
+    base = ensure_checkpoint_dir(spark).removeprefix("file:")
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
