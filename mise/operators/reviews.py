@@ -353,7 +353,7 @@ def parse_rating_phrase(c) -> Column:
     """0-5 rating from a number or a phrase; unknown text gives 0."""
     raw = F.col(c) if isinstance(c, str) else c
     t = F.lower(F.trim(raw))
-    num = F.try_cast(t, "double")
+    num = t.try_cast("double")
     expr = F.when(num.between(0, 5), num)
     for phrase, value in RATING_PHRASES:
         expr = expr.when(t.contains(phrase), F.lit(value))
@@ -367,7 +367,7 @@ def parse_rating_label(c) -> Column:
     bubble = F.concat_ws(".", F.regexp_extract(t, BUBBLE, 1), F.regexp_extract(t, BUBBLE, 2)).cast("double")
     labelled = F.regexp_extract(t, OF_FIVE_OR_STAR, 1)
     return (F.when(t.rlike(BUBBLE), bubble)
-            .when(labelled != "", F.try_cast(labelled, "double"))
+            .when(labelled != "", labelled.try_cast("double"))
             .otherwise(parse_rating_phrase(raw)))
 
 
