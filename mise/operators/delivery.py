@@ -304,3 +304,22 @@ def delivery_vs_dine_in(spark: SparkSession, root: str) -> DataFrame:
     return conform(out, DELIVERY_VS_DINE_IN_SCHEMA)
 
 
+
+
+# ---------------------------------------------------------------- prep time by day
+
+PREP_TIME_DAILY_SCHEMA = "location_id bigint, order_date date, orders bigint, mean_prep double, max_prep double"
+
+PREP_TIME_DAILY_SQL = f"""
+SELECT location_id, CAST(ordered_at AS DATE) AS order_date, count(*) AS orders, avg(prep_minutes) AS mean_prep,
+  max(prep_minutes) AS max_prep FROM {ORDERS_SQL} o WHERE done AND prep_minutes IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def prep_time_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and longest kitchen prep time of completed delivery orders per location and day."""
+    d = landed.delivery(spark, root).filter(F.col("completed") & F.col("prep_minutes").isNotNull())
+    agg = d.groupBy("location_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("prep_minutes").alias("mean_prep"),
+        F.max("prep_minutes").alias("max_prep"))
+    return conform(agg, PREP_TIME_DAILY_SCHEMA)

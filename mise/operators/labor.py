@@ -288,3 +288,30 @@ def employee_efficiency(spark: SparkSession, root: str) -> DataFrame:
                      ratio("tips", "paid_hours").alias("tips_per_hour"),
                      ratio("labor_cost", "net_sales").alias("cost_ratio"))
     return conform(out, EMPLOYEE_EFFICIENCY_SCHEMA)
+
+
+# ---------------------------------------------------------------- overtime patterns
+
+OVERTIME_PATTERNS_SCHEMA = (
+    "location_id bigint, dimension string, value string, ot_shifts bigint, ot_hours double, premium double"
+)
+
+OVERTIME_PATTERNS_SQL = f"""
+WITH o AS (SELECT * FROM {SHIFTS_SQL} s WHERE ot > 0),
+u AS (SELECT location_id, 'weekday' AS dimension, CAST(isodow(shift_date) AS VARCHAR) AS value, ot, hourly_rate FROM o
+  UNION ALL SELECT location_id, 'job_title', trim(job_title), ot, hourly_rate FROM o)
+SELECT location_id, dimension, value, count(*) AS ot_shifts, sum(ot) AS ot_hours, sum(ot * hourly_rate * 0.5) AS premium
+FROM u GROUP BY 1, 2, 3
+"""
+
+
+def overtime_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Overtime shifts, hours and premium by weekday and by job title, in one long result."""
+    s = landed.shifts(spark, root).filter(F.col("ot_hours") > 0)
+    dims = F.array(F.struct(F.lit("weekday").alias("dimension"), F.col("weekday").cast("string").alias("value")),
+                   F.struct(F.lit("job_title").alias("dimension"), F.trim("job_title").alias("value")))
+    x = s.select("location_id", "ot_hours", "hourly_rate", F.inline(dims))
+    agg = x.groupBy("location_id", "dimension", "value").agg(
+        F.count(F.lit(1)).alias("ot_shifts"), F.sum("ot_hours").alias("ot_hours"),
+        F.sum(F.col("ot_hours") * F.col("hourly_rate").cast("double") * 0.5).alias("premium"))
+    return conform(agg, OVERTIME_PATTERNS_SCHEMA)

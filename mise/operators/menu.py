@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.functions.columns import conform, ratio
@@ -206,3 +206,52 @@ def pricing_gap(spark: SparkSession, root: str) -> DataFrame:
     return conform(out, PRICING_GAP_SCHEMA)
 
 
+
+
+# ---------------------------------------------------------------- chart data and category matrix
+
+MENU_QUADRANT_CHART_SCHEMA = (
+    "location_id bigint, product_id bigint, name string, menu_class string, qty bigint, unit_margin double, "
+    "revenue_vs_top double, qty_median double, margin_median double"
+)
+
+MENU_QUADRANT_CHART_SQL = f"""
+WITH q AS ({MENU_QUADRANTS_SQL})
+SELECT location_id, product_id, name, menu_class, qty, unit_margin,
+  net_sales / nullif(max(net_sales) OVER (PARTITION BY location_id), 0) AS revenue_vs_top, qty_median, margin_median
+FROM q
+"""
+
+
+def menu_quadrant_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Quadrant points per item with revenue relative to the location's largest item and both thresholds."""
+    q = menu_quadrants_of(item_rollup(spark, root))
+    q = q.withColumn("revenue_vs_top", ratio("net_sales", F.max("net_sales").over(Window.partitionBy("location_id"))))
+    return conform(q, MENU_QUADRANT_CHART_SCHEMA)
+
+
+MENU_CATEGORY_MATRIX_SCHEMA = (
+    "location_id bigint, category string, items bigint, stars bigint, plow_horses bigint, puzzles bigint, "
+    "dogs bigint, net_sales decimal(28,2)"
+)
+
+MENU_CATEGORY_MATRIX_SQL = f"""
+WITH q AS ({MENU_QUADRANTS_SQL})
+SELECT q.location_id, p.category, count(*) AS items, count(*) FILTER (WHERE menu_class = 'Star') AS stars,
+  count(*) FILTER (WHERE menu_class = 'Plow Horse') AS plow_horses, count(*) FILTER (WHERE menu_class = 'Puzzle') AS puzzles,
+  count(*) FILTER (WHERE menu_class = 'Dog') AS dogs, sum(q.net_sales) AS net_sales
+FROM q JOIN menu_products p USING (product_id) WHERE p.category IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def menu_category_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Menu classes counted per catalogue category, with the category's net sales."""
+    q = menu_quadrants_of(item_rollup(spark, root))
+    cat = landed.products(spark, root).select("product_id", "category").filter(F.col("category").isNotNull())
+    j = q.join(cat, "product_id")
+    agg = j.groupBy("location_id", "category").agg(
+        F.count(F.lit(1)).alias("items"),
+        *[F.count(F.when(F.col("menu_class") == c, 1)).alias(n)
+          for c, n in (("Star", "stars"), ("Plow Horse", "plow_horses"), ("Puzzle", "puzzles"), ("Dog", "dogs"))],
+        F.sum("net_sales").alias("net_sales"))
+    return conform(agg, MENU_CATEGORY_MATRIX_SCHEMA)

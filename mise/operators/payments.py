@@ -302,3 +302,22 @@ def register_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return conform(agg.withColumn("share", share("amount")), REGISTER_BREAKDOWN_SCHEMA)
 
 
+
+
+# ---------------------------------------------------------------- gift cards by day
+
+GIFT_CARD_DAILY_SCHEMA = "location_id bigint, pay_date date, gift_payments bigint, gift_amount decimal(28,2)"
+
+GIFT_CARD_DAILY_SQL = f"""
+SELECT location_id, CAST(paid_at AS DATE) AS pay_date, count(*) AS gift_payments, sum(amount) AS gift_amount
+FROM {PAID_SQL} t WHERE payment_type = 'GIFTCARD' OR lower(payment_name) LIKE '%gift%' GROUP BY 1, 2
+"""
+
+
+def gift_card_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gift-card redemptions and value per location (days with a redemption)."""
+    t = landed.tenders(spark, root, paid_only=True)
+    t = t.filter((F.col("payment_type") == "GIFTCARD") | F.lower("payment_name").contains("gift"))
+    agg = t.groupBy("location_id", "pay_date").agg(F.count(F.lit(1)).alias("gift_payments"),
+                                                   F.sum("amount").alias("gift_amount"))
+    return conform(agg, GIFT_CARD_DAILY_SCHEMA)

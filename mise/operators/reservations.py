@@ -18,6 +18,7 @@ from mise.functions.columns import conform, count_if, ratio, share, sum0, zero_i
 from mise.functions.stats import exact_quantiles
 from mise.operators.sales import daily_sales_of, seven_days
 from mise.sources import landed
+from mise.sources.raw import list_names, path_exists
 from mise.sources.schemas import RAW_SCHEMAS
 
 _NONNULL_SQL = " + ".join(
@@ -75,14 +76,14 @@ def apply_feed(spark: SparkSession, increment: DataFrame, store: str) -> DataFra
     versions_path = os.path.join(store, "versions")
     schema = RAW_SCHEMAS["reservation_versions"]
     new = _with_row_hash(increment.select(*spark.createDataFrame([], schema).columns).dropDuplicates())
-    if os.path.exists(versions_path):
+    if path_exists(spark, versions_path):
         seen = spark.read.parquet(versions_path).select("reservation_id", "_row")
         new = new.join(seen, ["reservation_id", "_row"], "left_anti")
     new.write.mode("append").parquet(versions_path)
     stored = spark.read.parquet(versions_path).drop("_row")
     cur = current_table(landed.with_reservation_parts(landed.current_versions(stored)))
     snapshots = os.path.join(store, "current")
-    n = len(os.listdir(snapshots)) if os.path.exists(snapshots) else 0
+    n = len([x for x in list_names(spark, snapshots) if not x.startswith((".", "_"))])
     target = os.path.join(snapshots, f"{n:06d}")
     cur.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -371,3 +372,26 @@ def approx_chain_turn_quantiles(spark: SparkSession, root: str) -> DataFrame:
     out = agg.select("service", "seatings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), "mean_turn")
     return conform(out, APPROX_CHAIN_TURN_QUANTILES_SCHEMA)
 
+
+
+# ---------------------------------------------------------------- same-day no-shows
+
+NO_SHOW_SAME_DAY_SCHEMA = (
+    "location_id bigint, service string, no_shows bigint, same_day bigint, same_day_share double, "
+    "lost_covers bigint"
+)
+
+NO_SHOW_SAME_DAY_SQL = f"""
+SELECT location_id, svc AS service, count(*) AS no_shows, count(*) FILTER (WHERE lead_days = 0) AS same_day,
+  (count(*) FILTER (WHERE lead_days = 0)) / count(*) AS same_day_share, sum(coalesce(party_size, 0)) AS lost_covers
+FROM {CURRENT_SQL} c WHERE st = 'no-show' GROUP BY 1, 2
+"""
+
+
+def no_show_same_day(spark: SparkSession, root: str) -> DataFrame:
+    """No-shows per service: how many were booked the same day, and the covers they cost."""
+    cur = landed.reservations(spark, root).filter(F.col("status_n") == "no-show")
+    agg = cur.groupBy("location_id", F.col("service_n").alias("service")).agg(
+        F.count(F.lit(1)).alias("no_shows"), count_if(F.col("lead_days") == 0).alias("same_day"),
+        sum0(zero_if_null("party_size")).alias("lost_covers"))
+    return conform(agg.withColumn("same_day_share", ratio("same_day", "no_shows")), NO_SHOW_SAME_DAY_SCHEMA)

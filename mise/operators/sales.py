@@ -590,3 +590,28 @@ def peak_trough_days(spark: SparkSession, root: str) -> DataFrame:
     return conform(days.join(wk, "location_id"), PEAK_TROUGH_DAYS_SCHEMA)
 
 
+
+
+# ---------------------------------------------------------------- servers relative to the busiest
+
+SERVER_RELATIVE_VOLUME_SCHEMA = (
+    "location_id bigint, server string, bills bigint, net_sales decimal(28,2), bills_vs_busiest double, "
+    "sales_vs_top double"
+)
+
+SERVER_RELATIVE_VOLUME_SQL = f"""
+WITH s AS (SELECT location_id, trim(server_name) AS server, count(*) AS bills, sum(net_total) AS net_sales
+  FROM {CLOSED_BILLS_SQL} b WHERE server_name IS NOT NULL GROUP BY 1, 2)
+SELECT *, bills / max(bills) OVER (PARTITION BY location_id) AS bills_vs_busiest,
+  net_sales / nullif(max(net_sales) OVER (PARTITION BY location_id), 0) AS sales_vs_top FROM s
+"""
+
+
+def server_relative_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Each server's bills and sales as a fraction of the location's busiest and top-selling server."""
+    b = landed.closed_bills(spark, root).filter(F.col("server").isNotNull())
+    s = b.groupBy("location_id", "server").agg(F.count(F.lit(1)).alias("bills"), F.sum("net_total").alias("net_sales"))
+    w = Window.partitionBy("location_id")
+    out = s.select("*", ratio("bills", F.max("bills").over(w)).alias("bills_vs_busiest"),
+                   ratio("net_sales", F.max("net_sales").over(w)).alias("sales_vs_top"))
+    return conform(out, SERVER_RELATIVE_VOLUME_SCHEMA)

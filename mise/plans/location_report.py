@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
 from mise.operators import delivery, integrity, labor, menu, payments, reservations, sales
+from mise.plans.shared import landed_inputs_cached
 from mise.session import shared_dir
 from mise.sources import ingest, landed
 from mise.sources.raw import read_raw
@@ -198,7 +199,8 @@ def run_location_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     from mise.plans.validation import validate_documents
 
-    write_documents(build_documents(spark, root), out)
+    with landed_inputs_cached(spark, root):
+        write_documents(build_documents(spark, root), out)
     return validate_documents(spark, out)
 
 

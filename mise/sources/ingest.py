@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform, is_yes, iso_week, iso_year, parse_spec, ratio
 from mise.sources import landed
-from mise.sources.raw import read_raw, table_path
+from mise.sources.raw import path_exists, read_raw, table_path
 from mise.sources.schemas import COPY_KEYS, RAW_SCHEMAS, REQUIRED_COLUMNS
 
 
@@ -300,7 +300,7 @@ def schema_check(spark: SparkSession, root: str) -> DataFrame:
     for t in LANDED_TABLES:
         declared = _declared_types(t)
         path = table_path(root, t)
-        if not os.path.exists(path):
+        if not path_exists(spark, path):
             rows.append((t, None, "missing_table", "error", path))
             continue
         stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}

@@ -78,12 +78,12 @@ def sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def products(spark: SparkSession, root: str) -> DataFrame:
-    """The menu catalogue, one row per product_id.
+    """The menu catalogue, one row per product_id (the export holds each product once).
 
-    The catalogue is bounded by locations x menu size (tens of products per
-    location), so joins to it are left to Spark's size-based broadcast choice.
+    The catalogue grows with locations x menu size, so joins to it are left to
+    Spark's size-checked broadcast choice rather than forced.
     """
-    return read_raw(spark, root, "menu_products").dropDuplicates(["product_id"])
+    return read_raw(spark, root, "menu_products")
 
 
 # ---------------------------------------------------------------- tenders
@@ -220,7 +220,7 @@ def with_reservation_parts(cur: DataFrame) -> DataFrame:
 
 
 def guests(spark: SparkSession, root: str) -> DataFrame:
-    g = read_raw(spark, root, "guests").dropDuplicates(["customer_id"])
+    g = read_raw(spark, root, "guests")
     tags = F.array_sort(F.array_distinct(F.filter(
         F.transform(F.split(F.coalesce("groups", F.lit("")), ";"), lambda x: F.lower(F.trim(x))),
         lambda x: x != "")))
@@ -234,7 +234,8 @@ def guests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def locations(spark: SparkSession, root: str) -> DataFrame:
-    return read_raw(spark, root, "locations").dropDuplicates(["location_id"])
+    """The location dimension (the export holds each location once)."""
+    return read_raw(spark, root, "locations")
 
 
 __all__ = [

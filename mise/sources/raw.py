@@ -23,8 +23,23 @@ def empty_raw(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], RAW_SCHEMAS[name])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on whatever file system it names (local, HDFS, object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
+
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Like :func:`read_raw`, but an absent export gives an empty frame."""
-    if not os.path.exists(table_path(root, name)):
+    if not path_exists(spark, table_path(root, name)):
         return empty_raw(spark, name)
     return read_raw(spark, root, name)
