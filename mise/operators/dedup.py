@@ -134,10 +134,11 @@ def dedup_reviews(spark: SparkSession, root: str) -> DataFrame:
     return conform(dedup_flags(spark, kept_reviews(spark, root)), DEDUP_REVIEWS_SCHEMA)
 
 
-def removal_counts(spark: SparkSession, root: str) -> DataFrame:
+def removal_counts(spark: SparkSession, root: str, flags: DataFrame | None = None) -> DataFrame:
     """Reviews removed per restaurant as empty, short or duplicate, and those kept."""
     c = clean_reviews_of(unify_reviews(spark, root))
-    d = dedup_reviews(spark, root).select("scrape_id", "pos", "duplicate")
+    flags = flags if flags is not None else dedup_reviews(spark, root)
+    d = flags.select("scrape_id", "pos", "duplicate")
     j = c.join(d, ["scrape_id", "pos"], "left")
     return j.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("reviews"),

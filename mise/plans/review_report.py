@@ -5,6 +5,8 @@ written with dynamic partition overwrite, so a rerun replaces what it wrote:
 
 * ``unified``, ``cleaned``, ``deduplicated`` - the review tables;
 * ``mentions`` - merged mentions;
+* ``failed_scrapes`` (per platform), ``removed`` (empty, short and duplicate reviews per restaurant) and
+  ``quarantine`` (annotator answers holding no JSON object, with run and batch);
 * ``report`` - one JSON document per location (statistics, trend, themes);
 * ``csv/<name>`` - flat exports with list columns joined by ``'; '``.
 """
@@ -94,6 +96,10 @@ def run_review_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     _write(kept, os.path.join(out, "deduplicated"))
     merged = mentions.merge_mentions(spark, root)
     _write(merged, os.path.join(out, "mentions"))
+    reviews.failed_scrapes_by_platform(spark, root).write.mode("overwrite").parquet(
+        os.path.join(out, "failed_scrapes"))
+    _write(dedup.removal_counts(spark, root, flags), os.path.join(out, "removed"))
+    _write(mentions.unparsable_responses(spark, root), os.path.join(out, "quarantine"))
     stats = run_statistics(spark, root, flags)
     _write(location_documents(spark, root, stats), os.path.join(out, "report"), "json")
     idx = mentions.mention_review_index(spark, root)

@@ -71,6 +71,3 @@ def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     return df
 
-
-def as_bool(c) -> F.Column:
-    return F.coalesce(c, F.lit(False))
