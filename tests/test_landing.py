@@ -20,7 +20,7 @@ def test_lines_quarantine_holds_bad_money(spark, odd, scratch):
     out, q = os.path.join(scratch, "lines"), os.path.join(scratch, "quarantine")
     ingest.land_receipt_lines(spark, odd, out, q)
     lines = spark.read.parquet(out)
-    bad = spark.read.parquet(q)
+    bad = spark.read.schema(ingest.INGEST_RECEIPT_LINES_SCHEMA + ", month string").parquet(q)
     assert lines.count() == lines.select("line_id").distinct().count()
     assert bad.count() == lines.filter(~F.col("money_ok")).count()
 
