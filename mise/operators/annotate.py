@@ -1,7 +1,7 @@
 """Deterministic mention extraction over annotation batches.
 
 Stands in for an external text model: reviews are cut into sentences, every
-1- to 4-word phrase of a sentence is matched by an equi-join against a term
+1- to 4-word phrase of a sentence (Spark ML ``NGram``) is matched by an equi-join against a term
 table (the chain's menu names, classed as food or drink by their sales
 category, plus a fixed aspect list), and each match takes the lexicon
 sentiment of its sentence.  Matches are rolled up per annotation batch like a
@@ -12,11 +12,12 @@ JSON answer per batch, so the response parser and mention merge run on them.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
-from mise.operators.dedup import deduplicated_reviews, review_batches_of
+from mise.operators.dedup import BATCH_SIZE, deduplicated_reviews, number_in_order
 from mise.operators.reviews import NEGATIVE_WORDS, POSITIVE_WORDS, lexicon_hits
 from mise.sources import landed
 
@@ -47,17 +48,15 @@ def term_table(spark: SparkSession, root: str) -> DataFrame:
     return menu.unionByName(aspects)
 
 
-def phrases(sentence) -> F.Column:
-    """All runs of 1..MAX_PHRASE_WORDS consecutive words of a lower-cased sentence."""
-    words = F.filter(F.split(F.regexp_replace(sentence, r"[^a-z0-9' ]", " "), " +"), lambda w: w != "")
-    n = F.size(words)
-
-    def gram_of(k: int):
-        return lambda i: F.array_join(F.slice(words, i, k), " ")
-
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), gram_of(k))
-             for k in range(1, MAX_PHRASE_WORDS + 1)]
-    return F.array_distinct(F.flatten(F.array(*grams)))
+def with_phrases(df: DataFrame, sentence: str) -> DataFrame:
+    """Add ``phrases``: all runs of 1..MAX_PHRASE_WORDS consecutive words of the lower-cased sentence."""
+    words = F.filter(F.split(F.regexp_replace(F.col(sentence), r"[^a-z0-9' ]", " "), " +"), lambda w: w != "")
+    out = df.withColumn("_w", words)
+    for k in range(2, MAX_PHRASE_WORDS + 1):
+        out = NGram(n=k, inputCol="_w", outputCol=f"_g{k}").transform(out)
+    grams = F.concat("_w", *[f"_g{k}" for k in range(2, MAX_PHRASE_WORDS + 1)])
+    return out.withColumn("phrases", F.array_distinct(grams)).drop(
+        "_w", *[f"_g{k}" for k in range(2, MAX_PHRASE_WORDS + 1)])
 
 
 def extract_mentions(batched: DataFrame, terms: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def extract_mentions(batched: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("n", lexicon_hits(F.col("sentence"), NEGATIVE_WORDS))
     sent = sent.withColumn("s_score", F.when(F.col("p") + F.col("n") == 0, F.lit(0.0))
                            .otherwise((F.col("p") - F.col("n")) / (F.col("p") + F.col("n"))))
-    grams = sent.select("*", F.explode(phrases(F.col("sentence"))).alias("term"))
+    grams = with_phrases(sent, "sentence").select("*", F.explode("phrases").alias("term"))
     hits = grams.join(terms, "term")
     agg = hits.groupBy("location_id", "restaurant_name", "batch_index", "kind", F.col("term").alias("name")).agg(
         F.count_distinct("batch_pos").alias("mention_count"), F.avg("s_score").alias("sentiment"),
@@ -79,8 +78,9 @@ def extract_mentions(batched: DataFrame, terms: DataFrame) -> DataFrame:
 
 def mention_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Dish, drink and aspect mentions with sentiment and category per annotation batch of 30 reviews."""
-    kept = deduplicated_reviews(spark, root)
-    batched = review_batches_of(kept).join(kept.select("scrape_id", "pos", "clean_text"), ["scrape_id", "pos"])
+    numbered = number_in_order(deduplicated_reviews(spark, root))
+    batched = numbered.select("*", (F.floor((F.col("rn") - 1) / BATCH_SIZE) + 1).cast("int").alias("batch_index"),
+                              ((F.col("rn") - 1) % BATCH_SIZE).cast("int").alias("batch_pos"))
     return extract_mentions(batched, term_table(spark, root))
 
 

@@ -116,7 +116,9 @@ DEDUP_REVIEWS_SCHEMA = (
 
 def dedup_flags(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     """Duplicate flag and earliest kept match of every kept-status review."""
-    classes = _classes(reviews)
+    ensure_checkpoint_dir(spark)
+    reviews = reviews.select(*GROUP, "scrape_id", "pos", "words", "ord").checkpoint()
+    classes = _classes(reviews).checkpoint()
     decided = _resolve(spark, classes, _candidate_edges(classes))
     cls = classes.join(decided, [*GROUP, "ord"]).select(
         *GROUP, "words", F.col("ord").alias("first_ord"), "kept", "match_ord")
@@ -205,13 +207,21 @@ BANDS = 16
 ROWS = 6
 
 
-def minhash_bands(words, bands: int = BANDS, rows: int = ROWS) -> F.Column:
-    """Array of ``bands`` band hashes of a word set; empty sets share one fixed signature."""
-    def seeded(seed: int):
-        return lambda w: F.xxhash64(F.lit(seed), w)
+def minhash_bands(df: DataFrame, key: str, words: str, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """(key, band, h): ``bands`` band hashes of each word set; empty sets share one fixed signature.
 
-    sig = [F.coalesce(F.array_min(F.transform(words, seeded(i))), F.lit(-1)) for i in range(bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]) for b in range(bands)])
+    The signature is the minimum of ``bands * rows`` seeded hashes over the words,
+    computed by one grouped ``min`` aggregate over (key, word) rows so that it
+    runs in generated code with partial aggregation.
+    """
+    k = bands * rows
+    w = df.select(key, F.explode_outer(words).alias("w"))
+    hashed = w.select(key, *[F.when(F.col("w").isNotNull(), F.xxhash64(F.lit(i), "w")).alias(f"h{i}")
+                             for i in range(k)])
+    sig = hashed.groupBy(key).agg(*[F.coalesce(F.min(f"h{i}"), F.lit(-1)).alias(f"h{i}") for i in range(k)])
+    band_hash = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"h{i}") for i in range(b * rows, (b + 1) * rows)])
+                          for b in range(bands)])
+    return sig.select(key, F.posexplode(band_hash).alias("band", "h"))
 
 
 def approx_near_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -220,8 +230,9 @@ def approx_near_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
     Every returned pair carries its exact similarity (verified after the band
     join); a true pair is missed only if it shares no band.
     """
-    r = kept_reviews(spark, root).withColumn("n", F.size("words"))
-    banded = r.select(*GROUP, "ord", "words", "n", F.posexplode(minhash_bands(F.col("words"))).alias("band", "h"))
+    ensure_checkpoint_dir(spark)
+    r = kept_reviews(spark, root).select(*GROUP, "ord", "words").withColumn("n", F.size("words")).checkpoint()
+    banded = minhash_bands(r, "ord", "words").join(r, "ord")
     a = banded.select(*GROUP, "band", "h", F.col("ord").alias("a_ord"), F.col("words").alias("a_w"),
                       F.col("n").alias("a_n"))
     b = banded.select(*GROUP, "band", "h", F.col("ord").alias("b_ord"), F.col("words").alias("b_w"),

@@ -83,8 +83,8 @@ def clean_text(c) -> Column:
     t = F.translate(t, "“”‘’", "\"\"''")
     t = F.regexp_replace(t, OTHER_CHARS, "")
     t = F.regexp_replace(t, WHITESPACE, " ")
-    t = F.when(F.length(t) > MAX_REVIEW_CHARS,
-               F.concat(F.substring(t, 1, MAX_REVIEW_CHARS - 3), F.lit("..."))).otherwise(t)
+    # over MAX_REVIEW_CHARS code points: keep the first MAX - 3 and append '...'
+    t = F.regexp_replace(t, r"(?s)^(.{%d}).{4,}$" % (MAX_REVIEW_CHARS - 3), "$1...")
     return F.trim(t)
 
 
@@ -95,7 +95,9 @@ CLEAN_REVIEWS_SCHEMA = (
 
 
 def clean_reviews_of(reviews: DataFrame) -> DataFrame:
-    out = reviews.select("*", clean_text("text").alias("clean_text"))
+    # The cleaned text comes out of a generator so that it is computed once per review: a plain
+    # projection would be inlined by the optimizer into every filter and column that reads it.
+    out = reviews.select("*", F.inline(F.array(F.struct(clean_text("text").alias("clean_text")))))
     out = out.withColumn("length", F.length("clean_text"))
     out = out.withColumn("status", F.when(F.col("clean_text") == "", "empty")
                          .when(F.col("length") < MIN_REVIEW_CHARS, "short").otherwise("kept"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -184,12 +185,21 @@ def build_documents(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return docs
 
 
+# Documents are independent jobs of many small stages; a few run at once to keep the cluster busy.
+CONCURRENT_WRITES = 4
+
+
 def write_documents(docs: dict[str, DataFrame], out: str) -> None:
     """Write each document under ``out/<document>/location_id=<id>/``; a rerun replaces its locations."""
-    for name, df in docs.items():
+
+    def write(item):
+        name, df = item
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
          .partitionBy("location_id").json(os.path.join(out, name)))
 
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(write, docs.items()))
+
 
 def run_location_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Compute every report, write the ten documents per location to ``out``, validate them.

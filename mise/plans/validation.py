@@ -8,6 +8,7 @@ aggregate per document, computed by Spark over all written documents.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,12 +76,11 @@ def validate_documents(spark: SparkSession, out: str) -> DataFrame:
     """One row per contract check of the documents under ``out``: pass, fail or warn, with a message."""
     static = []
     dynamic = []
+    frames = _schemas(spark, out)
     for doc, fields in OUTPUT_CONTRACT.items():
-        path = os.path.join(out, doc)
-        try:
-            df = spark.read.json(path)
-        except AnalysisException:
-            static.append((doc, None, "fail", f"document folder missing: {path}"))
+        df = frames[doc]
+        if df is None:
+            static.append((doc, None, "fail", f"document folder missing: {os.path.join(out, doc)}"))
             continue
         present = []
         for name, cls, nullable in fields:
@@ -118,6 +118,19 @@ def validate_documents(spark: SparkSession, out: str) -> DataFrame:
     return conform(result, VALIDATION_SCHEMA)
 
 
+def _schemas(spark: SparkSession, out: str) -> dict[str, DataFrame | None]:
+    """Read the documents' JSON (schema inference is one job per document; they run concurrently)."""
+
+    def read(doc):
+        try:
+            return doc, spark.read.json(os.path.join(out, doc))
+        except AnalysisException:
+            return doc, None
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(pool.map(read, OUTPUT_CONTRACT))
+
+
 def report_document_validation(spark: SparkSession, root: str) -> DataFrame:
     """Write the report documents of every location and check them against the output contract."""
     from mise.plans.location_report import run_location_reports
