@@ -3,8 +3,10 @@
 Each document is one row per location with nested sections (arrays of
 structs built by ``collect_list`` over already aggregated report rows, so a
 section holds days, weekdays or items of one location, never raw rows).
-Documents are written as JSON partitioned by ``location_id`` with dynamic
-partition overwrite: re-running a location replaces its documents.  A domain
+Documents are written as JSON partitioned by ``location_id``, each run as a
+new version of every document (readers take the latest complete version), so a
+rerun replaces what readers see without duplicating documents or deleting the
+earlier run.  A domain
 whose exports are missing or fail to plan yields empty sections instead of
 failing the run.
 """
@@ -24,6 +26,7 @@ from mise.operators import delivery, integrity, labor, menu, payments, reservati
 from mise.plans.shared import landed_inputs_cached
 from mise.session import shared_dir
 from mise.sources import ingest, landed
+from mise.sources.outputs import write_version
 from mise.sources.raw import read_raw
 
 DOCUMENTS = ("metadata", "summary", "sales", "menu", "labor", "payments", "flags", "delivery", "reservations",
@@ -190,12 +193,11 @@ CONCURRENT_WRITES = 4
 
 
 def write_documents(docs: dict[str, DataFrame], out: str) -> None:
-    """Write each document under ``out/<document>/location_id=<id>/``; a rerun replaces its locations."""
+    """Write each document as a new version under ``out/<document>/``, partitioned by location."""
 
     def write(item):
         name, df = item
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-         .partitionBy("location_id").json(os.path.join(out, name)))
+        write_version(df, os.path.join(out, name), "json", ("location_id",), {"ignoreNullFields": "false"})
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         list(pool.map(write, docs.items()))
@@ -220,5 +222,5 @@ def location_report_run(spark: SparkSession, root: str) -> DataFrame:
     The validation rows are written beside the documents (``validation``).
     """
     out = shared_dir(spark, "location-reports")
-    run_location_reports(spark, root, out).write.mode("overwrite").parquet(os.path.join(out, "validation"))
+    write_version(run_location_reports(spark, root, out), os.path.join(out, "validation"))
     return summary_metrics(spark, root)

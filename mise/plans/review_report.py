@@ -1,7 +1,8 @@
 """The whole review run per location: unify, clean, de-duplicate, score, batch, parse, merge, export.
 
 Outputs go under one folder, each table partitioned by ``location_id`` and
-written with dynamic partition overwrite, so a rerun replaces what it wrote:
+written as a new version per run (readers take the latest complete version), so
+a rerun neither duplicates nor deletes output:
 
 * ``unified``, ``cleaned``, ``deduplicated`` - the review tables;
 * ``mentions`` - merged mentions;
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from mise.functions.columns import conform, count_if
 from mise.operators import dedup, mentions, reviews
 from mise.session import shared_dir
+from mise.sources.outputs import write_version
 from mise.sources.raw import read_raw
 
 REVIEW_REPORT_RUN_SCHEMA = (
@@ -29,14 +31,9 @@ REVIEW_REPORT_RUN_SCHEMA = (
 )
 
 
-def _write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("location_id")
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    elif fmt == "json":
-        w.option("ignoreNullFields", "false").json(path)
-    else:
-        w.parquet(path)
+def _write(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    options = {"csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}.get(fmt, {})
+    return write_version(df, path, fmt, ("location_id",), options)
 
 
 def run_statistics(spark: SparkSession, root: str, flags: DataFrame | None = None) -> DataFrame:
@@ -96,8 +93,7 @@ def run_review_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     _write(kept, os.path.join(out, "deduplicated"))
     merged = mentions.merge_mentions(spark, root)
     _write(merged, os.path.join(out, "mentions"))
-    reviews.failed_scrapes_by_platform(spark, root).write.mode("overwrite").parquet(
-        os.path.join(out, "failed_scrapes"))
+    write_version(reviews.failed_scrapes_by_platform(spark, root), os.path.join(out, "failed_scrapes"))
     _write(dedup.removal_counts(spark, root, flags), os.path.join(out, "removed"))
     _write(mentions.unparsable_responses(spark, root), os.path.join(out, "quarantine"))
     stats = run_statistics(spark, root, flags)

@@ -1,4 +1,4 @@
-"""Validation of written report documents against the output contract.
+"""Validation of written report documents (latest version of each) against the output contract.
 
 Field presence and type class come from the documents' schema (metadata on
 the driver); null counts and duplicate documents per location come from one
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mise.functions.columns import conform
+from mise.sources.outputs import read_latest
 
 # Output contract: document -> (field path, type class, nullable).
 OUTPUT_CONTRACT: dict[str, tuple[tuple[str, str, bool], ...]] = {
@@ -123,8 +124,8 @@ def _schemas(spark: SparkSession, out: str) -> dict[str, DataFrame | None]:
 
     def read(doc):
         try:
-            return doc, spark.read.json(os.path.join(out, doc))
-        except AnalysisException:
+            return doc, read_latest(spark, os.path.join(out, doc), "json")
+        except (AnalysisException, FileNotFoundError):
             return doc, None
 
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -1,9 +1,10 @@
 """Landing jobs: raw exports -> typed silver tables.
 
 Each ``ingest_*`` function returns the landed rows as a lazy DataFrame; the
-matching ``land_*`` function writes them.  Writes use dynamic partition
-overwrite, so re-running a landing replaces exactly the partitions it produces
-and never duplicates rows; a job restarted after a failure simply runs again.
+matching ``land_*`` function writes them as a new version of the table
+(:mod:`mise.sources.outputs`): re-running a landing never duplicates rows and
+never deletes earlier output, and a job restarted after a failure simply runs
+again.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform, is_yes, iso_week, iso_year, parse_spec, ratio
 from mise.sources import landed
+from mise.sources.outputs import write_version
 from mise.sources.raw import path_exists, read_raw, table_path
 from mise.sources.schemas import COPY_KEYS, RAW_SCHEMAS, REQUIRED_COLUMNS
 
 
-def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> str:
+    """Write ``df`` as a new version of the table at ``path``, partitioned by the given columns."""
+    return write_version(df, path, "parquet", partition_cols)
 
 
 def with_month(df: DataFrame, ts: str) -> DataFrame:
@@ -182,7 +183,7 @@ def unparsable_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def land_shifts(spark: SparkSession, root: str, out: str, metrics: str) -> None:
     write_partitioned(with_month(ingest_shifts(spark, root), "shift_date"), out, "location_id", "month")
-    unparsable_hours(spark, root).write.mode("overwrite").parquet(metrics)
+    write_version(unparsable_hours(spark, root), metrics)
 
 
 # ---------------------------------------------------------------- delivery

@@ -6,21 +6,23 @@ Every job follows one pattern:
   files per micro-batch;
 * re-sent copies are dropped by Spark's stateful ``dropDuplicatesWithinWatermark``
   on the row id, with an event-time delay longer than the latest landing;
-* each micro-batch is written by ``foreachBatch`` into ``<out>/batch=<id>``.
-  A batch that is re-run after a failure has the same id and the same rows
-  (the de-duplication state is restored from the checkpoint), and it
-  overwrites its own folder, so outputs are exactly once across restarts;
-* the current table is read back from all batch folders with a batch query.
+* each micro-batch is written by ``foreachBatch`` into a new folder
+  ``<out>/batch=<id>/attempt=<random>``.  A batch that is re-run after a
+  failure has the same id and the same rows (the de-duplication state is
+  restored from the checkpoint); readers take exactly one complete attempt per
+  batch id, so outputs count once across restarts and nothing is ever deleted;
+* the current table is read back from those attempts with a batch query.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.sources.raw import list_names, path_exists
 from mise.sources.schemas import RAW_SCHEMAS
 
 # Rows may land up to about three weeks after their event time; state is kept a day longer.
@@ -43,15 +45,17 @@ def without_copies(stream: DataFrame, key: list[str], event_time: str) -> DataFr
     return s.withWatermark("_event_time", LATE_DELAY).dropDuplicatesWithinWatermark(key).drop("_event_time")
 
 
-def batch_writer(out: str, transform, partition_cols: tuple[str, ...] = ()):
-    """A foreachBatch function writing ``transform(batch)`` to ``out/batch=<id>`` (idempotent per id)."""
+def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt of batch ``batch_id`` under ``out``."""
+    target = os.path.join(out, f"batch={batch_id:09d}", f"attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(target)
+
+
+def batch_writer(out: str, transform):
+    """A foreachBatch function writing ``transform(batch)`` as an attempt of its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out, f"batch={batch_id:09d}")
-        w = transform(batch).write.mode("overwrite")
-        if partition_cols:
-            w = w.partitionBy(*partition_cols)
-        w.parquet(target)
+        write_batch(transform(batch), out, batch_id)
 
     return write
 
@@ -63,11 +67,22 @@ def run_available(stream: DataFrame, writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def batch_paths(spark: SparkSession, out: str) -> list[str]:
+    """One complete attempt per batch id (the first by name), in batch order."""
+    paths = []
+    for b in sorted(n for n in list_names(spark, out) if n.startswith("batch=")):
+        folder = os.path.join(out, b)
+        for a in sorted(n for n in list_names(spark, folder) if n.startswith("attempt=")):
+            if path_exists(spark, os.path.join(folder, a, "_SUCCESS")):
+                paths.append(os.path.join(folder, a))
+                break
+    return paths
+
+
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All rows written so far by a streaming job (empty before its first batch)."""
-    try:
-        df = spark.read.schema(schema).parquet(os.path.join(out, "batch=*"))
-    except AnalysisException:
+    """All rows written so far by a streaming job, one attempt per batch (empty before the first batch)."""
+    paths = batch_paths(spark, out)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return df
+    return spark.read.schema(schema).parquet(*paths)
 

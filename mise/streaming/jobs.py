@@ -7,8 +7,6 @@ the checkpoint.  Each ``*_table`` function reads the current result.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,8 @@ from mise.functions.columns import conform, norm, ratio, severity_level, sum0, z
 from mise.sources import landed
 from mise.sources.ingest import INGEST_RECEIPT_LINES_SCHEMA, typed_lines
 from mise.sources.schemas import RAW_SCHEMAS
-from mise.streaming.common import batch_writer, read_batches, read_stream, run_available, without_copies
+from mise.streaming.common import (batch_writer, read_batches, read_stream, run_available, without_copies,
+                                   write_batch)
 
 VOID_ALERT_THRESHOLD = 0.02
 
@@ -72,8 +71,7 @@ def void_watch_stream(spark: SparkSession, folder: str, out: str, alerts: str, c
         write_delta(batch, batch_id)
         touched = delta(batch).select("location_id", "window_start")
         current = void_watch_table(spark, out).join(touched, ["location_id", "window_start"], "left_semi")
-        current.filter(F.col("level") == "Alert").write.mode("overwrite").parquet(
-            os.path.join(alerts, f"batch={batch_id:09d}"))
+        write_batch(current.filter(F.col("level") == "Alert"), alerts, batch_id)
 
     run_available(bills, write, checkpoint)
 
@@ -96,9 +94,8 @@ def line_ingest_stream(spark: SparkSession, folder: str, out: str, quarantine: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = typed_lines(batch).persist()
-        typed.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:09d}"))
-        typed.filter(~F.col("money_ok")).write.mode("overwrite").parquet(
-            os.path.join(quarantine, f"batch={batch_id:09d}"))
+        write_batch(typed, out, batch_id)
+        write_batch(typed.filter(~F.col("money_ok")), quarantine, batch_id)
         typed.unpersist()
 
     run_available(lines, write, checkpoint)

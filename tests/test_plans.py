@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mise.operators import dedup
 from mise.plans import location_report, review_report, validation
+from mise.sources.outputs import read_latest, write_version
 from tests.oracle import assert_same, duck_frame
 
 
@@ -15,14 +16,16 @@ def test_location_documents_validate_and_rerun(spark, sf001, scratch):
     assert first.filter(F.col("status") == "fail").count() == 0
     location_report.run_location_reports(spark, sf001, out)
     for doc in validation.OUTPUT_CONTRACT:
-        d = spark.read.json(os.path.join(out, doc))
+        assert len([n for n in os.listdir(os.path.join(out, doc)) if n.startswith("v=")]) == 2
+        d = read_latest(spark, os.path.join(out, doc), "json")
         assert d.count() == d.select("location_id").distinct().count() > 0
 
 
 def test_validation_flags_broken_documents(spark, scratch):
     out = os.path.join(scratch, "bad")
     # Made-up broken summary document: counts missing and a null location.
-    spark.createDataFrame([(None, "x")], "location_id long, metrics string").write.json(os.path.join(out, "summary"))
+    write_version(spark.createDataFrame([(None, "x")], "location_id long, metrics string"),
+                  os.path.join(out, "summary"), "json")
     rows = validation.validate_documents(spark, out).collect()
     bad = {(r["document"], r["field"]) for r in rows if r["status"] == "fail"}
     assert ("summary", "metrics") in bad
@@ -44,5 +47,5 @@ def test_review_run_statistics_agree(spark, sf001, scratch):
     for loc, r in got.items():
         assert r["duplicates"] == dups.get(loc, 0)
         assert r["kept"] == kept.get(loc, 0)
-    written = spark.read.parquet(os.path.join(scratch, "reviews", "deduplicated")).count()
+    written = read_latest(spark, os.path.join(scratch, "reviews", "deduplicated")).count()
     assert written == sum(kept.values())
