@@ -227,24 +227,41 @@ def minhash_bands(df: DataFrame, key: str, words: str, bands: int = BANDS, rows:
 def approx_near_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of kept reviews of one restaurant with word-set Jaccard >= 0.85, found by MinHash banding.
 
-    Every returned pair carries its exact similarity (verified after the band
-    join); a true pair is missed only if it shares no band.
+    Banding runs over word-set classes (identical sets are one class), so a
+    text copied many times enters each band once.  Verified class pairs and
+    the members of each class are then expanded into review pairs; the only
+    rows produced beyond candidates are the output pairs themselves.  Every
+    returned pair carries its exact similarity; a true pair between different
+    classes is missed only if the classes share no band.
     """
     ensure_checkpoint_dir(spark)
-    r = kept_reviews(spark, root).select(*GROUP, "ord", "words").withColumn("n", F.size("words")).checkpoint()
-    banded = minhash_bands(r, "ord", "words").join(r, "ord")
-    a = banded.select(*GROUP, "band", "h", F.col("ord").alias("a_ord"), F.col("words").alias("a_w"),
-                      F.col("n").alias("a_n"))
-    b = banded.select(*GROUP, "band", "h", F.col("ord").alias("b_ord"), F.col("words").alias("b_w"),
-                      F.col("n").alias("b_n"))
-    pairs = a.join(b, [*GROUP, "band", "h"]).filter(F.col("a_ord") < F.col("b_ord"))
-    pairs = pairs.dropDuplicates([*GROUP, "a_ord", "b_ord"])
+    members = kept_reviews(spark, root).select(*GROUP, "ord", "words").checkpoint()
+    classes = members.groupBy(*GROUP, "words").agg(F.min("ord").alias("cid")).withColumn("n", F.size("words"))
+    classes = classes.checkpoint()
+    banded = minhash_bands(classes, "cid", "words").join(classes.select("cid", *GROUP), "cid")
+    a = banded.select(*GROUP, "band", "h", F.col("cid").alias("a_cid"))
+    b = banded.select(*GROUP, "band", "h", F.col("cid").alias("b_cid"))
+    cand = a.join(b, [*GROUP, "band", "h"]).filter(F.col("a_cid") < F.col("b_cid")) \
+        .select(*GROUP, "a_cid", "b_cid").dropDuplicates()
+    ca = classes.select(F.col("cid").alias("a_cid"), F.col("words").alias("a_w"), F.col("n").alias("a_n"))
+    cb = classes.select(F.col("cid").alias("b_cid"), F.col("words").alias("b_w"), F.col("n").alias("b_n"))
+    cand = cand.join(ca, "a_cid").join(cb, "b_cid")
     inter = F.size(F.array_intersect("a_w", "b_w"))
     union = F.col("a_n") + F.col("b_n") - inter
-    sim = F.when(union == 0, F.lit(1.0)).otherwise(inter / union)
-    pairs = pairs.withColumn("similarity", sim).filter(
-        (union == 0) | (inter * 100 >= union * THRESHOLD_PCT))
-    out = pairs.select(F.col("a_ord.scrape_id").alias("a_scrape_id"), F.col("a_ord.pos").alias("a_pos"),
-                       F.col("b_ord.scrape_id").alias("b_scrape_id"), F.col("b_ord.pos").alias("b_pos"),
-                       "similarity")
+    verified = cand.filter((union > 0) & (inter * 100 >= union * THRESHOLD_PCT)).select(
+        *GROUP, "a_cid", "b_cid", (inter / union).alias("similarity"))
+    # within a class every pair is similar (identical sets; two empty sets count as 1)
+    same = classes.select(*GROUP, F.col("cid").alias("a_cid"), F.col("cid").alias("b_cid"),
+                          F.lit(1.0).alias("similarity"))
+    class_pairs = verified.unionByName(same)
+    ma = members.join(classes.select(*GROUP, "words", "cid"), [*GROUP, "words"]).select(
+        F.col("cid").alias("a_cid"), F.col("ord").alias("x_ord"))
+    mb = ma.select(F.col("a_cid").alias("b_cid"), F.col("x_ord").alias("y_ord"))
+    pairs = class_pairs.join(ma, "a_cid").join(mb, "b_cid")
+    first = F.when(F.col("x_ord") < F.col("y_ord"), F.col("x_ord")).otherwise(F.col("y_ord"))
+    second = F.when(F.col("x_ord") < F.col("y_ord"), F.col("y_ord")).otherwise(F.col("x_ord"))
+    pairs = pairs.filter((F.col("a_cid") != F.col("b_cid")) | (F.col("x_ord") < F.col("y_ord")))
+    out = pairs.select(first.alias("p"), second.alias("q"), "similarity").select(
+        F.col("p.scrape_id").alias("a_scrape_id"), F.col("p.pos").alias("a_pos"),
+        F.col("q.scrape_id").alias("b_scrape_id"), F.col("q.pos").alias("b_pos"), "similarity")
     return conform(out, APPROX_NEAR_DUPLICATE_PAIRS_SCHEMA)

@@ -14,7 +14,7 @@ from mise.functions.columns import conform, count_if, ratio, severity_level, sum
 from mise.functions.stats import exact_quantiles
 from mise.operators.delivery import DELIVERY_KPIS_SQL, delivery_kpis
 from mise.operators.labor import LABOR_KPIS_SQL, labor_kpis
-from mise.operators.menu import MENU_CLASS_COUNTS_SQL, menu_class_counts
+from mise.operators.menu import MENU_CLASS_COUNTS_SQL, item_rollup
 from mise.operators.reservations import RESERVATION_KPIS_SQL, reservation_kpis
 from mise.operators.sales import seven_days
 from mise.sources import landed
@@ -326,15 +326,23 @@ FLAG_RULES = (
 
 
 def location_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """One row per location with the seven flag metrics (null where a domain has no rows)."""
+    """One row per location with the seven flag metrics (null where a domain has no rows).
+
+    Each metric is computed directly at location grain (the same definitions as
+    the void, refund, discount, reservation, labor, menu and delivery reports),
+    so the flag list does not build those reports' other breakdowns.
+    """
+    bills = landed.receipts(spark, root).groupBy("location_id").agg(
+        ratio(count_if(F.col("status_n") == "void"), F.count(F.lit(1))).alias("void_rate"),
+        ratio(count_if(F.col("status_n") == "refund"), F.count(F.lit(1))).alias("refund_rate"))
+    items = item_rollup(spark, root).groupBy("location_id").agg(
+        ratio(F.sum("cost"), F.sum("net_sales")).alias("food_cost_pct"))
     parts = [
-        void_analysis(spark, root).filter(F.col("dimension") == "all").select("location_id", "void_rate"),
-        refund_summary(spark, root).filter(F.col("scope") == "all").select("location_id", "refund_rate"),
+        bills,
         discount_rate(spark, root).select("location_id", "discount_rate"),
         reservation_kpis(spark, root).select("location_id", "no_show_rate"),
         labor_kpis(spark, root).select("location_id", "labor_pct"),
-        menu_class_counts(spark, root).groupBy("location_id").agg(
-            F.first("overall_food_cost_pct").alias("food_cost_pct")),
+        items,
         delivery_kpis(spark, root).select("location_id", F.col("net_margin").alias("delivery_margin")),
     ]
     out = parts[0]

@@ -20,7 +20,7 @@ from mise.operators.reviews import unify_reviews, with_sentiment
 
 # Reviews whose scrape_id is a multiple of this are held out of training for evaluation.
 HOLDOUT_MODULUS = 10
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 14
 
 RATING_ESTIMATOR_SCHEMA = "scrape_id bigint, pos int, predicted double"
 
@@ -32,7 +32,7 @@ def rating_pipeline() -> Pipeline:
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     asm = VectorAssembler(inputCols=["tfidf", "pos_f", "neg_f", "score"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="overall", predictionCol="raw_pred",
-                          regParam=0.05, elasticNetParam=0.0, maxIter=50)
+                          regParam=0.05, elasticNetParam=0.0, maxIter=25)
     return Pipeline(stages=[tok, stop, tf, idf, asm, lr])
 
 
