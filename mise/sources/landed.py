@@ -4,9 +4,9 @@ Rows that share their table's id are exact copies, so one row per id is kept.
 Filters on columns that copies share are applied *before* the de-duplication:
 that keeps the shuffle small and lets the predicate reach the Parquet scan.
 
-Line-level frames are hash-partitioned by ``receipt_id`` before they are
-de-duplicated on ``(receipt_id, line_id)``; the same partitioning then serves
-the join to bills, so lines are shuffled once.
+Copies are removed on the row id itself (``line_id``, ``payment_id``, ...),
+which spreads rows evenly even when one bill, location or booking holds a large
+share of them; joins on a hot key afterwards are split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -57,8 +57,7 @@ def closed_bill_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line_id with flags; quantity read as 1 when null."""
-    raw = read_raw(spark, root, "receipt_lines")
-    d = raw.repartition("receipt_id").dropDuplicates(["receipt_id", "line_id"])
+    d = read_raw(spark, root, "receipt_lines").dropDuplicates(["line_id"])
     return d.select(
         "*",
         is_yes("is_void").alias("void"),
@@ -184,7 +183,7 @@ def current_versions(versions: DataFrame) -> DataFrame:
     """
     cols = versions.columns
     filled = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
-    distinct_rows = versions.repartition("reservation_id").dropDuplicates()
+    distinct_rows = versions.dropDuplicates()
     order_key = F.struct(
         F.col("updated_at"),
         (-status_rank("status")).alias("srank"),
