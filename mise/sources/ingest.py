@@ -290,14 +290,16 @@ def _declared_types(name: str) -> dict[str, str]:
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Check each landed export against its required columns and declared types, and count nulls.
 
-    Returns one row per issue: a required column that is missing (error), a
-    column whose stored type differs from the declared one (warning), a column
-    that is not declared (info), or nulls in a required column (warning, with
-    the count).  The file schemas come from Parquet footers; the null counts
+    Returns one summary row per table (rows scanned, required columns present)
+    and one row per issue: a required column that is missing (error), a column
+    whose stored type differs from the declared one (warning), a column that is
+    not declared (info), or nulls in a required column (warning, with the
+    count).  The file schemas come from Parquet footers; the null counts
     are one aggregate per table over all its rows.
     """
     rows = []
     null_parts = []
+    summaries = []
     for t in LANDED_TABLES:
         declared = _declared_types(t)
         path = table_path(root, t)
@@ -314,13 +316,21 @@ def schema_check(spark: SparkSession, root: str) -> DataFrame:
             elif declared[c].replace(" ", "") != typ.replace(" ", ""):
                 rows.append((t, c, "type_mismatch", "warning", f"stored {typ}, declared {declared[c]}"))
         present = [c for c in REQUIRED_COLUMNS.get(t, ()) if c in stored]
+        counts = read_raw(spark, root, t).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in present])
+        summaries.append(counts.select(
+            F.lit(t).alias("table_name"), F.lit(None).cast("string").alias("column_name"),
+            F.lit("checked").alias("issue"), F.lit("info").alias("severity"),
+            F.format_string("%d rows, %d required columns present of %d", F.col("_rows"), F.lit(len(present)),
+                            F.lit(len(REQUIRED_COLUMNS.get(t, ())))).alias("detail")))
         if present:
-            counts = read_raw(spark, root, t).agg(
-                *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in present])
             stack = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in present])
             null_parts.append(counts.select(F.lit(t).alias("table_name"), F.inline(stack)))
     static = spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
     out = static
+    for summary in summaries:
+        out = out.unionByName(summary)
     for p in null_parts:
         out = out.unionByName(p.filter(F.col("n") > 0).select(
             "table_name", "column_name", F.lit("nulls_in_required").alias("issue"),
