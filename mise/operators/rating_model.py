@@ -1,8 +1,9 @@
 """Rating estimation from review text with Spark ML.
 
 A linear model over hashed TF-IDF word features plus the lexicon sentiment
-counts is trained on reviews that carry a rating and predicts the rating of
-reviews that lack one.  Featurisation and scoring are distributed Spark ML
+counts is trained on reviews that carry a rating (its ridge penalty chosen on
+a validation split of those reviews) and predicts the rating of reviews that
+lack one.  Featurisation and scoring are distributed Spark ML
 stages; the model is small (one weight per hashed feature) and identical text
 always gets the same prediction.
 """
@@ -10,6 +11,8 @@ always gets the same prediction.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,9 @@ from mise.operators.reviews import unify_reviews, with_sentiment
 # Reviews whose scrape_id is a multiple of this are held out of training for evaluation.
 HOLDOUT_MODULUS = 10
 HASH_FEATURES = 1 << 14
+# Ridge penalties tried; the one with the lowest mean absolute error on a validation split of the
+# training reviews (never the held-out ones) is used.
+REG_GRID = (0.05, 0.2, 0.5)
 
 RATING_ESTIMATOR_SCHEMA = "scrape_id bigint, pos int, predicted double"
 
@@ -48,7 +54,13 @@ def rating_estimates(spark: SparkSession, root: str) -> DataFrame:
     holdout = (F.col("scrape_id") % HOLDOUT_MODULUS) == 0
     rated = F.col("overall") > 0
     train = r.filter(rated & ~holdout)
-    model = rating_pipeline().fit(train)
+    pipe = rating_pipeline()
+    lr = pipe.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build()
+    search = TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+                                  evaluator=RegressionEvaluator(labelCol="overall", predictionCol="raw_pred",
+                                                                metricName="mae"))
+    model = search.fit(train).bestModel
     target = r.filter(~rated | F.col("overall").isNull() | (rated & holdout))
     pred = model.transform(target)
     return pred.select("scrape_id", "pos", "overall", "score",
