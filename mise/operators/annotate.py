@@ -1,7 +1,7 @@
 """Deterministic mention extraction over annotation batches.
 
 Stands in for an external text model: reviews are cut into sentences, every
-1- to 4-word phrase of a sentence (Spark ML ``NGram``) is matched by an equi-join against a term
+phrase of a sentence, up to the longest term, (Spark ML ``NGram``) is matched by an equi-join against a term
 table (the chain's menu names, classed as food or drink by their sales
 category, plus a fixed aspect list), and each match takes the lexicon
 sentiment of its sentence.  Matches are rolled up per annotation batch like a
@@ -13,7 +13,7 @@ JSON answer per batch, so the response parser and mention merge run on them.
 from __future__ import annotations
 
 from pyspark.ml.feature import NGram
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
@@ -29,7 +29,6 @@ ASPECTS = (
     ("value", "value / pricing"), ("portions", "portion size"), ("portion", "portion size"),
     ("wait", "wait times"), ("cleanliness", "cleanliness"), ("parking", "parking"), ("location", "location"),
 )
-MAX_PHRASE_WORDS = 4
 
 MENTION_EXTRACTION_SCHEMA = (
     "location_id bigint, restaurant_name string, batch_index int, kind string, name string, mention_count int, "
@@ -48,15 +47,18 @@ def term_table(spark: SparkSession, root: str) -> DataFrame:
     return menu.unionByName(aspects)
 
 
-def with_phrases(df: DataFrame, sentence: str) -> DataFrame:
-    """Add ``phrases``: all runs of 1..MAX_PHRASE_WORDS consecutive words of the lower-cased sentence."""
-    words = F.filter(F.split(F.regexp_replace(F.col(sentence), r"[^a-z0-9' ]", " "), " +"), lambda w: w != "")
-    out = df.withColumn("_w", words)
-    for k in range(2, MAX_PHRASE_WORDS + 1):
-        out = NGram(n=k, inputCol="_w", outputCol=f"_g{k}").transform(out)
-    grams = F.concat("_w", *[f"_g{k}" for k in range(2, MAX_PHRASE_WORDS + 1)])
-    return out.withColumn("phrases", F.array_distinct(grams)).drop(
-        "_w", *[f"_g{k}" for k in range(2, MAX_PHRASE_WORDS + 1)])
+def plain_words(text) -> Column:
+    """Lower-cased words of letters, digits and apostrophes; terms and sentences are cut alike."""
+    return F.filter(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}']+", " "), " "), lambda w: w != "")
+
+
+def with_phrases(df: DataFrame, sentence: str, longest: int) -> DataFrame:
+    """Add ``phrases``: all runs of up to ``longest`` consecutive words of the sentence."""
+    out = df.withColumn("_w", plain_words(F.col(sentence)))
+    runs = [f"_g{k}" for k in range(2, longest + 1)]
+    for k, run in enumerate(runs, 2):
+        out = NGram(n=k, inputCol="_w", outputCol=run).transform(out)
+    return out.withColumn("phrases", F.array_distinct(F.concat("_w", *runs))).drop("_w", *runs)
 
 
 def extract_mentions(batched: DataFrame, terms: DataFrame) -> DataFrame:
@@ -67,8 +69,10 @@ def extract_mentions(batched: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("n", lexicon_hits(F.col("sentence"), NEGATIVE_WORDS))
     sent = sent.withColumn("s_score", F.when(F.col("p") + F.col("n") == 0, F.lit(0.0))
                            .otherwise((F.col("p") - F.col("n")) / (F.col("p") + F.col("n"))))
-    grams = with_phrases(sent, "sentence").select("*", F.explode("phrases").alias("term"))
-    hits = grams.join(terms, "term")
+    terms = terms.withColumn("phrase", F.array_join(plain_words(F.col("term")), " "))
+    longest = terms.agg(F.max(F.size(plain_words(F.col("term"))))).first()[0] or 1
+    grams = with_phrases(sent, "sentence", longest).select("*", F.explode("phrases").alias("phrase"))
+    hits = grams.join(terms, "phrase")
     agg = hits.groupBy("location_id", "restaurant_name", "batch_index", "kind", F.col("term").alias("name")).agg(
         F.count_distinct("batch_pos").alias("mention_count"), F.avg("s_score").alias("sentiment"),
         F.first("category").alias("category"),

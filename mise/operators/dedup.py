@@ -74,7 +74,7 @@ def _candidate_edges(classes: DataFrame) -> DataFrame:
     return pairs.filter(inter * 100 >= union * THRESHOLD_PCT).select(*GROUP, "a_ord", "b_ord")
 
 
-def _resolve(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _resolve(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Greedy keep/duplicate decision over a DAG of earlier->later edges.
 
     Returns (group, ord, kept, match_ord): ``match_ord`` is the earliest kept
@@ -86,9 +86,7 @@ def _resolve(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds
     state = nodes.select(*GROUP, "ord").join(has_earlier, [*GROUP, "ord"], "left") \
         .select(*GROUP, "ord", F.when(F.col("h").isNull(), F.lit("kept")).otherwise(F.lit("open")).alias("st"))
     state = state.checkpoint()
-    for _ in range(max_rounds):
-        if state.filter(F.col("st") == "open").limit(1).count() == 0:
-            break
+    while not state.filter(F.col("st") == "open").isEmpty():  # each round decides the earliest open node at least
         a_state = state.select(*GROUP, F.col("ord").alias("a_ord"), F.col("st").alias("a_st"))
         seen = edges.join(a_state, [*GROUP, "a_ord"]).groupBy(*GROUP, F.col("b_ord").alias("ord")).agg(
             F.max((F.col("a_st") == "kept").cast("int")).alias("any_kept"),

@@ -7,6 +7,8 @@ one location's servers, never its raw bills.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -299,7 +301,7 @@ def below_menu_price_sales(spark: SparkSession, root: str) -> DataFrame:
     """Lines sold below the catalogue price per server, with the value given away."""
     p = landed.products(spark, root).select("product_id", F.col("price").alias("menu_price"))
     ln = landed.kept_lines(spark, root).join(p, "product_id")
-    ln = ln.withColumn("below", F.col("unit_price") < F.col("menu_price") - F.lit(0.01))
+    ln = ln.withColumn("below", F.col("unit_price") < F.col("menu_price") - F.lit(Decimal("0.01")))
     given = (F.col("menu_price") - F.col("unit_price")) * F.abs("qty")
     agg = ln.groupBy("location_id", "server").agg(
         F.count(F.lit(1)).alias("lines"), count_if("below").alias("below_lines"),

@@ -153,6 +153,35 @@ def labor_cost_by_role(spark: SparkSession, root: str) -> DataFrame:
     return conform(agg.withColumn("cost_share", share("labor_cost")), LABOR_COST_BY_ROLE_SCHEMA)
 
 
+LABOR_ROLE_GROUPS_SCHEMA = (
+    "location_id bigint, job_title string, staff_group string, shifts bigint, staff bigint, paid_hours double, "
+    "overtime_hours double, labor_cost decimal(28,2), avg_rate double, cost_per_shift double, hours_per_shift double"
+)
+# Job titles that serve guests; they place shifts without a staff group.
+FOH_TITLES = ("server", "host", "bartender", "busser")
+
+LABOR_ROLE_GROUPS_SQL = f"""
+SELECT location_id, trim(job_title) AS job_title, coalesce(nullif(grp, ''),
+    CASE WHEN lower(trim(job_title)) IN {FOH_TITLES} THEN 'FOH' ELSE 'BOH' END) AS staff_group,
+  count(*) AS shifts, count(DISTINCT emp) AS staff, sum(ph) AS paid_hours, sum(ot) AS overtime_hours, sum(lc) AS labor_cost,
+  avg(hourly_rate) AS avg_rate, sum(lc) / count(*) AS cost_per_shift, sum(ph) / count(*) AS hours_per_shift
+FROM {SHIFTS_SQL} s GROUP BY 1, 2, 3
+"""
+
+
+def labor_role_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Labor by job title and staff group; a shift without a group is placed by its title."""
+    title = F.trim("job_title")
+    by_title = F.when(F.lower(title).isin(*FOH_TITLES), "FOH").otherwise("BOH")
+    group = F.when(F.col("group_n") != "", F.col("group_n")).otherwise(by_title)
+    agg = landed.shifts(spark, root).groupBy("location_id", title.alias("job_title"), group.alias("staff_group")).agg(
+        F.count(F.lit(1)).alias("shifts"), F.count_distinct("employee").alias("staff"),
+        sum0("paid_hours").alias("paid_hours"), sum0("ot_hours").alias("overtime_hours"), sum0("cost").alias("labor_cost"),
+        F.avg(F.col("hourly_rate").cast("double")).alias("avg_rate"))
+    return conform(agg.select("*", ratio("labor_cost", "shifts").alias("cost_per_shift"),
+                              ratio("paid_hours", "shifts").alias("hours_per_shift")), LABOR_ROLE_GROUPS_SCHEMA)
+
+
 # ---------------------------------------------------------------- overtime
 
 OVERTIME_BY_EMPLOYEE_SCHEMA = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.functions.columns import conform, count_if, ratio, share, sum0, zero_if_null
@@ -260,6 +260,27 @@ def turn_time_by_party(spark: SparkSession, root: str) -> DataFrame:
     return conform(agg, TURN_TIME_BY_PARTY_SCHEMA)
 
 
+TURN_TIME_BY_SERVER_SCHEMA = (
+    "location_id bigint, server string, seatings bigint, mean_turn double, mean_party double, rank int"
+)
+
+TURN_TIME_BY_SERVER_SQL = f"""
+WITH s AS (SELECT location_id, trim(server_name) AS server, count(*) AS seatings, avg(turn_minutes) AS mean_turn,
+    avg(party_size) AS mean_party
+  FROM {CURRENT_SQL} c WHERE st = 'completed' AND turn_minutes > 0 AND trim(server_name) <> '' GROUP BY 1, 2)
+SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY mean_turn, server) AS rank FROM s
+"""
+
+
+def turn_time_by_server(spark: SparkSession, root: str) -> DataFrame:
+    """Mean turn time per server, the fastest first."""
+    s = seatings(spark, root).withColumn("server", F.trim("server_name")).filter(F.col("server") != "")
+    agg = s.groupBy("location_id", "server").agg(
+        F.count(F.lit(1)).alias("seatings"), F.avg("turn_minutes").alias("mean_turn"), F.avg("party_size").alias("mean_party"))
+    order = Window.partitionBy("location_id").orderBy("mean_turn", "server")
+    return conform(agg.withColumn("rank", F.row_number().over(order)), TURN_TIME_BY_SERVER_SCHEMA)
+
+
 PARTY_SIZE_DISTRIBUTION_SCHEMA = (
     "location_id bigint, party_size int, reservations bigint, completed bigint, share double"
 )

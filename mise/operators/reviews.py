@@ -204,16 +204,18 @@ def review_date(date_text, scraped_at) -> tuple[Column, Column]:
     """(date, precision) of a free-text review date; relative phrases count back from the scrape."""
     t = F.lower(F.trim(F.col(date_text) if isinstance(date_text, str) else date_text))
     base = F.to_date(F.col(scraped_at) if isinstance(scraped_at, str) else scraped_at)
-    n = F.regexp_extract(t, _REL, 1).cast("int")
+    n = F.regexp_extract(t, _REL, 1).try_cast("int")
+    n = F.when(n <= 100_000, n)  # more has no date in the calendar, or none that a review could have
     unit = F.regexp_extract(t, _REL, 2)
     rel = (F.when(unit == "day", F.date_sub(base, n)).when(unit == "week", F.date_sub(base, n * 7))
            .when(unit == "month", F.add_months(base, -n)).when(unit == "year", F.add_months(base, -12 * n)))
+    rel = F.when(rel >= F.lit("0001-01-01").cast("date"), rel)
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(t, _MON, 1)).cast("int")
     mon = F.try_make_timestamp_ntz(F.regexp_extract(t, _MON, 2).cast("int"), month_no, F.lit(1), F.lit(0),
                                    F.lit(0), F.lit(0))
     iso = F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
     d = (F.when(t.rlike(_ISO), iso).when(t.rlike(_REL), rel).when(t.rlike(_MON), F.to_date(mon)))
-    precision = (F.when(t.rlike(_ISO) & iso.isNotNull(), "day").when(t.rlike(_REL), "relative")
+    precision = (F.when(t.rlike(_ISO) & iso.isNotNull(), "day").when(t.rlike(_REL) & rel.isNotNull(), "relative")
                  .when(t.rlike(_MON) & mon.isNotNull(), "month"))
     return d, precision
 
@@ -341,36 +343,35 @@ def competitor_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rating text
 
-# Rating phrases tested in this order as substrings of the lower-cased label (first hit wins).
-RATING_PHRASES = (
-    ("excellent", 5.0), ("very good", 4.5), ("good", 4.0), ("average", 3.0), ("below average", 2.0),
-    ("poor", 1.0), ("terrible", 1.0), ("5", 5.0), ("4", 4.0), ("3", 3.0), ("2", 2.0), ("1", 1.0),
+# Words for the steps of a five-step scale, from 1 up; "very" goes half a step further from the middle.
+SCALE_WORDS = (
+    ("terrible", "awful", "horrible"),
+    ("below average", "poor", "bad"),
+    ("average", "okay", "fair"),
+    ("above average", "good"),
+    ("excellent", "outstanding", "perfect"),
 )
-# Label patterns of review sites: 'bubble_45' (4.5), '4.5 of 5', '4 star rating', '3.5 bubbles'.
-BUBBLE = r"bubble_(\d)(\d)"
-OF_FIVE_OR_STAR = r"(\d+(?:\.\d+)?)\s*(?:of\s*5|bubble|star)"
-
-
-def parse_rating_phrase(c) -> Column:
-    """0-5 rating from a number or a phrase; unknown text gives 0."""
-    raw = F.col(c) if isinstance(c, str) else c
-    t = F.lower(F.trim(raw))
-    num = t.try_cast("double")
-    expr = F.when(num.between(0, 5), num)
-    for phrase, value in RATING_PHRASES:
-        expr = expr.when(t.contains(phrase), F.lit(value))
-    return F.when(raw.isNull() | (t == ""), F.lit(0.0)).otherwise(expr.otherwise(F.lit(0.0)))
-
-
-def parse_rating_label(c) -> Column:
-    """0-5 rating from review-site label text ('bubble_45', '4 of 5', '3.5 star rating'); none gives 0."""
-    raw = F.col(c) if isinstance(c, str) else c
-    t = F.lower(F.coalesce(raw, F.lit("")))
-    bubble = F.concat_ws(".", F.regexp_extract(t, BUBBLE, 1), F.regexp_extract(t, BUBBLE, 2)).cast("double")
-    labelled = F.regexp_extract(t, OF_FIVE_OR_STAR, 1)
-    return (F.when(t.rlike(BUBBLE), bubble)
-            .when(labelled != "", labelled.try_cast("double"))
-            .otherwise(parse_rating_phrase(raw)))
+
+
+def parse_rating_label(label) -> Column:
+    """A review site's rating text as a number from 0 to 5; text without a rating gives 0.
+
+    Reads, in this order, a share of a maximum ("4 of 5", "9/10"), tenths in a style name ("bubble_45"), a
+    number up to 5 ("4.5 stars") and words ("very good").
+    """
+    t = F.lower(F.coalesce(F.col(label) if isinstance(label, str) else label, F.lit("")))
+    number = r"(\d+(?:\.\d+)?)"
+    share = number + r"\s*(?:/|(?:out )?of)\s*" + number
+    value, most = (F.regexp_extract(t, share, i).try_cast("double") for i in (1, 2))
+    tenths = F.regexp_extract(t, r"[a-z]_(\d\d)\b", 1).try_cast("double") / 10
+    alone = F.regexp_extract(t, r"(?<![\d.])" + number, 1).try_cast("double")
+    steps = {word: step for step, words in enumerate(SCALE_WORDS, 1) for word in words}
+    words = r"\b(very )?(" + "|".join(sorted(steps, key=len, reverse=True)) + r")\b"
+    step = F.element_at(F.create_map(*[F.lit(x) for pair in steps.items() for x in pair]), F.regexp_extract(t, words, 2))
+    further = F.when(F.regexp_extract(t, words, 1) != "", F.signum(step - 3) / 2).otherwise(0)
+    rating = F.coalesce(F.when(most == 5, value).otherwise(F.try_divide(value * 5, most)), tenths, alone,
+                        F.when(step.isNotNull(), F.least(F.greatest(step + further, F.lit(1)), F.lit(5))), F.lit(0))
+    return F.when(rating.between(0, 5), rating.cast("double")).otherwise(F.lit(0.0))
 
 
 RATING_TEXT_PARSE_SCHEMA = "scrape_id bigint, pos int, label string, rating double"

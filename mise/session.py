@@ -14,6 +14,7 @@ runs.  The settings below are the ones the plans rely on:
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -27,6 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -41,12 +44,18 @@ def build_session(master: str | None = None, app: str = "mise", conf: dict | Non
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; a private one only when none is configured."""
+    """The session's reliable checkpoint folder.
+
+    It must be one that all executors share, so it has to be configured
+    (``spark.checkpoint.dir``); only a local session gets a private folder of its own.
+    """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if base:
         return base
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(conf or tempfile.mkdtemp(prefix="mise-ckpt-"))
     return sc.getCheckpointDir()
 

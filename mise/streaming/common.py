@@ -4,8 +4,9 @@ Every job follows one pattern:
 
 * the export folder is read as a file stream with the declared schema, a few
   files per micro-batch;
-* re-sent copies are dropped by Spark's stateful ``dropDuplicatesWithinWatermark``
-  on the row id, with an event-time delay longer than the latest landing;
+* re-sent copies are dropped by Spark's stateful ``dropDuplicates`` on the row id.  No row is too
+  late to count, so the ids stay in the state store, which should be on disk
+  (``mise.session`` sets the RocksDB store);
 * each micro-batch is written by ``foreachBatch`` into a new folder
   ``<out>/batch=<id>/attempt=<random>``.  A batch that is re-run after a
   failure has the same id and the same rows (the de-duplication state is
@@ -20,29 +21,19 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mise.sources.raw import list_names, path_exists
 from mise.sources.schemas import RAW_SCHEMAS
 
-# Rows may land up to about three weeks after their event time; state is kept a day longer.
-LATE_DELAY = "22 days"
-
-
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """The export folder of ``table`` as a stream of rows with its declared schema."""
     return (spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
 
-def without_copies(stream: DataFrame, key: list[str], event_time: str) -> DataFrame:
-    """Drop re-sent copies of a row, also when they arrive in a later micro-batch.
-
-    Watermarks need an instant type, so the naive local event time is read as
-    UTC (the session zone) for the watermark only.
-    """
-    s = stream.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-    return s.withWatermark("_event_time", LATE_DELAY).dropDuplicatesWithinWatermark(key).drop("_event_time")
+def without_copies(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Drop re-sent copies of a row, however late and in whichever micro-batch they arrive."""
+    return stream.dropDuplicates(key)
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:

@@ -27,10 +27,11 @@ STREAMING_DAILY_SALES_SCHEMA = (
 _DAILY_DELTA = "location_id bigint, business_date date, net_sales decimal(28,2), bills bigint, covers bigint"
 
 
-def daily_sales_stream(spark: SparkSession, folder: str, out: str, checkpoint: str) -> None:
+def daily_sales_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                      files_per_batch: int = 1) -> None:
     """Keep per-(location, day) sales deltas current as receipt exports land."""
-    s = read_stream(spark, folder, "receipts")
-    bills = without_copies(s.filter(norm("status") == "closed"), ["receipt_id"], "opened_at")
+    s = read_stream(spark, folder, "receipts", files_per_batch)
+    bills = without_copies(s.filter(norm("status") == "closed"), ["receipt_id"])
 
     def delta(batch: DataFrame) -> DataFrame:
         return batch.groupBy("location_id", F.to_date("opened_at").alias("business_date")).agg(
@@ -55,10 +56,11 @@ STREAMING_VOID_WATCH_SCHEMA = (
 _VOID_DELTA = "location_id bigint, window_start timestamp_ntz, bills bigint, voids bigint"
 
 
-def void_watch_stream(spark: SparkSession, folder: str, out: str, alerts: str, checkpoint: str) -> None:
+def void_watch_stream(spark: SparkSession, folder: str, out: str, alerts: str, checkpoint: str,
+                      files_per_batch: int = 1) -> None:
     """Per-(location, hour) bill and void counts as receipts land; windows at Alert are written to ``alerts``."""
-    s = read_stream(spark, folder, "receipts")
-    bills = without_copies(s, ["receipt_id"], "opened_at")
+    s = read_stream(spark, folder, "receipts", files_per_batch)
+    bills = without_copies(s, ["receipt_id"])
 
     def delta(batch: DataFrame) -> DataFrame:
         return batch.groupBy("location_id", F.date_trunc("hour", "opened_at").cast("timestamp_ntz")
@@ -87,10 +89,11 @@ def void_watch_table(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- line landing
 
 
-def line_ingest_stream(spark: SparkSession, folder: str, out: str, quarantine: str, checkpoint: str) -> None:
+def line_ingest_stream(spark: SparkSession, folder: str, out: str, quarantine: str, checkpoint: str,
+                      files_per_batch: int = 1) -> None:
     """Land bill lines exactly once per line_id; lines whose money does not add up also go to quarantine."""
-    s = read_stream(spark, folder, "receipt_lines")
-    lines = without_copies(s, ["line_id"], "created_at")
+    s = read_stream(spark, folder, "receipt_lines", files_per_batch)
+    lines = without_copies(s, ["line_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = typed_lines(batch).persist()
@@ -113,10 +116,10 @@ STREAMING_RESERVATION_STATE_SCHEMA = (
 )
 
 
-def reservation_state_stream(spark: SparkSession, folder: str, out: str, checkpoint: str) -> None:
-    """Store every distinct booking version once as the change feed lands (copies dropped across batches)."""
-    s = read_stream(spark, folder, "reservation_versions")
-    versions = without_copies(s, s.columns, "updated_at")
+def reservation_state_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                      files_per_batch: int = 1) -> None:
+    """Store every booking version as the change feed lands, however late; the table leaves copies out."""
+    versions = read_stream(spark, folder, "reservation_versions", files_per_batch)
     run_available(versions, batch_writer(out, lambda b: b), checkpoint)
 
 

@@ -58,3 +58,14 @@ def test_daily_sales_counts_copies_once(spark, scratch):
     jobs.daily_sales_stream(spark, landing, out, ckpt)
     r = jobs.daily_sales_table(spark, out).collect()
     assert [(x["bills"], float(x["net_sales"])) for x in r] == [(1, 10.0)]
+
+
+def test_very_late_rows_count(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    # Made-up bills: the second lands two months after the first.
+    _receipts(spark, [(1, 7, "2025-03-01 12:00:00", "Closed", "10.00", "2025-03-01 23:00:00")]).coalesce(1).write.parquet(landing)
+    jobs.daily_sales_stream(spark, landing, out, ckpt)
+    _receipts(spark, [(2, 7, "2025-01-01 12:00:00", "Closed", "4.00", "2025-03-02 23:00:00")]).coalesce(1).write.mode(
+        "append").parquet(landing)
+    jobs.daily_sales_stream(spark, landing, out, ckpt)
+    assert sorted(float(r["net_sales"]) for r in jobs.daily_sales_table(spark, out).collect()) == [4.0, 10.0]
