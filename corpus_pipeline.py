@@ -31,7 +31,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, decoded) of every document kept."""
-    return bpe_codec.decode_ids(bpe_codec.encode_texts(docs))
+    return bpe_codec.encode_texts(docs, decode=True)
 
 
 STAGES = [

@@ -7,9 +7,9 @@ joins the ids with the table of pieces and concatenates their bytes.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,44 +22,65 @@ from mise.llm.common import bounded_batches, read_table, ship_package
 
 
 class WordTable:
-    """Ids of each distinct word met so far; emptied when it holds ``max_words``."""
+    """Ids of each distinct word met so far, as int32 bytes; emptied when it holds ``max_words``."""
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         self.words = splitter(path)
+        self.words.tokenizer.no_truncation()
+        self.words.tokenizer.no_padding()
         self.max_words = max_words
-        self.ids: dict[str, tuple[int, ...]] = {}
+        self.ids: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        split = [[(self.words.split(part), special) for part, special in self.words.parts(text)] for text in texts]
-        distinct = {word for parts in split for words, _ in parts for word in words}
-        if len(self.ids) + len(distinct) > self.max_words:
+    def learn(self, words: set[str]) -> None:
+        if len(self.ids) + len(words - self.ids.keys()) > self.max_words:
             self.ids.clear()
-        new = list(distinct - self.ids.keys())
-        encoded = self.words.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.ids.update((word, tuple(e.ids)) for word, e in zip(new, encoded, strict=True))
-        return [list(chain.from_iterable(
-            chain(chain.from_iterable(map(self.ids.__getitem__, words)), [self.words.special[special]] if special else ())
-            for words, special in parts)) for parts in split]
+        new = list(words - self.ids.keys())
+        for start in range(0, len(new), 10_000):
+            part = new[start:start + 10_000]
+            for word, encoded in zip(part, self.words.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.ids[word] = array("i", encoded.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text."""
+        split = [[(self.words.split(part), special) for part, special in self.words.parts(text)] for text in texts]
+        self.learn({word for parts in split for words, _ in parts for word in words})
+        coded = [b"".join([x for words, special in parts for x in (
+            *map(self.ids.__getitem__, words), array("i", [self.words.special[special]] if special else []).tobytes())])
+            for parts in split]
+        offsets = np.cumsum([0, *(len(c) // 4 for c in coded)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
 
 class PieceTable:
-    """The bytes of each id."""
+    """The bytes of each id; unknown ids have none."""
 
     def __init__(self, path: str):
-        words = splitter(path)
+        vocabulary = splitter(path).tokenizer.get_vocab()
         to_byte = {letter: byte for byte, letter in enumerate(byte_alphabet())}
-        self.pieces = {i: bytes(to_byte[c] for c in piece) for piece, i in words.tokenizer.get_vocab().items()}
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.pieces.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        pieces = [b""] * (max(vocabulary.values()) + 2)
+        for piece, i in vocabulary.items():
+            pieces[i] = bytes(to_byte[c] for c in piece)
+        self.pieces = pa.array(pieces, pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null gives an empty text."""
+        flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        unknown = len(self.pieces) - 1
+        joined = self.pieces.take(pa.array(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+        # The pieces lie one behind the other in memory, so a text is a stretch of it.
+        _, starts, data = joined.buffers()
+        starts = np.frombuffer(starts, np.int32, len(joined) + 1) if len(joined) else np.zeros(1, np.int32)
+        bounds = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts[bounds].tobytes()), data or pa.py_buffer(b"")])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids cut within a character
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=1)
 def _words(path: str) -> WordTable:
-    words = WordTable(path)
-    words.words.tokenizer.no_truncation()
-    words.words.tokenizer.no_padding()
-    return words
+    return WordTable(path)
 
 
 @lru_cache(maxsize=1)
@@ -68,27 +89,24 @@ def _pieces(path: str) -> PieceTable:
 
 
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
-    """(id, ``ids`` array<int>), one row per row of ``docs``.
+                 tokenizer: str = DEFAULT_TOKENIZER, decode: bool = False) -> DataFrame:
+    """(id, ``ids`` array<int>), one row per row of ``docs``; with ``decode`` also ``decoded``, the text of the ids.
 
     No special tokens are added; special strings in a text get their ids.  Null counts as empty and
     has no ids.  Other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _words(tokenizer)
-        for batch in bounded_batches(batches):
-            ids = table.encode([t or "" for t in batch.column(1).to_pylist()])
-            offsets = np.cumsum([0, *map(len, ids)])
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))], ["id", "ids"])
+        for batch in bounded_batches(batches, 2 << 20):
+            ids = _words(tokenizer).encode([t or "" for t in batch.column(1).to_pylist()])
+            decoded = [_pieces(tokenizer).decode(ids)] if decode else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, *decoded], ["id", "ids", "decoded"][:2 + decode])
 
     ship_package(docs.sparkSession)
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType),
-                           T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    fields = [T.StructField("id", docs.schema[id_col].dataType), T.StructField("ids", T.ArrayType(T.IntegerType())),
+              T.StructField("decoded", T.StringType())]
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(encode, schema).withColumnRenamed("id", id_col))
+            .mapInArrow(encode, T.StructType(fields[:2 + decode])).withColumnRenamed("id", id_col))
 
 
 def decode_ids(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "ids",
@@ -96,22 +114,20 @@ def decode_ids(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "ids",
     """(id, ids, ``decoded`` string): special tokens are kept, unknown ids and nulls give nothing."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _pieces(tokenizer)
-        for batch in bounded_batches(batches):
-            texts = [table.decode(ids or ()) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "decoded"])
+        for batch in bounded_batches(batches, 2 << 20):
+            yield pa.RecordBatch.from_arrays([*batch.columns, _pieces(tokenizer).decode(batch.column(1))], ["id", "ids", "decoded"])
 
     ship_package(encoded.sparkSession)
     schema = T.StructType([T.StructField("id", encoded.schema[id_col].dataType),
                            T.StructField("ids", T.ArrayType(T.IntegerType())),
                            T.StructField("decoded", T.StringType())])
-    return (encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
+    return (encoded.select(F.col(id_col).alias("id"), F.col(ids_col).cast("array<int>").alias("ids"))
             .mapInArrow(decode, schema).withColumnRenamed("id", id_col).withColumnRenamed("ids", ids_col))
 
 
 def digest_codec(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
     """Encode and decode ``docs`` and digest both results, for comparing runs and tokenizers."""
-    coded = decode_ids(encode_texts(docs, tokenizer=tokenizer), tokenizer=tokenizer)
+    coded = encode_texts(docs, tokenizer=tokenizer, decode=True)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
