@@ -70,6 +70,10 @@ RAW_SCHEMAS: dict[str, str] = {
         "review_texts: array<string>>, "
         "metadata struct<source: string, url: string, pages_scraped: int>"
     ),
+    "pos_exports": (
+        "export_id bigint, location_id bigint, source_system string, export_name string, exported_at timestamp_ntz, "
+        "content string"
+    ),
     "annotator_responses": (
         "response_id bigint, run_id bigint, location_id bigint, batch_index int, start_index int, "
         "batch_size int, attempt int, responded_at timestamp_ntz, raw_response string"
