@@ -225,18 +225,18 @@ ADVICE = {
 }
 
 
-def recommendations(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
-    """Up to ``limit`` prioritised recommendations per location from broken flags and benchmark misses.
+def recommendations_of(flags: DataFrame, benchmarks: DataFrame, limit: int = 5) -> DataFrame:
+    """Up to ``limit`` prioritised recommendations per location from operational flags and benchmark rows.
 
     CRITICAL flags come first, then WARNING flags, then benchmark misses in
     benchmark order; a topic raised both by a flag and a benchmark appears once.
     """
     advice = F.create_map(*[F.lit(x) for kv in ADVICE.items() for x in kv])
-    flags = operational_flags(spark, root).filter(F.col("severity") != "OK").select(
+    flags = flags.filter(F.col("severity") != "OK").select(
         "location_id", F.lit("flag").alias("source"), F.col("rule").alias("topic"),
         F.when(F.col("severity") == "CRITICAL", 1).otherwise(2).alias("tier"), F.lit(0).alias("order_in_tier"))
     order = F.create_map(*[F.lit(x) for i, (m, _, _) in enumerate(BENCHMARKS) for x in (m, i)])
-    misses = benchmark_findings(spark, root).filter(F.col("status") == "miss").select(
+    misses = benchmarks.filter(F.col("status") == "miss").select(
         "location_id", F.lit("benchmark").alias("source"), F.col("metric").alias("topic"), F.lit(3).alias("tier"),
         F.element_at(order, F.col("metric")).alias("order_in_tier"))
     topic_key = F.when(F.col("topic") == "delivery_margin", "delivery_net_margin").otherwise(F.col("topic"))
@@ -248,3 +248,8 @@ def recommendations(spark: SparkSession, root: str, limit: int = 5) -> DataFrame
     ranked = ranked.withColumn("recommendation", F.coalesce(F.element_at(advice, F.col("topic")),
                                                             F.concat(F.lit("Review "), F.col("topic"))))
     return conform(ranked, RECOMMENDATIONS_SCHEMA)
+
+
+def recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The five most pressing recommendations of each location."""
+    return recommendations_of(operational_flags(spark, root), benchmark_findings(spark, root))

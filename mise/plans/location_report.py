@@ -7,8 +7,8 @@ Documents are written as JSON partitioned by ``location_id``, each run as a
 new version of every document (readers take the latest complete version), so a
 rerun replaces what readers see without duplicating documents or deleting the
 earlier run.  A domain
-whose exports are missing or fail to plan yields empty sections instead of
-failing the run.
+whose exports are missing or damaged yields empty sections instead of failing
+the run; the other domains keep theirs.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
 from mise.operators import delivery, integrity, labor, menu, payments, reservations, sales
-from mise.plans.shared import landed_inputs_cached
+from mise.plans.shared import landed_inputs_cached, readable_exports
 from mise.session import shared_dir
 from mise.sources import ingest, landed
-from mise.sources.outputs import write_version
+from mise.sources.outputs import read_latest, write_version
 from mise.sources.raw import read_raw
 
 DOCUMENTS = ("metadata", "summary", "sales", "menu", "labor", "payments", "flags", "delivery", "reservations",
@@ -211,11 +211,19 @@ def run_location_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     from mise.plans.validation import validate_documents
 
+    root = readable_exports(spark, root)
     with landed_inputs_cached(spark, root):
         write_documents(build_documents(spark, root), out)
     return validate_documents(spark, out)
 
 
+def written_summary(spark: SparkSession, out: str) -> DataFrame:
+    """The summary-metrics rows of the latest summary documents under ``out``."""
+    metrics = SUMMARY_METRICS_SCHEMA.split(", ", 1)[1]
+    documents = read_latest(spark, os.path.join(out, "summary"), "json", f"metrics struct<{metrics}>, location_id bigint")
+    return conform(documents.select("location_id", "metrics.*"), SUMMARY_METRICS_SCHEMA)
+
+
 def location_report_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole run into a fresh folder under the checkpoint directory; returns the summary-metrics rows.
 
@@ -223,4 +231,4 @@ def location_report_run(spark: SparkSession, root: str) -> DataFrame:
     """
     out = shared_dir(spark, "location-reports")
     write_version(run_location_reports(spark, root, out), os.path.join(out, "validation"))
-    return summary_metrics(spark, root)
+    return written_summary(spark, out)

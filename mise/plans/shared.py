@@ -10,11 +10,46 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 
+from mise.session import shared_dir
 from mise.sources import landed
+from mise.sources.raw import empty_raw, read_raw, table_path
+
+#: Exports that a report run can do without.
+OPTIONAL_EXPORTS = ("receipt_lines", "tenders", "shifts", "delivery_orders", "reservation_versions", "guests",
+                    "menu_products", "locations")
+#: Spark's names for the errors of a missing or damaged file; any other error ends the run.
+UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
+
+
+def is_readable(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether an export is there and all its files open; only the files' footers are read."""
+    try:
+        read_raw(spark, root, name).count()
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(reason in str(error) for reason in UNREADABLE):
+            raise
+        return False
+    return True
+
+
+def readable_exports(spark: SparkSession, root: str) -> str:
+    """``root``, or a copy of it in which empty tables stand for the optional exports that are missing or damaged.
+
+    Reports that combine several domains then keep the figures of those that are there.
+    """
+    failed = [name for name in OPTIONAL_EXPORTS if not is_readable(spark, root, name)]
+    if not failed:
+        return root
+    copy = shared_dir(spark, "exports")
+    for name in ("receipts", *OPTIONAL_EXPORTS):
+        table = empty_raw(spark, name) if name in failed else read_raw(spark, root, name)
+        table.write.parquet(table_path(copy, name))
+    return copy
 
 
 @contextmanager

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.columns import conform, is_yes
+from mise.session import ship_package
 from mise.sources.csv_exports import integer, money, normalise_header, number
 from mise.sources.landed import paid_hours
 from mise.sources.outputs import write_version
@@ -93,6 +94,7 @@ def _parse(layouts: Layouts):
 
 def export_rows(exports: DataFrame, layouts: Layouts) -> DataFrame:
     """The rows of all files that ``layouts`` names; a row of the export table that is sent twice counts once."""
+    ship_package(exports.sparkSession)
     wanted = exports.filter(F.col("export_name").isin(*layouts)).select(
         "location_id", "export_name", "exported_at", "export_id", "content")
     return wanted.distinct().mapInArrow(_parse(layouts), CELL_ROWS)
