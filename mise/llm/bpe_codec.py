@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mise.llm.bpe import DEFAULT_TOKENIZER, byte_alphabet, splitter
-from mise.llm.common import bounded_batches, read_table, ship_package
+from mise.llm.common import bounded_batches, read_table
+from mise.session import ship_package
 
 
 class WordTable:

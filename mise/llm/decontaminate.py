@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from mise.llm.common import materialize, plain_words, read_table, ship_package
+from mise.llm.common import materialize, plain_words, read_table
+from mise.session import ship_package
 
 WINDOW = 10
 SCAN_TYPE = "struct<n_words: long, spans: array<struct<start: long, end: long>>, items: array<string>>"

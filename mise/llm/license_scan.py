@@ -17,7 +17,8 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mise.llm.common import bounded_batches, plain_words, read_table, ship_package
+from mise.llm.common import bounded_batches, plain_words, read_table
+from mise.session import ship_package
 
 GRAM = 3
 #: Phrases that name a license by themselves; only exact occurrences count.

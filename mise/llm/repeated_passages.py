@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mise.llm.common import bounded_batches, materialize, read_table, ship_package
+from mise.llm.common import bounded_batches, materialize, read_table
+from mise.session import ship_package
 
 SPAN = 50
 #: Words of the inner hashes from which anchors are taken.

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from mise.llm.common import LOWER_BYTES, materialize, read_table, ship_package
+from mise.llm.common import LOWER_BYTES, materialize, read_table
 from mise.llm.components import connected_components
+from mise.session import ship_package
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
