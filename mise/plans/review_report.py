@@ -102,10 +102,9 @@ def run_review_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     positions = idx.groupBy("run_id", "kind", "name_key").agg(
         F.array_sort(F.collect_set("global_index")).alias("positions"))
     runs = read_raw(spark, root, "annotator_responses").select("run_id", "location_id").distinct()
-    pos = positions.join(runs, "run_id").groupBy("location_id", "kind", "name_key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("positions"))
-    items = merged.join(pos, ["location_id", "kind", "name_key"], "left").select(
-        "location_id", "kind", "name", "mentions", "sentiment", "category",
+    # Every annotation run numbers its reviews anew, so an item has a row, and a list of positions, for each run.
+    items = merged.join(positions.join(runs, "run_id"), ["location_id", "kind", "name_key"], "left").select(
+        "location_id", "kind", "name", "mentions", "sentiment", "category", "run_id",
         F.array_join(F.transform(F.coalesce("positions", F.array().cast("array<int>")), lambda x: x.cast("string")),
                      "; ").alias("review_positions"))
     for kind in ("food_items", "drinks", "aspects"):

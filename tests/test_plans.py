@@ -4,9 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from mise.operators import dedup
+from mise.operators import dedup, mentions
 from mise.plans import location_report, review_report, validation
-from mise.sources.outputs import read_latest, write_version
+from mise.sources.outputs import latest_version, read_latest, write_version
 from tests.oracle import assert_same, duck_frame
 
 
@@ -49,3 +49,8 @@ def test_review_run_statistics_agree(spark, sf001, scratch):
         assert r["kept"] == kept.get(loc, 0)
     written = read_latest(spark, os.path.join(scratch, "reviews", "deduplicated")).count()
     assert written == sum(kept.values())
+    items = spark.read.option("header", True).csv(latest_version(spark, os.path.join(scratch, "reviews", "csv", "food_items")))
+    index = {(r.run_id, r.name_key): r.positions for r in mentions.mention_review_index(spark, sf001).filter(
+        "kind = 'food_items'").groupBy("run_id", "name_key").agg(F.collect_set("global_index").alias("positions")).collect()}
+    listed = {(int(r.run_id), r["name"].lower()): r.review_positions for r in items.collect() if r.run_id}
+    assert listed == {key: "; ".join(map(str, sorted(positions))) for key, positions in index.items()}
