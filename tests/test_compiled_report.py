@@ -62,3 +62,13 @@ def test_report_run_keeps_other_domains(spark, data_dir, scratch):
     assert {d.count() for d in documents.values()} == {locations}
     assert documents["delivery"].filter("kpis is not null").count() == 0
     assert documents["flags"].filter(F.size("flags") > 0).count() == locations
+
+
+def test_rerun_leaves_one_report_per_location(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    for _ in range(2):
+        compiled_report.write_compiled_reports(spark, root, scratch)
+    written = read_latest(spark, scratch, "json")
+    locations = read_raw(spark, root, "receipts").select("location_id").distinct().count()
+    assert written.count() == written.select("location_id").distinct().count() == locations
+    assert written.filter(F.size("row_counts") > 0).count() == locations
