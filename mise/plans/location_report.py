@@ -6,9 +6,8 @@ section holds days, weekdays or items of one location, never raw rows).
 Documents are written as JSON partitioned by ``location_id``, each run as a
 new version of every document (readers take the latest complete version), so a
 rerun replaces what readers see without duplicating documents or deleting the
-earlier run.  A domain
-whose exports are missing or damaged yields empty sections instead of failing
-the run; the other domains keep theirs.
+earlier run.  A domain whose exports are missing or damaged yields empty
+sections instead of failing the run; the other domains keep theirs.
 """
 
 from __future__ import annotations
