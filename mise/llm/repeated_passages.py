@@ -9,13 +9,15 @@ Spark as one row.  Joins on the anchor then tell the stretches apart:
 * Otherwise the path branches: stretches seen before are repeated as a whole, and the first document of
   each distinct stretch has its windows compared one by one.
 
-Equal windows have equal anchors, so none is missed.  Anchor and window hash, 64 bits each, must both
-agree.  The result is kept as spans in the coordinates of the source documents.
+Equal windows have equal anchors, so none is missed.  An anchor only brings stretches together; whether
+they are equal is told by a 128-bit BLAKE2 digest of all words between their coordinates in the source
+document.  The result is kept as spans in the same coordinates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -62,24 +64,32 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Windows:
-    """Window hashes of one text and their anchors."""
+    """Anchors of one text's windows, and digests of the words that they cover."""
 
     def __init__(self, words: list[bytes], span: int):
         hashes = hash_array(np.array([*words, None], dtype=object)[:-1], categorize=False)
         inner = min(ANCHOR_WORDS, span)
-        self.hashes = _rolling(hashes, span, ODD)
-        self.anchors = _smallest(_rolling(hashes, inner, ODD - 2), span - inner + 1)
-
-    def stretches(self, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(start, number of windows, anchor, path) of each stretch of at most ``span`` windows."""
+        self.anchors = _smallest(_rolling(hashes, inner, ODD), span - inner + 1)
+        self.span = span
+        self.text = b" ".join(words)
+        self.ends = np.cumsum([len(w) + 1 for w in words]) - 1
+        self.starts = np.concatenate([[0], self.ends[:-1] + 1])
+
+    def digests(self, start: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+        """Two numbers for each run of ``n`` windows from ``start``, made from all its words."""
+        bounds = zip(self.starts[start].tolist(), self.ends[start + n + self.span - 2].tolist(), strict=True)
+        found = b"".join([blake2b(self.text[a:b], digest_size=16).digest() for a, b in bounds])
+        return np.frombuffer(found, np.int64).reshape(-1, 2)
+
+    def stretches(self) -> tuple[np.ndarray, ...]:
+        """(start, number of windows, anchor, path, path2) of each stretch of at most ``span`` windows."""
         n = len(self.anchors)
         run = np.flatnonzero(np.concatenate([[True], self.anchors[1:] != self.anchors[:-1]]))
         lengths = np.diff([*run, n])
-        if lengths.max() > span:  # the first and last window must cover a stretch between them
-            run = np.concatenate([np.arange(a, a + k, span) for a, k in zip(run, lengths, strict=True)])
+        if lengths.max() > self.span:  # keeps each digest short
+            run = np.concatenate([np.arange(a, a + k, self.span) for a, k in zip(run, lengths, strict=True)])
             lengths = np.diff([*run, n])
-        path = _mix(self.hashes[run] * np.uint64(ODD) + self.hashes[run + lengths - 1] + lengths.astype(np.uint64))
-        return run, lengths, self.anchors[run], path
+        return run, lengths, self.anchors[run], *self.digests(run, lengths).T
 
 
 def _stretches(span: int):
@@ -89,13 +99,14 @@ def _stretches(span: int):
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = (text or "").encode().split()
                 if len(words) >= span and doc_id is not None:
-                    found.append((doc_id, Windows(words, span).stretches(span)))
+                    found.append((doc_id, Windows(words, span).stretches()))
             if found:
-                start, n, anchor, path = (np.concatenate([x[1][k] for x in found]) for k in range(4))
+                start, n, anchor, path, path2 = (np.concatenate([x[1][k] for x in found]) for k in range(5))
                 ids = np.repeat(np.array([x[0] for x in found], np.int64), [len(x[1][0]) for x in found])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array(start, pa.int32()), pa.array(n, pa.int32()),
-                     pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64))], ["id", "start", "n", "anchor", "path"])
+                     pa.array(anchor.view(np.int64)), pa.array(path), pa.array(path2)],
+                    ["id", "start", "n", "anchor", "path", "path2"])
 
     return find
 
@@ -106,10 +117,10 @@ def _single_windows(span: int):
             for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 windows = Windows(text.encode().split(), span)
                 at = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in spans]))
+                window, window2 = windows.digests(at, 1).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at, pa.int32()),
-                     pa.array(windows.anchors[at].view(np.int64)), pa.array(windows.hashes[at].view(np.int64))],
-                    ["id", "start", "anchor", "window"])
+                    [pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at, pa.int32()), pa.array(window), pa.array(window2)],
+                    ["id", "start", "window", "window2"])
 
     return find
 
@@ -119,21 +130,22 @@ def repeated_windows(texts: DataFrame, span: int = SPAN) -> DataFrame:
 
     ``spans`` lists runs of repeated windows: the word at which the first starts, and their number.
     """
-    rows = materialize(texts.mapInArrow(_stretches(span), "id long, start int, n int, anchor long, path long"), "stretches")
+    rows = materialize(texts.mapInArrow(_stretches(span), "id long, start int, n int, anchor long, path long, path2 long"),
+                       "stretches")
     anchors = (rows.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"),
-                                          (F.min("path") != F.max("path")).alias("branches"))
+                                          F.expr("min(path) <> max(path) or min(path2) <> max(path2)").alias("branches"))
                .where("least < most").drop("most"))
     shared = materialize(rows.join(anchors, "anchor"), "shared-stretches")
-    firsts = shared.where("branches").groupBy("anchor", "path").agg(F.min("id").alias("first"))
-    branching = shared.where("branches").join(firsts, ["anchor", "path"])
+    firsts = shared.where("branches").groupBy("anchor", "path", "path2").agg(F.min("id").alias("first"))
+    branching = shared.where("branches").join(firsts, ["anchor", "path", "path2"])
     whole = (shared.where("not branches and id > least").select("id", "start", "n")
              .union(branching.where("id > first").select("id", "start", "n")))
     opened = (branching.where("id = first").groupBy("id")
               .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
     single = materialize(texts.join(opened, "id").select("id", "text", "spans").mapInArrow(
-        _single_windows(span), "id long, start int, anchor long, window long"), "single-windows")
-    seen = single.groupBy("anchor", "window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    repeated = single.join(seen, ["anchor", "window"]).where("id > least").select("id", "start", F.lit(1).alias("n"))
+        _single_windows(span), "id long, start int, window long, window2 long"), "single-windows")
+    seen = single.groupBy("window", "window2").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    repeated = single.join(seen, ["window", "window2"]).where("id > least").select("id", "start", F.lit(1).alias("n"))
     return whole.union(repeated).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 
