@@ -3,8 +3,8 @@
 All runs of three words of every document are hashed and joined with the positions of the same runs in
 the license templates.  A run at word d of a document and at word t of a template votes for the diagonal
 d - t.  Votes of neighbouring diagonals are merged, so that a few inserted or missing words don't break a
-match up.  A merged span counts if the words that it has in common with the template cover enough of it;
-besides the run's hash, each vote's word is compared with the template's by a hash of its own.
+match up.  A merged span counts if the words that it has in common with the template cover enough of it.
+A vote is only given if the run's words themselves equal the template's, so a hash can't vote by accident.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ TEMPLATES = {
 #: Least share of a template's words that a span must match, and the most that neighbouring diagonals lie apart.
 MIN_COVERAGE = 0.8
 MAX_GAP = 2
+#: Most runs that a task hands on at a time, so that a very long text takes no more memory than others.
+PIECE = 1 << 16
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -61,33 +63,47 @@ def gram_hashes(hashes: np.ndarray) -> np.ndarray:
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """(gram, template_word, template, label, is_phrase, template_words, at) for every run of the built-in templates."""
+    """(gram, template_run, template, label, is_phrase, template_words, at) for every run of the built-in templates."""
     rows = []
     texts = [*((t, label, True) for t, label in PHRASES.items()), *((t, label, False) for label, t in TEMPLATES.items())]
     for i, (text, label, is_phrase) in enumerate(texts):
-        hashes = word_hashes(plain_words(text))
-        for at, gram in enumerate(gram_hashes(hashes).view(np.int64).tolist()):
-            rows.append((gram, hashes[at:at + 1].view(np.int64).item(), i, label, is_phrase, len(hashes), at))
+        words = plain_words(text)
+        for at, gram in enumerate(gram_hashes(word_hashes(words)).view(np.int64).tolist()):
+            rows.append((gram, b" ".join(words[at:at + GRAM]).decode(), i, label, is_phrase, len(words), at))
     return spark.createDataFrame(
-        rows, "gram long, template_word long, template int, label string, is_phrase boolean, template_words int, at int")
+        rows, "gram long, template_run string, template int, label string, is_phrase boolean, template_words int, at int")
+
+
+def _runs(row: int, words: list[bytes]) -> Iterator[tuple]:
+    """(row, n_words, pos, gram, run) in pieces; the first position, -1, stands for the text itself."""
+    n = max(len(words) - GRAM + 1, 0)
+    grams = np.concatenate([np.zeros(1, np.uint64), gram_hashes(word_hashes(words))[:n]])
+    for start in range(-1, n, PIECE):
+        pos = np.arange(start, min(start + PIECE, n))
+        runs = [b" ".join(words[p:p + GRAM]) if p >= 0 else b"" for p in pos.tolist()]
+        yield np.full(len(pos), row), np.full(len(pos), len(words)), pos, grams[pos + 1], runs
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n_words, pos, gram, words) of every run; a text's first row is there even if it has none."""
+    """(id, n_words, pos, gram, run) of every run; a text's first row is there even if it has none."""
+
+    def joined(ids: pa.Array, pieces: list[tuple]) -> pa.RecordBatch:
+        row, n_words, pos, gram = (np.concatenate([p[k] for p in pieces]) for k in range(4))
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(row)), pa.array(n_words, pa.int64()), pa.array(pos, pa.int64()), pa.array(gram.view(np.int64)),
+             pa.array([run for p in pieces for run in p[4]], pa.string())], ["id", "n_words", "pos", "gram", "run"])
+
     for batch in bounded_batches(batches, 1 << 20):
-        rows, n_words, pos, grams, words = [], [], [], [], []
-        for i, text in enumerate(batch.column(1).to_pylist()):
-            hashes = word_hashes(plain_words(text))
-            n = max(len(hashes) - GRAM + 1, 0)
-            rows.append(np.full(n + 1, i))
-            n_words.append(np.full(n + 1, len(hashes)))
-            pos.append(np.arange(-1, n))
-            grams.append(np.concatenate([[np.uint64(0)], gram_hashes(hashes) if n else hashes[:0]]))
-            words.append(np.concatenate([[np.uint64(0)], hashes[:n]]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(n_words), pa.int64()),
-             pa.array(np.concatenate(pos), pa.int64()), pa.array(np.concatenate(grams).view(np.int64)),
-             pa.array(np.concatenate(words).view(np.int64))], ["id", "n_words", "pos", "gram", "word"])
+        pieces, held = [], 0
+        for row, text in enumerate(batch.column(1).to_pylist()):
+            for piece in _runs(row, plain_words(text)):
+                pieces.append(piece)
+                held += len(piece[2])
+                if held >= PIECE:
+                    yield joined(batch.column(0), pieces)
+                    pieces, held = [], 0
+        if pieces:
+            yield joined(batch.column(0), pieces)
 
 
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,9 +116,9 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ship_package(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
     grams = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        _grams, f"id {id_type}, n_words long, pos long, gram long, word long")
+        _grams, f"id {id_type}, n_words long, pos long, gram long, run string")
     templates = F.broadcast(template_grams(docs.sparkSession))  # a few hundred rows, fixed in this module
-    same = (grams["gram"] == templates["gram"]) & (grams["word"] == templates["template_word"]) & (grams["pos"] >= 0)
+    same = (grams["gram"] == templates["gram"]) & (grams["run"] == templates["template_run"]) & (grams["pos"] >= 0)
     votes = (grams.join(templates, same, "left").where("pos < 0 or template is not null")
              .withColumn("diagonal", F.col("pos") - F.col("at"))
              .groupBy("id", "template", "label", "is_phrase", "template_words", "diagonal")
