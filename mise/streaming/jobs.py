@@ -2,7 +2,8 @@
 
 Each ``*_stream`` function processes what has landed in its export folder and
 returns when done (``availableNow``); calling it again later continues from
-the checkpoint.  Each ``*_table`` function reads the current result.
+the checkpoint.  Each ``*_table`` function reads the current result, and each
+``compact_*`` function merges the batches written so far to keep that read short.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from mise.functions.columns import conform, norm, ratio, severity_level, sum0, z
 from mise.sources import landed
 from mise.sources.ingest import INGEST_RECEIPT_LINES_SCHEMA, typed_lines
 from mise.sources.schemas import RAW_SCHEMAS
-from mise.streaming.common import (batch_writer, read_batches, read_stream, run_available, without_copies,
-                                   write_batch)
+from mise.streaming.common import (batch_writer, compact_batches, read_batches, read_stream, run_available,
+                                   without_copies, write_batch)
 
 VOID_ALERT_THRESHOLD = 0.02
 
@@ -41,11 +42,18 @@ def daily_sales_stream(spark: SparkSession, folder: str, out: str, checkpoint: s
     run_available(bills, batch_writer(out, delta), checkpoint)
 
 
-def daily_sales_table(spark: SparkSession, out: str) -> DataFrame:
-    d = read_batches(spark, out, _DAILY_DELTA)
-    agg = d.groupBy("location_id", "business_date").agg(
+def _daily_totals(deltas: DataFrame) -> DataFrame:
+    agg = deltas.groupBy("location_id", "business_date").agg(
         F.sum("net_sales").alias("net_sales"), F.sum("bills").alias("bills"), F.sum("covers").alias("covers"))
-    return conform(agg, STREAMING_DAILY_SALES_SCHEMA)
+    return conform(agg, _DAILY_DELTA)
+
+
+def daily_sales_table(spark: SparkSession, out: str) -> DataFrame:
+    return conform(_daily_totals(read_batches(spark, out, _DAILY_DELTA)), STREAMING_DAILY_SALES_SCHEMA)
+
+
+def compact_daily_sales(spark: SparkSession, out: str) -> None:
+    compact_batches(spark, out, _DAILY_DELTA, _daily_totals)
 
 
 # ---------------------------------------------------------------- void watch
@@ -78,14 +86,21 @@ def void_watch_stream(spark: SparkSession, folder: str, out: str, alerts: str, c
     run_available(bills, write, checkpoint)
 
 
+def _hourly_totals(deltas: DataFrame) -> DataFrame:
+    agg = deltas.groupBy("location_id", "window_start").agg(F.sum("bills").alias("bills"), F.sum("voids").alias("voids"))
+    return conform(agg, _VOID_DELTA)
+
+
 def void_watch_table(spark: SparkSession, out: str) -> DataFrame:
-    d = read_batches(spark, out, _VOID_DELTA)
-    agg = d.groupBy("location_id", "window_start").agg(F.sum("bills").alias("bills"), F.sum("voids").alias("voids"))
-    agg = agg.withColumn("void_rate", ratio("voids", "bills"))
+    agg = _hourly_totals(read_batches(spark, out, _VOID_DELTA)).withColumn("void_rate", ratio("voids", "bills"))
     return conform(agg.withColumn("level", severity_level("void_rate", VOID_ALERT_THRESHOLD)),
                    STREAMING_VOID_WATCH_SCHEMA)
 
 
+def compact_void_watch(spark: SparkSession, out: str) -> None:
+    compact_batches(spark, out, _VOID_DELTA, _hourly_totals)
+
+
 # ---------------------------------------------------------------- line landing
 
 
@@ -108,6 +123,10 @@ def line_table(spark: SparkSession, out: str) -> DataFrame:
     return conform(read_batches(spark, out, INGEST_RECEIPT_LINES_SCHEMA), INGEST_RECEIPT_LINES_SCHEMA)
 
 
+def compact_lines(spark: SparkSession, out: str) -> None:
+    compact_batches(spark, out, INGEST_RECEIPT_LINES_SCHEMA)
+
+
 # ---------------------------------------------------------------- reservation state
 
 STREAMING_RESERVATION_STATE_SCHEMA = (
@@ -128,3 +147,7 @@ def reservation_state_table(spark: SparkSession, out: str) -> DataFrame:
     cur = landed.with_reservation_parts(landed.current_versions(
         read_batches(spark, out, RAW_SCHEMAS["reservation_versions"])))
     return conform(cur.withColumn("status", F.col("status_n")), STREAMING_RESERVATION_STATE_SCHEMA)
+
+
+def compact_reservations(spark: SparkSession, out: str) -> None:
+    compact_batches(spark, out, RAW_SCHEMAS["reservation_versions"])

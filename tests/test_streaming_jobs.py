@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mise.sources.schemas import RAW_SCHEMAS
 from mise.streaming import jobs
-from mise.streaming.common import read_batches
+from mise.streaming.common import batch_paths, read_batches, write_batch
 
 RECEIPT_COLS = [f.split(" ")[0] for f in RAW_SCHEMAS["receipts"].split(", ")]
 
@@ -69,3 +69,34 @@ def test_very_late_rows_count(spark, scratch):
         "append").parquet(landing)
     jobs.daily_sales_stream(spark, landing, out, ckpt)
     assert sorted(float(r["net_sales"]) for r in jobs.daily_sales_table(spark, out).collect()) == [4.0, 10.0]
+
+
+def test_compaction_keeps_the_tables(spark, scratch):
+    landing, daily, voids, alerts = (os.path.join(scratch, n) for n in ("landing", "daily", "voids", "alerts"))
+
+    def land(receipt_id, status):  # made-up bills of one hour
+        row = (receipt_id, 7, "2025-01-01 12:00:00", status, "10.00", "2025-01-01 23:00:00")
+        _receipts(spark, [row]).coalesce(1).write.mode("append").parquet(landing)
+        jobs.daily_sales_stream(spark, landing, daily, os.path.join(scratch, "daily-ckpt"))
+        jobs.void_watch_stream(spark, landing, voids, alerts, os.path.join(scratch, "voids-ckpt"))
+
+    def tables():
+        return jobs.daily_sales_table(spark, daily).collect(), jobs.void_watch_table(spark, voids).collect()
+
+    jobs.compact_daily_sales(spark, daily)  # nothing written yet
+    land(1, "Closed")
+    land(2, "Void")
+    land(3, "Closed")
+    before = tables()
+    jobs.compact_daily_sales(spark, daily)
+    jobs.compact_void_watch(spark, voids)
+    assert len(batch_paths(spark, daily)) == len(batch_paths(spark, voids)) == 1
+    assert tables() == before
+    # The last batch is written again, as after a failure: it is already in the compacted table.
+    write_batch(spark.read.parquet(batch_paths(spark, voids)[0]), voids, 2)
+    assert tables() == before
+    land(4, "Closed")
+    (day,), (hour,) = tables()
+    assert (day["bills"], float(day["net_sales"]), hour["bills"], hour["voids"]) == (3, 30.0, 4, 1)
+    jobs.compact_void_watch(spark, voids)
+    assert tables()[1] == [hour] and len(batch_paths(spark, voids)) == 1
