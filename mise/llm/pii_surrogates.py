@@ -24,7 +24,7 @@ PATTERN = "|".join([
     rf"(?<=[ ])(?=\p{{Lu}})((?<=\b(?:{FEMALE}|{MALE})\.? (?:{_NAME} )?){_NAME})",
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     r"\bAKIA[0-9A-Z]{16}",
-    r"(?<=[=: \"'])(?<=\b(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)[A-Za-z0-9_-]{8,}",
+    r"(?<=[=: \"'])(?<=\b(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[_-]*[A-Za-z0-9])[A-Za-z0-9_-]{8,}",
     r"\b[0-9a-f]{32,}\b",
     r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     r"(?<!\w)[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
@@ -34,6 +34,9 @@ PATTERN = "|".join([
 #: A quick test that every text with an entity passes.
 QUICK = rf"[0-9@]|{FEMALE}|{MALE}|(?i:password|passwd|secret|token|api_key)"
 
+#: Attempts at a number or secret that keep its length; later ones are longer, so that there is always a free one.
+SAME_LENGTH = 8
+
 GIVEN = {  # by gender and script
     ("given_f", False): ["Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia"],
     ("given_m", False): ["Adam", "Carl", "David", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Simon"],
@@ -71,14 +74,19 @@ def _pick(words: list[str], digest: Column, parts: Column) -> Column:
 
 
 def draw_surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of a value at an attempt; later attempts at names and addresses draw from more."""
+    """The surrogate of a value at an attempt; later attempts draw from more values."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 512)
     cyrillic = value.rlike(r"\p{IsCyrillic}")
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     host = _same_format(F.substring_index(domain, ".", 1), F.sha2(F.concat_ws("|", F.lit(key), domain), 512))
     more = F.when(attempt > 0, F.substring(digest, F.lit(1), F.least(attempt, F.lit(100)))).otherwise("")
+    longer = F.greatest(attempt - SAME_LENGTH, F.lit(0))
+    extra = F.substring(digest, F.lit(1), F.least(longer, F.lit(100)))
+    digits = F.translate(extra, "abcdef", "012345")
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_number(digest, i) % 254 + 1).cast("string")), ".")
-    body = F.concat(F.substring(value, 1, 1), _same_format(F.substring(value, F.lit(2), F.length(value) - 2), digest))
+    ip = F.when(longer == 0, octets).otherwise(  # an IPv6 address of the range for documentation
+        F.concat(F.lit("2001:db8:"), F.regexp_replace(F.substring(digest, 1, 24), "(.{4})(?=.)", "$1:")))
+    body = F.concat(F.substring(value, 1, 1), _same_format(F.substring(value, F.lit(2), F.length(value) - 2), digest), digits)
     card = F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
                           lambda number: F.call_function("luhn_check", number)), F.lit(0))
     drawn = F.when(kind == "email", F.concat(_same_format(local, digest), more, F.lit("@"), host, F.lit(".example.com")))
@@ -86,16 +94,14 @@ def draw_surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Co
         drawn = drawn.when((kind == gender) & (cyrillic == F.lit(is_cyrillic)), _pick(names, digest, attempt + 1))
     for is_cyrillic, names in FAMILY.items():
         drawn = drawn.when((kind == "family") & (cyrillic == F.lit(is_cyrillic)), _pick(names, digest, attempt + 1))
-    return (drawn.when(kind == "ip", octets).when(kind == "card", card)
-            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_format(F.substring(value, F.lit(5), F.length(value)), digest)))
-            .otherwise(_same_format(value, digest)))
+    return (drawn.when(kind == "ip", ip).when(kind == "card", card)
+            .when(kind == "phone", F.concat(_same_format(value, digest), digits))
+            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_format(F.substring(value, F.lit(5), F.length(value)), digest), extra))
+            .otherwise(F.concat(_same_format(value, digest), extra)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(kind, value, surrogate) for distinct (kind, value): no surrogate is shared or a value of the corpus.
-
-    Fewer than half of the values that a format allows may be in use.
-    """
+    """(kind, value, surrogate) for distinct (kind, value): no surrogate is shared or a value of the corpus."""
     taken = entities.select("kind", F.col("value").alias("surrogate"))
     left, settled, attempt = entities, None, 0
     while True:
@@ -127,16 +133,17 @@ def _value(kind: Column, shown: Column) -> Column:
             .when(kind == "phone", F.substring(digits, F.greatest(F.length(digits) - 9, F.lit(1)), F.lit(10))).otherwise(shown))
 
 
-def _show(kind: Column, shown: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of the mention it replaces."""
+def _show(kind: Column, shown: Column, value: Column, surrogate: Column) -> Column:
+    """The surrogate in the format of the mention it replaces; digits beyond the value's length follow at the end."""
+    same, rest = (F.substring(surrogate, a, F.length(n)) for a, n in ((F.lit(1), value), (F.length(value) + 1, surrogate)))
 
     def fill(i: Column) -> Column:
         char = F.substring(shown, i, F.lit(1))
         from_end = F.length(F.regexp_replace(F.substring(shown, i, F.length(shown)), r"\D", ""))
-        return F.when(char.rlike("[0-9]") & (from_end <= F.length(surrogate)),
-                      F.substring(surrogate, F.length(surrogate) - from_end + 1, F.lit(1))).otherwise(char)
+        return F.when(char.rlike("[0-9]") & (from_end <= F.length(same)),
+                      F.substring(same, F.length(same) - from_end + 1, F.lit(1))).otherwise(char)
 
-    numbers = F.array_join(F.transform(F.sequence(F.lit(1), F.length(shown)), fill), "")
+    numbers = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.length(shown)), fill), ""), rest)
     return (F.when(kind.isin("card", "phone"), numbers)
             .when((kind == "email") & (shown == F.upper(shown)), F.upper(surrogate)).otherwise(surrogate))
 
@@ -160,7 +167,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     shown = (mentions.join(surrogates, ["kind", "value"], "left")
              .groupBy("row").agg(F.array_sort(F.collect_list(
                  F.struct("at", F.when(F.col("surrogate").isNull(), F.col("shown")).otherwise(
-                     _show(F.col("kind"), F.col("shown"), F.col("surrogate"))).alias("text")))).alias("new"),
+                     _show(F.col("kind"), F.col("shown"), F.col("value"), F.col("surrogate"))).alias("text")))).alias("new"),
                   F.count("surrogate").cast("int").alias("n_replaced")))
     joined = F.array_join(F.zip_with("between", "new", lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit("")))), "")
     replaced = marked.join(shown, "row").select("id", joined.alias("text"), "n_replaced")
