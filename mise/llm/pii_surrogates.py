@@ -1,39 +1,54 @@
 """Replaces personal data by keyed surrogates of the same type.
 
-E-mail addresses, phone and card numbers, IP addresses, secrets and names after a title are found by one
-pattern.  Each distinct value gets one surrogate for the whole corpus, drawn from a keyed digest: names
-keep gender and script, numbers keep their format and cards their check digit.  A surrogate that two values
-would share, or that is itself a value of the corpus, is drawn again, so that different values stay
-different and mentions of one value stay together.  Everything is plain DataFrame expressions.
+E-mail addresses, phone and card numbers, IP addresses and secrets are found by one pattern.  Names are found
+after a title, with all their parts, and then replaced wherever the same document mentions them.  Each distinct
+value gets one surrogate for the whole corpus, drawn from a keyed digest: names keep gender and script, numbers
+keep their format and cards their check digit.  A surrogate that two values would share, or that is itself a value
+of the corpus, is drawn again, so that different values stay different and mentions of one value stay together.
+Everything is plain DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm.common import materialize, read_table
 
 FEMALE = "(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Госпожа)"
-MALE = "(?:Mr|Herr|Monsieur|Sr|Señor|Господин)"
-_NAME = r"\p{Lu}\p{L}{1,30}"
-#: Alternatives in order of precedence; the first three, in groups, are names.  Each starts with a test that fails fast.
+MALE = "(?:Mr|Herrn?|Monsieur|Sr|Señor|Господин)"
+#: Words that start a sentence after an abbreviation's full stop rather than go on with a name.
+_STARTS = "(?:The|This|That|He|She|It|They|We|You|But|And|Then|When|After|Der|Die|Das|Les|Elle|El|Los|Las|Он|Она|Это)"
+_PARTICLES = "(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ben|ten|ter|y) |[dl]['’])*"
+_INITIAL = r"\p{Lu}(?![\p{L}\p{M}])"
+_NAME = r"\p{Lu}[\p{L}\p{M}]+"
+_PART = rf"{_PARTICLES}(?:{_INITIAL}(?:\.(?!\s+{_STARTS}\b))?|{_NAME})"
+#: A title, in group 1 if it is a woman's, and the whole name after it in group 2.
+TITLED = (rf"(?=[FHMSГ])(?<![\p{{L}}\p{{N}}_])(?:({FEMALE})|{MALE})(?:\.\s*(?!{_STARTS}\b)|\s+)(?:(?:Dr|Prof)\.\s*)*"
+          rf"({_PART}(?:(?:[  '’-]|(?<=\.)){_PART})*)")
 PATTERN = "|".join([
-    rf"(?<=[ ])(?=\p{{Lu}})((?<=\b{FEMALE}\.? ){_NAME}(?= \p{{Lu}}\p{{L}}))",
-    rf"(?<=[ ])(?=\p{{Lu}})((?<=\b{MALE}\.? ){_NAME}(?= \p{{Lu}}\p{{L}}))",
-    rf"(?<=[ ])(?=\p{{Lu}})((?<=\b(?:{FEMALE}|{MALE})\.? (?:{_NAME} )?){_NAME})",
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     r"\bAKIA[0-9A-Z]{16}",
     r"(?<=[=: \"'])(?<=\b(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[_-]*[A-Za-z0-9])[A-Za-z0-9_-]{8,}",
     r"\b[0-9a-f]{32,}\b",
     r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     r"(?<!\w)[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
-    r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
+    r"(?<!\w)\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,5}(?!\w)",
+    r"(?<!\w)(?<!\d[.-])0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})(?!\w|[.-]\d)",
     r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)",
 ])
-#: A quick test that every text with an entity passes.
-QUICK = rf"[0-9@]|{FEMALE}|{MALE}|(?i:password|passwd|secret|token|api_key)"
-
+#: A quick test that every text with an entity of the pattern passes.
+QUICK = r"[0-9@]|AKIA|(?i:password|passwd|secret|token|api_key)"
+#: For documents with names: also every capitalised word, in group 1, and initials with the next such word in group 2.
+WITH_NAMES = (rf"{PATTERN}|(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:({_NAME})"
+              rf"|{_INITIAL}(?=(?:\.? ?|-)(?:{_INITIAL}\.?[ -]?)*+{_PARTICLES}({_NAME})))")
+#: Letters of initials; each is replaced by another one of its line.
+ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ÀÁÂÄÅÇÈÉÊÍÎÑÓÔÖØÚÜ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")
+
+#: Country codes have one digit in zones 1 and 7, and two or three elsewhere.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Attempts at a number or secret that keep its length; later ones are longer, so that there is always a free one.
 SAME_LENGTH = 8
 
@@ -116,21 +131,20 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def _kind(found: Column) -> Column:
+def _kind(shown: Column) -> Column:
     """The kind of a match; "other" for numbers that only look like a card's."""
-    shown = found["shown"]
-    return (F.when(found["given_f"] != "", "given_f").when(found["given_m"] != "", "given_m").when(found["family"] != "", "family")
-            .when(shown.contains("@"), "email").when(shown.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
+    return (F.when(shown.contains("@"), "email").when(shown.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
             .when(shown.rlike(r"^[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}$"),
                   F.when(F.call_function("luhn_check", F.regexp_replace(shown, r"\D", "")), "card").otherwise("other"))
-            .when(shown.rlike(r"^[+(\d][\d ().-]+$") & shown.rlike("[ ().+-]"), "phone").otherwise("secret"))
+            .when(shown.rlike(r"^[+(\d][\d ().-]+$") & shown.rlike(r"[ ().+-]|^0\d{9}$"), "phone").otherwise("secret"))
 
 
 def _value(kind: Column, shown: Column) -> Column:
-    """What mentions of one value have in common: no case in addresses, no punctuation or country code in numbers."""
+    """What mentions of one value have in common: no case in addresses, no punctuation, country code or leading 0 in numbers."""
     digits = F.regexp_replace(shown, r"\D", "")
+    national = F.regexp_replace(F.regexp_replace(shown, COUNTRY_CODE, ""), r"^\D*0|\D", "")
     return (F.when(kind == "email", F.lower(shown)).when(kind == "card", digits)
-            .when(kind == "phone", F.substring(digits, F.greatest(F.length(digits) - 9, F.lit(1)), F.lit(10))).otherwise(shown))
+            .when(kind == "phone", national).otherwise(shown))
 
 
 def _show(kind: Column, shown: Column, value: Column, surrogate: Column) -> Column:
@@ -145,7 +159,22 @@ def _show(kind: Column, shown: Column, value: Column, surrogate: Column) -> Colu
 
     numbers = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.length(shown)), fill), ""), rest)
     return (F.when(kind.isin("card", "phone"), numbers)
-            .when((kind == "email") & (shown == F.upper(shown)), F.upper(surrogate)).otherwise(surrogate))
+            .when(kind.isin("email", "given_f", "given_m", "family") & (shown == F.upper(shown)), F.upper(surrogate)).otherwise(surrogate))
+
+
+def _other_initial(letter: Column, key: str) -> Column:
+    shift = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    turned = [a[k:] + a[:k] for a in ALPHABETS for k in [1 + shift % (len(a) - 1)]]
+    return F.translate(letter, "".join(ALPHABETS), "".join(turned))
+
+
+def document_names(titled: DataFrame) -> DataFrame:
+    """(row, name, name_kind) for every part of the names in ``titled`` (row, titled), once for each document."""
+    parts = (titled.select("row", F.explode("titled").alias("t"))
+             .select("row", "t.female", F.regexp_extract_all("t.name", F.lit(rf"(?<![\p{{L}}\p{{M}}]){_NAME}"), F.lit(0)).alias("parts")))
+    kind = F.when(F.col("at") == F.size("parts") - 1, "family").when(F.col("female") != "", "given_f").otherwise("given_m")
+    return (parts.select("row", "female", "parts", F.posexplode("parts").alias("at", "part"))
+            .groupBy("row", F.initcap("part").alias("name")).agg(F.min(kind).alias("name_kind")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,20 +184,33 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     data, empty texts and nulls stay as they are.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    has = F.coalesce(F.col("text").rlike(QUICK) & F.col("text").rlike(PATTERN), F.lit(False))
-    groups = {"shown": 0, "given_f": 1, "given_m": 2, "family": 3}
-    parts = F.arrays_zip(*[F.regexp_extract_all("text", F.lit(PATTERN), F.lit(i)).alias(name) for name, i in groups.items()])
+    named = F.coalesce(F.col("text").rlike(TITLED), F.lit(False))
+    has = named | F.coalesce(F.col("text").rlike(QUICK) & F.col("text").rlike(PATTERN), F.lit(False))
+
+    def matches(pattern: str, **groups: int) -> Column:
+        return F.arrays_zip(*[F.regexp_extract_all("text", F.lit(pattern), F.lit(i)).alias(name) for name, i in groups.items()])
+
+    plain = F.transform(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)),
+                        lambda shown: F.struct(shown.alias("shown"), F.lit("").alias("word"), F.lit("").alias("next")))
     marked = materialize(texts.where(has).select(
-        F.monotonically_increasing_id().alias("row"), "id", F.split("text", PATTERN, -1).alias("between"), parts.alias("found")),
-        "personal-data")
-    mentions = (marked.select("row", F.posexplode("found").alias("at", "m")).withColumn("kind", _kind(F.col("m")))
-                .select("row", "at", "kind", F.col("m.shown").alias("shown"), _value(F.col("kind"), F.col("m.shown")).alias("value")))
-    surrogates = assign_surrogates(materialize(mentions.where("kind <> 'other'").select("kind", "value").distinct(), "entities"), key)
+        F.monotonically_increasing_id().alias("row"), "id",
+        F.when(named, F.split("text", WITH_NAMES, -1)).otherwise(F.split("text", PATTERN, -1)).alias("between"),
+        F.when(named, matches(WITH_NAMES, shown=0, word=1, next=2)).otherwise(plain).alias("found"),
+        F.when(named, matches(TITLED, female=1, name=2)).alias("titled")), "personal-data")
+    # A capitalised word is a name if the same document has it after a title; an initial, if such a name follows.
+    found = marked.select("row", F.posexplode("found").alias("at", "m")).select(
+        "row", "at", "m.shown", F.initcap(F.concat("m.word", "m.next")).alias("name"), (F.col("m.next") != "").alias("initial"))
+    kind = (F.when(F.col("name") == "", _kind(F.col("shown"))).when(F.col("name_kind").isNull(), "other")
+            .when(F.col("initial"), "initial").otherwise(F.col("name_kind")))
+    mentions = (found.join(document_names(marked), ["row", "name"], "left").withColumn("kind", kind)
+                .select("row", "at", "kind", "shown", F.when(F.col("name") == "", _value(F.col("kind"), F.col("shown")))
+                        .otherwise(F.col("name")).alias("value")))
+    surrogates = assign_surrogates(materialize(mentions.where("kind not in ('other', 'initial')").select("kind", "value").distinct(), "entities"), key)
+    new = (F.when(F.col("kind") == "initial", _other_initial(F.col("shown"), key)).when(F.col("surrogate").isNull(), F.col("shown"))
+           .otherwise(_show(F.col("kind"), F.col("shown"), F.col("value"), F.col("surrogate"))))
     shown = (mentions.join(surrogates, ["kind", "value"], "left")
-             .groupBy("row").agg(F.array_sort(F.collect_list(
-                 F.struct("at", F.when(F.col("surrogate").isNull(), F.col("shown")).otherwise(
-                     _show(F.col("kind"), F.col("shown"), F.col("value"), F.col("surrogate"))).alias("text")))).alias("new"),
-                  F.count("surrogate").cast("int").alias("n_replaced")))
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", new.alias("text")))).alias("new"),
+                                 F.count_if(F.col("kind") != "other").cast("int").alias("n_replaced")))
     joined = F.array_join(F.zip_with("between", "new", lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit("")))), "")
     replaced = marked.join(shown, "row").select("id", joined.alias("text"), "n_replaced")
     return texts.where(~has).select("id", "text", F.lit(0).alias("n_replaced")).union(replaced).toDF(id_col, "text", "n_replaced")
