@@ -3,21 +3,23 @@
 All runs of three words of every document are hashed and joined with the positions of the same runs in
 the license templates.  A run at word d of a document and at word t of a template votes for the diagonal
 d - t.  Votes of neighbouring diagonals are merged, so that a few inserted or missing words don't break a
-match up.  A merged span counts if the words that it has in common with the template cover enough of it.
+match up.  A merged span counts if the words that it has in common with the template cover enough of it and
+include those that tell the template from similar ones.  Where spans overlap, the one with most words stays.
 A vote is only given if the run's words themselves equal the template's, so a hash can't vote by accident.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mise.llm.common import bounded_batches, plain_words, read_table
+from mise.llm.common import bounded_batches, materialize, plain_words, read_table
 from mise.session import ship_package
 
 GRAM = 3
@@ -27,23 +29,76 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Opening sentences of well-known license notices.
+#: Passages of well-known license notices, each matched by itself.  Words after * tell it from similar ones.
 TEMPLATES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-           "documentation files the software to deal in the software without restriction",
-    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-                "with the license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that "
-           "the following conditions are met",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-           "public license as published by the free software foundation",
-    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial license",
-    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike license",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "all-rights-reserved": "all rights reserved",
+    "mit": [
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction",
+        "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of "
+        "the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+        "software",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+        "warranties of merchantability fitness for a particular purpose and noninfringement",
+        "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an "
+        "action of contract tort or otherwise arising from out of or in connection with the software or the use or other "
+        "dealings in the software",
+    ],
+    "apache-2": [
+        "licensed under the *apache license version *2 0 the license you may not use this file except in compliance with the "
+        "license",
+        "you may obtain a copy of the license at http www *apache org licenses license *2 0",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an "
+        "as is basis without warranties or conditions of any kind either express or implied",
+        "see the license for the specific language governing permissions and limitations under the license",
+    ],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+        "disclaimer",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+        "disclaimer in the documentation and or other materials provided with the distribution",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission",
+        "this software is provided by the copyright holders and contributors as is and any express or implied warranties "
+        "including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+        "disclaimed",
+        "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary "
+        "or consequential damages including but not limited to procurement of substitute goods or services loss of use data or "
+        "profits or business interruption however caused and on any theory of liability whether in contract strict liability "
+        "or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+        "possibility of such damage",
+    ],
+    "mpl-2": [
+        "this source code form is subject to the terms of the *mozilla public license v *2 0",
+        "if a copy of the *mpl was not distributed with this file you can obtain one at http mozilla org mpl *2 0",
+    ],
+    "all-rights-reserved": ["all rights reserved"],
 }
+#: GNU licenses: the word that names each, and its versions.  A passage without a version gets the bare label.
+for _label, _word, _versions in (("gpl", "", ("2", "3")), ("lgpl", "*lesser ", ("2 1", "3")), ("agpl", "*affero ", ("3",))):
+    _name = f"gnu {_word}general public license"
+    _free = (f"this program is free software you can redistribute it and or modify it under the terms of the {_name} as published "
+             "by the free software foundation")
+    TEMPLATES[_label] = [
+        _free,
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+        f"warranty of merchantability or fitness for a particular purpose see the {_name} for more details",
+        f"you should have received a copy of the {_name} along with this program",
+    ]
+    for _version in _versions:
+        _marked = "*" + _version.replace(" ", " *")
+        TEMPLATES[f"{_label}-{_version.replace(' ', '.')}"] = [
+            f"licensed under the {_name} version {_marked}",
+            f"{_free} either version {_marked} of the license or at your option any later version",
+        ]
+#: Creative Commons licenses differ in their names only, which are written in several ways.
+_NC, _SA = ("*noncommercial", "*non *commercial"), ("*sharealike", "*share *alike")
+_ND = ("*noderivatives", "*no *derivatives", "*noderivs", "*no *derivs", "*no *derivative *works")
+for _label, _terms in {"cc-by": (), "cc-by-nc": (_NC,), "cc-by-sa": (_SA,), "cc-by-nd": (_ND,), "cc-by-nc-sa": (_NC, _SA),
+                       "cc-by-nc-nd": (_NC, _ND)}.items():
+    TEMPLATES[_label] = [" ".join(["*creative *commons *attribution", *written]) for written in product(*_terms)]
 #: Least share of a template's words that a span must match, and the most that neighbouring diagonals lie apart.
 MIN_COVERAGE = 0.8
 MAX_GAP = 2
@@ -63,15 +118,16 @@ def gram_hashes(hashes: np.ndarray) -> np.ndarray:
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """(gram, template_run, template, label, is_phrase, template_words, at) for every run of the built-in templates."""
+    """(gram, template_run, template, label, is_phrase, template_words, needed, at) for every run of the built-in templates."""
     rows = []
-    texts = [*((t, label, True) for t, label in PHRASES.items()), *((t, label, False) for label, t in TEMPLATES.items())]
+    texts = [*((t, label, True) for t, label in PHRASES.items()),
+             *((t, label, False) for label, passages in TEMPLATES.items() for t in passages)]
     for i, (text, label, is_phrase) in enumerate(texts):
-        words = plain_words(text)
+        words, needed = plain_words(text), [at for at, word in enumerate(text.split()) if word.startswith("*")]
         for at, gram in enumerate(gram_hashes(word_hashes(words)).view(np.int64).tolist()):
-            rows.append((gram, b" ".join(words[at:at + GRAM]).decode(), i, label, is_phrase, len(words), at))
-    return spark.createDataFrame(
-        rows, "gram long, template_run string, template int, label string, is_phrase boolean, template_words int, at int")
+            rows.append((gram, b" ".join(words[at:at + GRAM]).decode(), i, label, is_phrase, len(words), needed, at))
+    return spark.createDataFrame(rows, "gram long, template_run string, template int, label string, is_phrase boolean, "
+                                       "template_words int, needed array<int>, at int")
 
 
 def _runs(row: int, words: list[bytes]) -> Iterator[tuple]:
@@ -106,6 +162,20 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield joined(batch.column(0), pieces)
 
 
+def _without_beaten(spans: DataFrame) -> DataFrame:
+    """``spans`` without those most of whose words belong to a span of another template that has more words.
+
+    Phrases neither beat nor are beaten.
+    """
+    spans = materialize(spans.withColumn("span", F.monotonically_increasing_id()), "license-spans")
+    score = F.struct(F.size("words").alias("n"), "coverage")
+    words = spans.where("not is_phrase").select("id", "span", score.alias("score"), F.explode("words").alias("word"))
+    best = F.max("score").over(Window.partitionBy("id", "word"))
+    beaten = (words.withColumn("is_best", (F.col("score") == best).cast("int"))
+              .groupBy("span").agg(F.avg("is_best").alias("share")).where("share < 0.5"))
+    return spans.join(beaten, "span", "left_anti")
+
+
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_words, label, is_phrase, start, coverage) of every verified span.
 
@@ -117,25 +187,30 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     id_type = docs.schema[id_col].dataType.simpleString()
     grams = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         _grams, f"id {id_type}, n_words long, pos long, gram long, run string")
-    templates = F.broadcast(template_grams(docs.sparkSession))  # a few hundred rows, fixed in this module
+    templates = F.broadcast(template_grams(docs.sparkSession))  # about a thousand rows, fixed in this module
     same = (grams["gram"] == templates["gram"]) & (grams["run"] == templates["template_run"]) & (grams["pos"] >= 0)
     votes = (grams.join(templates, same, "left").where("pos < 0 or template is not null")
              .withColumn("diagonal", F.col("pos") - F.col("at"))
-             .groupBy("id", "template", "label", "is_phrase", "template_words", "diagonal")
+             .groupBy("id", "template", "label", "is_phrase", "template_words", "needed", "diagonal")
              .agg(F.max("n_words").alias("n_words"), F.collect_set("at").alias("at")))
     # A phrase needs every run on one diagonal; other templates merge diagonals at most MAX_GAP apart.
     order = Window.partitionBy("id", "template").orderBy("diagonal")
     apart = F.col("is_phrase") | (F.col("diagonal") - F.lag("diagonal").over(order) > MAX_GAP)
     merged = (votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
-              .groupBy("id", "template", "label", "is_phrase", "template_words", "span")
+              .groupBy("id", "template", "label", "is_phrase", "template_words", "needed", "span")
               .agg(F.max("n_words").alias("n_words"), F.min("diagonal").alias("start"),
-                   F.array_distinct(F.flatten(F.collect_list("at"))).alias("at")))
-    matched = F.size(F.array_distinct(F.flatten(F.transform("at", lambda i: F.sequence(i, i + GRAM - 1)))))
-    coverage = matched / F.col("template_words")
-    return (merged.withColumn("coverage", coverage)
-            .where(F.col("template").isNull() | (F.col("coverage") >= F.when(F.col("is_phrase"), 1.0).otherwise(MIN_COVERAGE)))
-            .select(F.col("id").alias(id_col), "n_words", "label", "is_phrase", F.greatest("start", F.lit(0)).alias("start"),
-                    "coverage"))
+                   F.flatten(F.collect_list("at")).alias("at"),
+                   F.flatten(F.collect_list(F.transform("at", lambda i: i + F.col("diagonal")))).alias("pos")))
+
+    def covered(runs: str) -> Column:
+        return F.array_distinct(F.flatten(F.transform(runs, lambda i: F.sequence(i, i + GRAM - 1))))
+
+    verified = (merged.withColumn("matched", covered("at")).withColumn("coverage", F.size("matched") / F.col("template_words"))
+                .where(F.col("template").isNull() | (F.size(F.array_except("needed", "matched")) == 0)
+                       & (F.col("coverage") >= F.when(F.col("is_phrase"), 1.0).otherwise(MIN_COVERAGE)))
+                .select("id", "n_words", "label", "is_phrase", "start", "coverage", covered("pos").alias("words")))
+    return _without_beaten(verified).select(
+        F.col("id").alias(id_col), "n_words", "label", "is_phrase", F.greatest("start", F.lit(0)).alias("start"), "coverage")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
