@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mise.session import ensure_checkpoint_dir
 
@@ -16,6 +17,8 @@ WORD_BYTES = bytes(
 )
 #: Maps A-Z to a-z only.
 LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: The column that tells rows apart, even those that share an id or have none.
+ROW_KEY = "_row_key"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +35,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs``, written, with a row key: different for every row, ordered by id with nulls last."""
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    return materialize(docs.withColumn(ROW_KEY, key), "keyed-rows")
+
+
+def keep_rows(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose row key is in ``keys``, without the key."""
+    kept = keys.select(F.col(f"{ROW_KEY}.row").alias("_kept_row"))
+    return keyed.join(kept, F.col(f"{ROW_KEY}.row") == F.col("_kept_row"), "left_semi").drop(ROW_KEY)
+
+
 def bounded_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_bytes`` (at least one row)."""
     for batch in batches:

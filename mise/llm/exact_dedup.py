@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from mise.llm.common import materialize, read_table
+from mise.llm.common import ROW_KEY, keep_rows, materialize, read_table, with_row_keys
 from mise.session import ship_package
 
 #: Two primes just below 2**31, and the base of the polynomial.
@@ -127,8 +127,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    keyed = with_row_keys(docs, id_col)
+    return keep_rows(keyed, duplicate_groups(keyed, ROW_KEY, text_col).where("kept"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

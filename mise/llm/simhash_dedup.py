@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from mise.llm.common import LOWER_BYTES, materialize, read_table
+from mise.llm.common import LOWER_BYTES, ROW_KEY, keep_rows, materialize, read_table, with_row_keys
 from mise.llm.components import connected_components
 from mise.session import ship_package
 
@@ -148,9 +148,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the row of smallest id of each group of near-duplicates, all columns kept."""
-    kept = near_duplicates(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    return docs.join(kept.select(F.col(id_col).alias("_kept_id")), F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """``docs`` with one row, of smallest id, of each group of near-duplicates, all columns kept."""
+    keyed = with_row_keys(docs, id_col)
+    return keep_rows(keyed, near_duplicates(keyed, ROW_KEY, text_col).where(F.col(ROW_KEY) == F.col("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
