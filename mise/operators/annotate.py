@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
 from mise.operators.dedup import BATCH_SIZE, deduplicated_reviews, number_in_order
-from mise.operators.reviews import NEGATIVE_WORDS, POSITIVE_WORDS, lexicon_hits
+from mise.operators.reviews import NEGATIVE_WORDS, POSITIVE_WORDS, lexicon_hits, whole_clean_text
 from mise.sources import landed
 
 # Review aspects and the category each belongs to.
@@ -82,7 +82,8 @@ def extract_mentions(batched: DataFrame, terms: DataFrame) -> DataFrame:
 
 def mention_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Dish, drink and aspect mentions with sentiment and category per annotation batch of 30 reviews."""
-    numbered = number_in_order(deduplicated_reviews(spark, root))
+    kept = deduplicated_reviews(spark, root).withColumn("clean_text", whole_clean_text("text"))
+    numbered = number_in_order(kept)
     batched = numbered.select("*", (F.floor((F.col("rn") - 1) / BATCH_SIZE) + 1).cast("int").alias("batch_index"),
                               ((F.col("rn") - 1) % BATCH_SIZE).cast("int").alias("batch_pos"))
     return extract_mentions(batched, term_table(spark, root))

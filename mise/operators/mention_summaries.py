@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mise.functions.columns import conform
 from mise.operators.annotate import plain_words, with_phrases
 from mise.operators.mentions import top_mentions
-from mise.operators.reviews import clean_reviews_of, sentiment_band, unify_reviews, with_sentiment
+from mise.operators.reviews import sentiment_band, unify_reviews, whole_clean_text, with_sentiment
 
 MENTION_SUMMARIES_SCHEMA = (
     "location_id bigint, kind string, rank int, name_key string, mentions bigint, sentiment double, quotes bigint, "
@@ -48,4 +48,5 @@ def summaries_of(mentions: DataFrame, reviews: DataFrame) -> DataFrame:
 def mention_summaries(spark: SparkSession, root: str) -> DataFrame:
     """A summary for each of a location's top mentions, attached by name."""
     own = unify_reviews(spark, root).filter(~F.coalesce("is_competitor", F.lit(False)))
-    return conform(summaries_of(top_mentions(spark, root), clean_reviews_of(own)), MENTION_SUMMARIES_SCHEMA)
+    texts = own.select("location_id", whole_clean_text("text").alias("clean_text"))
+    return conform(summaries_of(top_mentions(spark, root), texts), MENTION_SUMMARIES_SCHEMA)

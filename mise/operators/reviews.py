@@ -76,15 +76,23 @@ MAX_REVIEW_CHARS = 1500
 MIN_REVIEW_CHARS = 10
 
 
-def clean_text(c) -> Column:
+def _cleaned(c) -> Column:
     t = F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
     t = F.trim(F.regexp_replace(t, WHITESPACE, " "))
     t = F.regexp_replace(t, EMOJI, "")
     t = F.translate(t, "“”‘’", "\"\"''")
     t = F.regexp_replace(t, OTHER_CHARS, "")
-    t = F.regexp_replace(t, WHITESPACE, " ")
+    return F.regexp_replace(t, WHITESPACE, " ")
+
+
+def whole_clean_text(c) -> Column:
+    """The cleaned text in its whole length."""
+    return F.trim(_cleaned(c))
+
+
+def clean_text(c) -> Column:
     # over MAX_REVIEW_CHARS code points: keep the first MAX - 3 and append '...'
-    t = F.regexp_replace(t, r"(?s)^(.{%d}).{4,}$" % (MAX_REVIEW_CHARS - 3), "$1...")
+    t = F.regexp_replace(_cleaned(c), r"(?s)^(.{%d}).{4,}$" % (MAX_REVIEW_CHARS - 3), "$1...")
     return F.trim(t)
 
 

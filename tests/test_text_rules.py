@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from mise.operators import annotate, dedup, mentions, reviews
+from mise.operators import annotate, dedup, mention_summaries, mentions, reviews
 
 
 @pytest.mark.parametrize("label,rating", [
@@ -39,6 +39,22 @@ def test_long_menu_names_match(spark):
     assert [r["name"] for r in annotate.extract_mentions(batched, terms).collect()] == [name]
 
 
+def test_mentions_at_the_end_of_long_reviews(spark, monkeypatch):
+    # A made-up review that names its dish after 2,000 characters.
+    text = "We waited a while. " * 110 + "The goulash was great."
+    scraped = spark.createDataFrame([(1, "R", 1, 0, 1, False, text)], "location_id long, restaurant_name string, scrape_id long, "
+                                    "pos int, scraped_at int, is_competitor boolean, text string")
+    terms = spark.createDataFrame([("goulash", "food_items", "food quality")], "term string, kind string, category string")
+    top = spark.createDataFrame([(1, "food_items", 1, "goulash", 1, 1.0)], "location_id long, kind string, rank int, "
+                                "name_key string, mentions long, sentiment double")
+    monkeypatch.setattr(annotate, "deduplicated_reviews", lambda *_: reviews.clean_reviews_of(scraped))
+    monkeypatch.setattr(annotate, "term_table", lambda *_: terms)
+    assert [r["name"] for r in annotate.mention_extraction(spark, "").collect()] == ["goulash"]
+    monkeypatch.setattr(mention_summaries, "unify_reviews", lambda *_: scraped)
+    monkeypatch.setattr(mention_summaries, "top_mentions", lambda *_: top)
+    assert [r["quote"] for r in mention_summaries.mention_summaries(spark, "").collect()] == ["The goulash was great."]
+
+
 def test_long_chain_of_near_copies(spark):
     """Each review resembles the next one only, so every other one stays."""
     schema = "location_id long, restaurant_name string, ord struct<a: int>"
