@@ -19,8 +19,7 @@ def every_run(words, least):
             while j < n and words[j] == words[j - q]:
                 j += 1
             stretch = words[i - q:j]
-            smaller = any(all(stretch[k] == stretch[k - p] for k in range(p, len(stretch))) for p in range(1, q))
-            if len(stretch) >= max(least, 3 * q) and not smaller:
+            if len(stretch) >= max(least, 3 * q) and not any(stretch[p:] == stretch[:-p] for p in range(1, q)):
                 runs.append((i - q, len(stretch), q))
             i = j + 1
     return sorted(runs, key=lambda r: (r[0], r[2]))

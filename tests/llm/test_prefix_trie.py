@@ -14,11 +14,11 @@ def plainly(conversations):
     for c, turns in conversations.items():
         for d in range(len(turns) + 1):
             members.setdefault(tuple(turns[:d]), []).append(c)
-    rows = []
+    rows, inner = [], {n[:-1] for n in members if n}
     for node, ids in members.items():
         below = [n for n in members if n[:len(node)] == node]
         children = [n for n in below if len(n) == len(node) + 1]
-        leaves = [n for n in below if not any(m[:len(n)] == n and len(m) > len(n) for m in below)]
+        leaves = [n for n in below if n not in inner]
         saved = sum((len(members[n]) - 1) * len(n[-1][1]) for n in below if n)
         ends = ",".join(map(str, sorted(c for c in ids if len(conversations[c]) == len(node))))
         rows.append((min(ids), len(node), min(members[node[:-1]]) if node else None, len(ids), len(children), len(leaves), saved,
