@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
-from mise.operators.annotate import plain_words, with_phrases
+from mise.functions.terms import TermSearch
 from mise.operators.mentions import top_mentions
 from mise.operators.reviews import sentiment_band, unify_reviews, whole_clean_text, with_sentiment
+from mise.session import ship_package
 
 MENTION_SUMMARIES_SCHEMA = (
     "location_id bigint, kind string, rank int, name_key string, mentions bigint, sentiment double, quotes bigint, "
@@ -16,9 +22,24 @@ MENTION_SUMMARIES_SCHEMA = (
 )
 
 
-def name_phrase(name: Column) -> Column:
-    """The form in which names are compared: lower-cased words with one space between them."""
-    return F.array_join(plain_words(name), " ")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+
+
+@lru_cache(maxsize=64)
+def _search(names: tuple[str, ...]) -> TermSearch:
+    return TermSearch((name, name) for name in names)
+
+
+def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(location_id, name_key, sentence) of the sentences that hold a name of their location."""
+    for batch in batches:
+        found = []
+        for location, text, names in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            search = _search(tuple(names))
+            found += [(location, name, sentence) for sentence in SENTENCE_END.split(text) for name in search.find(sentence)]
+        columns = zip(*found, strict=True) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True)],
+                                         ["location_id", "name_key", "sentence"])
 
 
 def summaries_of(mentions: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -27,13 +48,13 @@ def summaries_of(mentions: DataFrame, reviews: DataFrame) -> DataFrame:
     Of all sentences that hold the name, the one whose tone is nearest to the mention's sentiment is quoted, then the
     shortest.  A name that no review holds is summarised without a quote.
     """
-    names = mentions.select("location_id", "name_key", "sentiment", name_phrase(F.col("name_key")).alias("phrase"))
-    longest = names.agg(F.max(F.size(F.split("phrase", " ")))).first()[0] or 1
-    sentences = reviews.select("location_id", F.explode(F.split("clean_text", r"(?<=[.!?])\s+")).alias("sentence"))
-    phrases = with_phrases(with_sentiment(sentences, "sentence"), "sentence", longest).select(
-        "location_id", "sentence", "score", F.explode("phrases").alias("phrase"))
+    ship_package(mentions.sparkSession)
+    names = mentions.groupBy("location_id").agg(F.array_sort(F.collect_set("name_key")).alias("names"))
+    sentences = reviews.join(names, "location_id").select("location_id", "clean_text", "names").mapInArrow(
+        _sentences, "location_id long, name_key string, sentence string")
+    tones = mentions.groupBy("location_id", "name_key").agg(F.avg("sentiment").alias("sentiment"))
     distance = F.abs(F.coalesce("score", F.lit(0.0)) - F.coalesce("sentiment", F.lit(0.0)))
-    quotes = phrases.join(names, ["location_id", "phrase"]).groupBy("location_id", "name_key").agg(
+    quotes = with_sentiment(sentences, "sentence").join(tones, ["location_id", "name_key"]).groupBy("location_id", "name_key").agg(
         F.count(F.lit(1)).alias("quotes"),
         F.min_by("sentence", F.struct(distance, F.length("sentence"), "sentence")).alias("quote"))
     # A name can be among the top of two kinds; both get the same quote.

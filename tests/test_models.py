@@ -1,11 +1,8 @@
-"""Model-backed queries: held-out accuracy of the rating estimator, and the lexicon annotator on made-up rows."""
-
-import re
+"""Held-out accuracy of the rating estimator."""
 
 from pyspark.sql import functions as F
 
-from mise.operators import annotate, rating_model
-from mise.operators.reviews import NEGATIVE_WORDS, POSITIVE_WORDS
+from mise.operators import rating_model
 
 
 def test_rating_estimator_beats_sentiment_estimate(spark, sf001):
@@ -18,39 +15,3 @@ def test_rating_estimator_beats_sentiment_estimate(spark, sf001):
     assert r["model"] <= r["base"]
     preds = rating_model.rating_estimator(spark, sf001).collect()
     assert all(1.0 <= x["predicted"] <= 5.0 for x in preds)
-
-
-def _py_mentions(rows, terms):
-    out = {}
-    for loc, rest, batch, pos, text in rows:
-        for sentence in re.split(r"[.!?]+", text.lower()):
-            words = [w for w in re.sub(r"[^a-z0-9' ]", " ", sentence).split(" ") if w]
-            grams = {" ".join(words[i:i + k]) for k in range(1, 5) for i in range(max(len(words) - k + 1, 1))}
-            p = sum(w in sentence for w in POSITIVE_WORDS)
-            n = sum(w in sentence for w in NEGATIVE_WORDS)
-            score = 0.0 if p + n == 0 else (p - n) / (p + n)
-            for g in grams:
-                if g in terms:
-                    out.setdefault((loc, rest, batch, terms[g], g), []).append((pos, score))
-    return {k: (len({p for p, _ in v}), sum(s for _, s in v) / len(v), sorted({p for p, _ in v}))
-            for k, v in out.items()}
-
-
-def test_annotator_matches_python(spark):
-    # Made-up review sentences for the test.
-    rows = [(1, "R", 1, 0, "The fish tacos were amazing. The staff was rude!"),
-            (1, "R", 1, 1, "Loved the fish tacos and the house red; service slow."),
-            (1, "R", 2, 0, "Parking was bad. Wait was long"),
-            (2, "S", 1, 0, "")]
-    batched = spark.createDataFrame(rows, "location_id long, restaurant_name string, batch_index int, "
-                                          "batch_pos int, clean_text string")
-    term_rows = [("fish tacos", "food_items", "food quality"), ("house red", "drinks", "drink quality"),
-                 ("staff", "aspects", "service"), ("service", "aspects", "service"),
-                 ("parking", "aspects", "parking"), ("wait", "aspects", "wait times")]
-    terms = spark.createDataFrame(term_rows, "term string, kind string, category string")
-    got = {(r["location_id"], r["restaurant_name"], r["batch_index"], r["kind"], r["name"]):
-           (r["mention_count"], round(r["sentiment"], 9), list(r["related_reviews"]))
-           for r in annotate.extract_mentions(batched, terms).collect()}
-    expect = _py_mentions(rows, {t: k for t, k, _ in term_rows})
-    expect = {k: (v[0], round(v[1], 9), v[2]) for k, v in expect.items()}
-    assert got == expect

@@ -31,25 +31,17 @@ def test_only_whole_json_objects_are_parsed(spark):
     assert {r["batch_index"]: r["parsed"] for r in mentions.with_parsed(df).collect()} == {1: False, 2: True, 3: True, 4: False}
 
 
-def test_long_menu_names_match(spark):
-    batched = spark.createDataFrame([(1, "R", 1, 0, "We had the Mac & Cheese with Smoked Café Bacon-Bits again.")],
-                                    "location_id long, restaurant_name string, batch_index int, batch_pos int, clean_text string")
-    name = "mac & cheese with smoked café bacon-bits"
-    terms = spark.createDataFrame([(name, "food_items", "food quality")], "term string, kind string, category string")
-    assert [r["name"] for r in annotate.extract_mentions(batched, terms).collect()] == [name]
-
-
 def test_mentions_at_the_end_of_long_reviews(spark, monkeypatch):
     # A made-up review that names its dish after 2,000 characters.
     text = "We waited a while. " * 110 + "The goulash was great."
     scraped = spark.createDataFrame([(1, "R", 1, 0, 1, False, text)], "location_id long, restaurant_name string, scrape_id long, "
                                     "pos int, scraped_at int, is_competitor boolean, text string")
-    terms = spark.createDataFrame([("goulash", "food_items", "food quality")], "term string, kind string, category string")
+    products = spark.createDataFrame([(1, "Goulash", "Food")], "location_id long, name string, sales_category string")
     top = spark.createDataFrame([(1, "food_items", 1, "goulash", 1, 1.0)], "location_id long, kind string, rank int, "
                                 "name_key string, mentions long, sentiment double")
     monkeypatch.setattr(annotate, "deduplicated_reviews", lambda *_: reviews.clean_reviews_of(scraped))
-    monkeypatch.setattr(annotate, "term_table", lambda *_: terms)
-    assert [r["name"] for r in annotate.mention_extraction(spark, "").collect()] == ["goulash"]
+    monkeypatch.setattr(annotate.landed, "products", lambda *_: products)
+    assert {r["name"] for r in annotate.mention_extraction(spark, "").collect()} == {"goulash", "waited"}
     monkeypatch.setattr(mention_summaries, "unify_reviews", lambda *_: scraped)
     monkeypatch.setattr(mention_summaries, "top_mentions", lambda *_: top)
     assert [r["quote"] for r in mention_summaries.mention_summaries(spark, "").collect()] == ["The goulash was great."]
