@@ -9,15 +9,15 @@ and disk, so a lost executor only recomputes its partitions from lineage.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 
-from mise.session import shared_dir
 from mise.sources import landed
-from mise.sources.raw import empty_raw, read_raw, table_path
+from mise.sources.raw import Exports, exports_of, read_raw
 
 #: Exports that a report run can do without.
 OPTIONAL_EXPORTS = ("receipt_lines", "tenders", "shifts", "delivery_orders", "reservation_versions", "guests",
@@ -37,19 +37,14 @@ def is_readable(spark: SparkSession, root: str, name: str) -> bool:
     return True
 
 
-def readable_exports(spark: SparkSession, root: str) -> str:
-    """``root``, or a copy of it in which empty tables stand for the optional exports that are missing or damaged.
+def readable_exports(spark: SparkSession, root: str | Exports) -> Exports:
+    """``root`` with the optional exports that are missing or damaged marked to be read as empty.
 
     Reports that combine several domains then keep the figures of those that are there.
     """
     failed = [name for name in OPTIONAL_EXPORTS if not is_readable(spark, root, name)]
-    if not failed:
-        return root
-    copy = shared_dir(spark, "exports")
-    for name in ("receipts", *OPTIONAL_EXPORTS):
-        table = empty_raw(spark, name) if name in failed else read_raw(spark, root, name)
-        table.write.parquet(table_path(copy, name))
-    return copy
+    exports = exports_of(root)
+    return replace(exports, missing=exports.missing | {*failed})
 
 
 @contextmanager

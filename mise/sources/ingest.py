@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from mise.functions.columns import conform, is_yes, iso_week, iso_year, parse_spec, ratio
 from mise.sources import landed
 from mise.sources.outputs import write_version
-from mise.sources.raw import path_exists, read_raw, table_path
+from mise.sources.raw import exports_of, path_exists, read_raw, table_path
 from mise.sources.schemas import COPY_KEYS, RAW_SCHEMAS, REQUIRED_COLUMNS
 
 
 def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> str:
-    """Write ``df`` as a new version of the table at ``path``, partitioned by the given columns."""
-    return write_version(df, path, "parquet", partition_cols)
+    """Write ``df`` as a new version of the table at ``path``, partitioned by the given columns.
+
+    Rows of a partition are brought together first, split where there are many, so that each gets few files.
+    """
+    return write_version(df.hint("rebalance", *partition_cols), path, "parquet", partition_cols)
 
 
 def with_month(df: DataFrame, ts: str) -> DataFrame:
@@ -255,6 +258,9 @@ def land_guests(spark: SparkSession, root: str, out: str) -> None:
 
 LANDED_TABLES = ("receipts", "receipt_lines", "tenders", "shifts", "delivery_orders", "reservation_versions", "guests")
 
+#: The name under which a landing keeps the row counts of its exports.
+ROW_COUNTS = "row_counts"
+
 TABLE_ROW_COUNTS_SCHEMA = "location_id bigint, table_name string, raw_rows bigint, distinct_rows bigint"
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
@@ -265,7 +271,12 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per location and raw table, as stored and after removing exact copies."""
+    """Rows per location and raw table, as stored and after removing exact copies.
+
+    Over landed tables these are the counts of the exports that they were made from.
+    """
+    if counted := exports_of(root).landed.get(ROW_COUNTS):
+        return spark.read.schema(TABLE_ROW_COUNTS_SCHEMA).parquet(counted)
     parts = []
     for t in LANDED_TABLES:
         raw = read_raw(spark, root, t)

@@ -1,4 +1,6 @@
-"""Landed (silver) frames: raw exports with re-sent copies removed and labels normalised.
+"""Clean frames: exports with re-sent copies removed and labels normalised.
+
+Tables that were landed before (:mod:`mise.sources.landing`) hold no copies and are read as they are.
 
 Rows that share their table's id are exact copies, so one row per id is kept.
 Filters on columns that copies share are applied *before* the de-duplication:
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import (day_name, is_label, is_yes, iso_weekday, iso_week, iso_year, norm,
                                     title, zero_if_null)
-from mise.sources.raw import read_raw
+from mise.sources.raw import exports_of, read_raw, without_copies
 
 # ---------------------------------------------------------------- receipts
 
@@ -39,7 +41,7 @@ def receipts(spark: SparkSession, root: str, status: str | None = None) -> DataF
     r = read_raw(spark, root, "receipts")
     if status is not None:
         r = r.filter(norm("status") == F.lit(status))
-    return with_bill_parts(r.dropDuplicates(["receipt_id"]))
+    return with_bill_parts(without_copies(root, "receipts", r))
 
 
 def closed_bills(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +59,7 @@ def closed_bill_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line_id with flags; quantity read as 1 when null."""
-    d = read_raw(spark, root, "receipt_lines").dropDuplicates(["line_id"])
+    d = without_copies(root, "receipt_lines", read_raw(spark, root, "receipt_lines"))
     return d.select(
         "*",
         is_yes("is_void").alias("void"),
@@ -92,8 +94,7 @@ def tenders(spark: SparkSession, root: str, paid_only: bool = False) -> DataFram
     t = read_raw(spark, root, "tenders")
     if paid_only:
         t = t.filter(F.upper(F.trim("payment_status")) == "PAID")
-    t = t.dropDuplicates(["payment_id"])
-    return t.select(
+    return without_copies(root, "tenders", t).select(
         "*",
         title("payment_name").alias("tender"),
         zero_if_null("tip").alias("tip0"),
@@ -125,7 +126,7 @@ def paid_hours(c) -> F.Column:
 
 
 def shifts(spark: SparkSession, root: str) -> DataFrame:
-    s = read_raw(spark, root, "shifts").dropDuplicates(["shift_id"])
+    s = without_copies(root, "shifts", read_raw(spark, root, "shifts"))
     return s.select(
         "*",
         paid_hours("hours_worked").alias("paid_hours"),
@@ -146,7 +147,7 @@ def platform_fees() -> F.Column:
 
 
 def delivery(spark: SparkSession, root: str) -> DataFrame:
-    d = read_raw(spark, root, "delivery_orders").dropDuplicates(["order_id"])
+    d = without_copies(root, "delivery_orders", read_raw(spark, root, "delivery_orders"))
     return d.select(
         "*",
         norm("platform").alias("platform_n"),
@@ -199,8 +200,14 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def reservations(spark: SparkSession, root: str) -> DataFrame:
-    """Current booking states with normalised labels and calendar parts."""
-    return with_reservation_parts(current_versions(read_raw(spark, root, "reservation_versions")))
+    """Current booking states with normalised labels and calendar parts; a period holds the bookings for its days."""
+    exports = exports_of(root)
+    current = read_raw(spark, root, "reservation_versions")
+    if "reservation_versions" not in exports.landed:
+        current = current_versions(current)
+        in_period = exports.in_period("reservation_versions")
+        current = current if in_period is None else current.filter(in_period)
+    return with_reservation_parts(current)
 
 
 def with_reservation_parts(cur: DataFrame) -> DataFrame:

@@ -108,3 +108,13 @@ COPY_KEYS: dict[str, str] = {
     "locations": "location_id",
     "menu_products": "product_id",
 }
+
+# The time by which a row belongs to a reporting period.
+PERIOD_COLUMNS: dict[str, str] = {
+    "receipts": "opened_at",
+    "receipt_lines": "created_at",
+    "tenders": "paid_at",
+    "shifts": "shift_date",
+    "delivery_orders": "ordered_at",
+    "reservation_versions": "reserved_for",
+}

@@ -47,7 +47,7 @@ def test_unreadable_exports_become_empty(spark, odd, scratch):
     root = shared.readable_exports(spark, without(spark, odd, scratch, missing, damaged))
     assert all(read_raw(spark, root, name).count() == 0 for name in shared.OPTIONAL_EXPORTS)
     assert read_raw(spark, root, "receipts").count() == read_raw(spark, odd, "receipts").count()
-    assert shared.readable_exports(spark, odd) == odd
+    assert root.missing == {*shared.OPTIONAL_EXPORTS} and not shared.readable_exports(spark, odd).missing
 
 
 def test_report_run_keeps_other_domains(spark, data_dir, scratch):
