@@ -15,19 +15,23 @@ task:
    >= t must share a token among the first ``n - ceil(t * n) + 1`` of either
    set.  Pairs are joined on (restaurant, prefix token), filtered by length and
    verified with the exact Jaccard, so no pair is lost and none is invented.
-3. The greedy walk over the verified edges runs as rounds of joins: a class is
-   a duplicate as soon as an earlier neighbour is kept, and kept once all its
-   earlier neighbours are duplicates.  Rounds are bounded by the longest chain
-   of undecided neighbours; the small state table is checkpointed each round.
+3. The greedy walk over the verified edges starts as a round of joins: a class
+   is a duplicate as soon as an earlier neighbour is kept, and kept once all its
+   earlier neighbours are duplicates.  That decides nearly all; what is left are
+   chains of reviews that resemble the next one only.  A restaurant's open edges
+   are then walked in one task, so that long chains don't take a round for each
+   link.  Restaurants with too many open edges for that take another round first.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mise.functions.columns import conform
-from mise.session import ensure_checkpoint_dir
+from mise.session import ensure_checkpoint_dir, ship_package
 from mise.operators.reviews import clean_reviews_of, unify_reviews, word_set
 
 THRESHOLD_PCT = 85  # Jaccard threshold as an integer percentage (0.85)
@@ -74,30 +78,60 @@ def _candidate_edges(classes: DataFrame) -> DataFrame:
     return pairs.filter(inter * 100 >= union * THRESHOLD_PCT).select(*GROUP, "a_ord", "b_ord")
 
 
-def _resolve(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+#: Open edges of a restaurant that one task walks; each takes less than a kilobyte.
+WALKED_EDGES = 100_000
+
+
+def _walk(edges: pa.Table) -> pa.Table:
+    """Decide the open classes of one restaurant in their order, from all their edges to earlier ones."""
+    earlier: dict[tuple, list[tuple[tuple, str]]] = {}
+    ords = {}
+    for a, a_state, b in zip(*(edges[c].to_pylist() for c in ("a_ord", "a_st", "b_ord")), strict=True):
+        key = tuple(b.values())
+        ords[key] = b
+        earlier.setdefault(key, []).append((tuple(a.values()), a_state))
+    kept: dict[tuple, bool] = {}
+    for key in sorted(earlier):
+        # An open class without an edge here has duplicates before it only, so it stays.
+        kept[key] = not any(state == "kept" or kept.get(a, True) for a, state in earlier[key])
+    group = [pa.array([edges[c][0].as_py()] * len(kept), edges.schema.field(c).type) for c in GROUP]
+    return pa.table([*group, pa.array([ords[k] for k in kept], edges.schema.field("b_ord").type),
+                     pa.array(["kept" if stays else "dup" for stays in kept.values()], pa.string())], [*GROUP, "ord", "walked"])
+
+
+def _resolve(spark: SparkSession, nodes: DataFrame, edges: DataFrame, walked_edges: int = WALKED_EDGES) -> DataFrame:
     """Greedy keep/duplicate decision over a DAG of earlier->later edges.
 
     Returns (group, ord, kept, match_ord): ``match_ord`` is the earliest kept
     earlier neighbour of a duplicate.
     """
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     edges = edges.checkpoint()
     has_earlier = edges.select(*GROUP, F.col("b_ord").alias("ord")).distinct().withColumn("h", F.lit(True))
     state = nodes.select(*GROUP, "ord").join(has_earlier, [*GROUP, "ord"], "left") \
         .select(*GROUP, "ord", F.when(F.col("h").isNull(), F.lit("kept")).otherwise(F.lit("open")).alias("st"))
     state = state.checkpoint()
+    walked_schema = T.StructType([*[state.schema[c] for c in (*GROUP, "ord")], T.StructField("walked", T.StringType())])
     while not state.filter(F.col("st") == "open").isEmpty():  # each round decides the earliest open node at least
         a_state = state.select(*GROUP, F.col("ord").alias("a_ord"), F.col("st").alias("a_st"))
         seen = edges.join(a_state, [*GROUP, "a_ord"]).groupBy(*GROUP, F.col("b_ord").alias("ord")).agg(
             F.max((F.col("a_st") == "kept").cast("int")).alias("any_kept"),
             F.min((F.col("a_st") == "dup").cast("int")).alias("all_dup"))
-        nxt = state.join(seen, [*GROUP, "ord"], "left").select(
+        state = state.join(seen, [*GROUP, "ord"], "left").select(
             *GROUP, "ord",
             F.when(F.col("st") != "open", F.col("st"))
             .when(F.col("any_kept") == 1, F.lit("dup"))
             .when(F.col("all_dup") == 1, F.lit("kept"))
-            .otherwise(F.lit("open")).alias("st"))
-        state = nxt.checkpoint()
+            .otherwise(F.lit("open")).alias("st")).checkpoint()
+        still_open = state.filter(F.col("st") == "open").select(*GROUP, F.col("ord").alias("b_ord"))
+        before = state.filter(F.col("st") != "dup").select(*GROUP, F.col("ord").alias("a_ord"), F.col("st").alias("a_st"))
+        pending = edges.join(still_open, [*GROUP, "b_ord"]).join(before, [*GROUP, "a_ord"]).checkpoint()
+        if pending.isEmpty():
+            continue
+        few = pending.groupBy(*GROUP).count().filter(F.col("count") <= walked_edges)
+        walked = pending.join(few, GROUP, "left_semi").groupBy(*GROUP).applyInArrow(_walk, walked_schema)
+        state = state.join(walked, [*GROUP, "ord"], "left").select(*GROUP, "ord", F.coalesce("walked", "st").alias("st")).checkpoint()
     kept = state.filter(F.col("st") == "kept").select(*GROUP, F.col("ord").alias("a_ord"))
     match = edges.join(kept, [*GROUP, "a_ord"]).groupBy(*GROUP, F.col("b_ord").alias("ord")).agg(
         F.min("a_ord").alias("match_ord"))

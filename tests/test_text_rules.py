@@ -47,11 +47,23 @@ def test_mentions_at_the_end_of_long_reviews(spark, monkeypatch):
     assert [r["quote"] for r in mention_summaries.mention_summaries(spark, "").collect()] == ["The goulash was great."]
 
 
-def test_long_chain_of_near_copies(spark):
-    """Each review resembles the next one only, so every other one stays."""
-    schema = "location_id long, restaurant_name string, ord struct<a: int>"
-    nodes = spark.createDataFrame([(1, "R", (i,)) for i in range(7)], schema)
-    edges = spark.createDataFrame([(1, "R", (i,), (i + 1,)) for i in range(6)],
+def greedy(n, edges):
+    """The walk itself: who stays of 0..n-1, given pairs of an earlier and a later one."""
+    kept = []
+    for i in range(n):
+        kept.append(not any(b == i and kept[a] for a, b in edges))
+    return dict(enumerate(kept))
+
+
+@pytest.mark.parametrize("n,reach,walked_edges,rounds", [(1000, 1, 100_000, 2), (300, 3, 100_000, 2), (12, 2, 3, 12)])
+def test_long_chains_of_near_copies(spark, monkeypatch, n, reach, walked_edges, rounds):
+    """Each review resembles the next ones only.  Few rounds do, unless there are too many edges to walk at once."""
+    pairs = [(i, j) for i in range(n) for j in range(i + 1, min(i + reach, n - 1) + 1)]
+    nodes = spark.createDataFrame([(1, "R", (i,)) for i in range(n)], "location_id long, restaurant_name string, ord struct<a: int>")
+    edges = spark.createDataFrame([(1, "R", (i,), (j,)) for i, j in pairs],
                                   "location_id long, restaurant_name string, a_ord struct<a: int>, b_ord struct<a: int>")
-    kept = {r["ord"]["a"]: r["kept"] for r in dedup._resolve(spark, nodes, edges).collect()}
-    assert kept == {i: i % 2 == 0 for i in range(7)}
+    written, checkpoint = [], type(nodes).checkpoint
+    monkeypatch.setattr(type(nodes), "checkpoint", lambda self, *a: written.append(1) or checkpoint(self, *a))
+    kept = {r["ord"]["a"]: r["kept"] for r in dedup._resolve(spark, nodes, edges, walked_edges).collect()}
+    assert kept == greedy(n, pairs)
+    assert len(written) <= 2 + 3 * rounds
