@@ -51,6 +51,23 @@ def tender_mix(spark: SparkSession, root: str) -> DataFrame:
     return conform(out, TENDER_MIX_SCHEMA)
 
 
+PAYMENT_TYPES_SCHEMA = (
+    "location_id bigint, payment_type string, payments bigint, amount decimal(28,2), tips decimal(28,2), amount_share double"
+)
+
+PAYMENT_TYPES_SQL = f"""
+SELECT location_id, payment_type, count(*) AS payments, sum(amount) AS amount, sum(coalesce(tip, 0)) AS tips,
+  sum(amount) / nullif(sum(sum(amount)) OVER (PARTITION BY location_id), 0) AS amount_share FROM {PAID_SQL} x GROUP BY 1, 2
+"""
+
+
+def payment_types(spark: SparkSession, root: str) -> DataFrame:
+    """Payments by type (credit card, debit card, cash, gift card) with each type's share of the volume."""
+    agg = landed.tenders(spark, root, paid_only=True).groupBy("location_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"), F.sum("tip0").alias("tips"))
+    return conform(agg.withColumn("amount_share", share("amount")), PAYMENT_TYPES_SCHEMA)
+
+
 # ---------------------------------------------------------------- tip summary
 
 TIP_SUMMARY_SCHEMA = (

@@ -9,6 +9,7 @@ a rerun neither duplicates nor deletes output:
 * ``failed_scrapes`` (per platform), ``removed`` (empty, short and duplicate reviews per restaurant) and
   ``quarantine`` (annotator answers holding no JSON object, with run and batch);
 * ``report`` - one JSON document per location (statistics, trend, themes);
+* ``summary`` - the same for a reader in a hurry: the restaurant's own figures and the first entries of each list;
 * ``csv/<name>`` - flat exports with list columns joined by ``'; '``.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.columns import conform, count_if
@@ -81,6 +82,29 @@ def location_documents(spark: SparkSession, root: str, stats: DataFrame) -> Data
     return doc
 
 
+#: How many dishes and aspects the opening of the summary names, and how many of each kind its charts show.
+OPENING_ENTRIES = 10
+CHART_ENTRIES = {"food_items": 20, "drinks": 15, "aspects": 20}
+
+
+def summary_documents(documents: DataFrame, comparison: DataFrame) -> DataFrame:
+    """A flat, short form of :func:`location_documents`, with each restaurant's place among its competitors."""
+    def first(kind: str, n: int) -> Column:
+        of_kind = F.filter("top_mentions", lambda m: (m["kind"] == kind) & (m["rank"] <= n))
+        return F.transform(of_kind, lambda m: F.struct(m["name_key"].alias("name"), m["mentions"].alias("mentions"), m["sentiment"].alias("sentiment")))
+
+    figures = ["restaurant_name", "reviews", "mean_rating", "mean_sentiment", "positive_share", "rank"]
+    own = comparison.filter(~F.col("is_competitor")).groupBy("location_id").agg(
+        F.max_by(F.struct(*figures), F.struct("reviews", "restaurant_name")).alias("own")).select("location_id", "own.*")
+    others = comparison.filter("is_competitor").groupBy("location_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "restaurant_name", "reviews", "mean_rating", "mean_sentiment"))).alias("competitors"))
+    return documents.join(own, "location_id", "left").join(others, "location_id", "left").select(
+        "location_id", *figures, first("food_items", OPENING_ENTRIES).alias("top_dishes"), first("aspects", OPENING_ENTRIES).alias("top_aspects"),
+        F.filter("themes", lambda t: t["list"] == "strength")["name_key"].alias("strengths"),
+        F.filter("themes", lambda t: t["list"] == "concern")["name_key"].alias("concerns"), "categories", "competitors",
+        F.struct(*[first(kind, n).alias(kind) for kind, n in CHART_ENTRIES.items()]).alias("charts"))
+
+
 def run_review_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Run every review stage, write the tables, documents and CSV exports under ``out``; return statistics."""
     unified = reviews.unify_reviews(spark, root)
@@ -97,7 +121,9 @@ def run_review_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     _write(dedup.removal_counts(spark, root, flags), os.path.join(out, "removed"))
     _write(mentions.unparsable_responses(spark, root), os.path.join(out, "quarantine"))
     stats = run_statistics(spark, root, flags)
-    _write(location_documents(spark, root, stats), os.path.join(out, "report"), "json")
+    documents = location_documents(spark, root, stats)
+    documents = spark.read.schema(documents.schema).json(_write(documents, os.path.join(out, "report"), "json"))
+    _write(summary_documents(documents, reviews.competitor_comparison(spark, root)), os.path.join(out, "summary"), "json")
     idx = mentions.mention_review_index(spark, root)
     positions = idx.groupBy("run_id", "kind", "name_key").agg(
         F.array_sort(F.collect_set("global_index")).alias("positions"))

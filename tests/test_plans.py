@@ -47,6 +47,17 @@ def test_review_run_statistics_agree(spark, sf001, scratch):
     for loc, r in got.items():
         assert r["duplicates"] == dups.get(loc, 0)
         assert r["kept"] == kept.get(loc, 0)
+    report, summary = (read_latest(spark, os.path.join(scratch, "reviews", name), "json") for name in ("report", "summary"))
+    full = {r["location_id"]: r for r in report.collect()}
+    for r in summary.collect():
+        names = {kind: [m["name_key"] for m in full[r["location_id"]]["top_mentions"] or () if m["kind"] == kind]
+                 for kind in ("food_items", "drinks", "aspects")}
+        shown = lambda entries: [e["name"] for e in entries or ()]
+        assert shown(r["top_dishes"]) == names["food_items"][:10] and shown(r["top_aspects"]) == names["aspects"][:10]
+        assert {kind: shown(r["charts"][kind]) for kind in names} == {
+            "food_items": names["food_items"][:20], "drinks": names["drinks"][:15], "aspects": names["aspects"][:20]}
+        assert r["restaurant_name"] not in [c["restaurant_name"] for c in r["competitors"] or ()]
+    assert summary.count() == len(full) and any(len(r["top_dishes"] or ()) == 10 for r in summary.collect())
     written = read_latest(spark, os.path.join(scratch, "reviews", "deduplicated")).count()
     assert written == sum(kept.values())
     items = spark.read.option("header", True).csv(latest_version(spark, os.path.join(scratch, "reviews", "csv", "food_items")))
