@@ -174,26 +174,30 @@ def status_rank(c) -> F.Column:
     return expr.otherwise(F.lit(len(STATUS_PRECEDENCE)))
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Collapse a reservation change feed to one current row per reservation_id.
+def latest_version_of(cols: list[str]) -> F.Column:
+    """Aggregate: the current one of a booking's versions, whatever the order in which they arrive.
 
-    The current version has the greatest ``updated_at``; ties go to the status
-    that ranks first in :data:`STATUS_PRECEDENCE`, then to the row with more
-    non-null fields.  ``versions`` counts distinct rows per booking.  The result
-    does not depend on the order or batching of the feed.
+    It has the greatest ``updated_at``; ties go to the status that ranks first in :data:`STATUS_PRECEDENCE`, then
+    to the row with more non-null fields.
     """
-    cols = versions.columns
     filled = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
-    distinct_rows = versions.dropDuplicates()
     order_key = F.struct(
         F.col("updated_at"),
         (-status_rank("status")).alias("srank"),
         filled.alias("filled"),
         F.xxhash64(*cols).alias("h"),
     )
-    row = F.struct(*[F.col(c) for c in cols])
-    agg = distinct_rows.groupBy("reservation_id").agg(
-        F.max_by(row, order_key).alias("cur"), F.count(F.lit(1)).alias("versions"))
+    return F.max_by(F.struct(*[F.col(c) for c in cols]), order_key)
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Collapse a reservation change feed to one current row per reservation_id.
+
+    ``versions`` counts distinct rows per booking.  The result does not depend on the order or batching of the feed.
+    """
+    cols = versions.columns
+    agg = versions.dropDuplicates().groupBy("reservation_id").agg(
+        latest_version_of(cols).alias("cur"), F.count(F.lit(1)).alias("versions"))
     return agg.select(
         *[F.col(f"cur.{c}").alias(c) for c in cols if c != "reservation_id"],
         "reservation_id", "versions")

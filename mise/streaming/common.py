@@ -57,9 +57,9 @@ def batch_writer(out: str, transform):
     return write
 
 
-def run_available(stream: DataFrame, writer, checkpoint: str) -> None:
+def run_available(stream: DataFrame, writer, checkpoint: str, mode: str = "append") -> None:
     """Process everything that has landed, in micro-batches, then stop (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -93,15 +93,15 @@ def batch_paths(spark: SparkSession, out: str) -> list[str]:
 
 
 def compact_batches(spark: SparkSession, out: str, schema: str,
-                    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+                    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, least: int = 2) -> None:
     """Merge all batches written so far into one table, from which later reads start.
 
     ``merge`` may sum up rows, as long as reading its result gives the same table as reading the
     rows.  Run it now and then, while the stream is stopped or running: a batch that is written
-    meanwhile, or again after a failure, still counts once.
+    meanwhile, or again after a failure, still counts once.  Fewer than ``least`` tables stay as they are.
     """
     found = _numbered_paths(spark, out)
-    if len(found) < 2:
+    if len(found) < least:
         return
     rows = spark.read.schema(schema).parquet(*(path for _, path in found))
     target = os.path.join(out, f"upto={found[-1][0]:09d}", f"attempt={uuid.uuid4().hex}")

@@ -3,7 +3,8 @@
 Each ``*_stream`` function processes what has landed in its export folder and
 returns when done (``availableNow``); calling it again later continues from
 the checkpoint.  Each ``*_table`` function reads the current result, and each
-``compact_*`` function merges the batches written so far to keep that read short.
+``compact_*`` function merges the batches written so far to keep that read short;
+streams whose tables are small against their input do so themselves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from mise.streaming.common import (batch_writer, compact_batches, read_batches,
                                    without_copies, write_batch)
 
 VOID_ALERT_THRESHOLD = 0.02
+#: A stream merges its batches when a run leaves this many of them.
+BATCHES_TO_COMPACT = 8
 
 # ---------------------------------------------------------------- daily sales
 
@@ -40,6 +43,7 @@ def daily_sales_stream(spark: SparkSession, folder: str, out: str, checkpoint: s
             sum0(zero_if_null("covers")).alias("covers"))
 
     run_available(bills, batch_writer(out, delta), checkpoint)
+    compact_daily_sales(spark, out, BATCHES_TO_COMPACT)
 
 
 def _daily_totals(deltas: DataFrame) -> DataFrame:
@@ -52,8 +56,8 @@ def daily_sales_table(spark: SparkSession, out: str) -> DataFrame:
     return conform(_daily_totals(read_batches(spark, out, _DAILY_DELTA)), STREAMING_DAILY_SALES_SCHEMA)
 
 
-def compact_daily_sales(spark: SparkSession, out: str) -> None:
-    compact_batches(spark, out, _DAILY_DELTA, _daily_totals)
+def compact_daily_sales(spark: SparkSession, out: str, least: int = 2) -> None:
+    compact_batches(spark, out, _DAILY_DELTA, _daily_totals, least)
 
 
 # ---------------------------------------------------------------- void watch
@@ -75,15 +79,16 @@ def void_watch_stream(spark: SparkSession, folder: str, out: str, alerts: str, c
                              .alias("window_start")).agg(
             F.count(F.lit(1)).alias("bills"), F.count(F.when(norm("status") == "void", 1)).alias("voids"))
 
-    write_delta = batch_writer(out, delta)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch, batch_id)
-        touched = delta(batch).select("location_id", "window_start")
-        current = void_watch_table(spark, out).join(touched, ["location_id", "window_start"], "left_semi")
-        write_batch(current.filter(F.col("level") == "Alert"), alerts, batch_id)
+        counts = delta(batch).persist()  # the batch is read, and its copies are removed, once
+        write_batch(counts, out, batch_id)
+        keys = ["location_id", "window_start"]
+        touched = read_batches(spark, out, _VOID_DELTA).join(counts.select(*keys), keys, "left_semi")
+        write_batch(_with_void_level(touched).filter(F.col("level") == "Alert"), alerts, batch_id)
+        counts.unpersist()
 
     run_available(bills, write, checkpoint)
+    compact_void_watch(spark, out, BATCHES_TO_COMPACT)
 
 
 def _hourly_totals(deltas: DataFrame) -> DataFrame:
@@ -91,14 +96,18 @@ def _hourly_totals(deltas: DataFrame) -> DataFrame:
     return conform(agg, _VOID_DELTA)
 
 
-def void_watch_table(spark: SparkSession, out: str) -> DataFrame:
-    agg = _hourly_totals(read_batches(spark, out, _VOID_DELTA)).withColumn("void_rate", ratio("voids", "bills"))
+def _with_void_level(deltas: DataFrame) -> DataFrame:
+    agg = _hourly_totals(deltas).withColumn("void_rate", ratio("voids", "bills"))
     return conform(agg.withColumn("level", severity_level("void_rate", VOID_ALERT_THRESHOLD)),
                    STREAMING_VOID_WATCH_SCHEMA)
 
 
-def compact_void_watch(spark: SparkSession, out: str) -> None:
-    compact_batches(spark, out, _VOID_DELTA, _hourly_totals)
+def void_watch_table(spark: SparkSession, out: str) -> DataFrame:
+    return _with_void_level(read_batches(spark, out, _VOID_DELTA))
+
+
+def compact_void_watch(spark: SparkSession, out: str, least: int = 2) -> None:
+    compact_batches(spark, out, _VOID_DELTA, _hourly_totals, least)
 
 
 # ---------------------------------------------------------------- line landing
@@ -135,19 +144,33 @@ STREAMING_RESERVATION_STATE_SCHEMA = (
 )
 
 
+_BOOKING = RAW_SCHEMAS["reservation_versions"] + ", versions bigint"
+
+
 def reservation_state_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
                       files_per_batch: int = 1) -> None:
-    """Store every booking version as the change feed lands, however late; the table leaves copies out."""
-    versions = read_stream(spark, folder, "reservation_versions", files_per_batch)
-    run_available(versions, batch_writer(out, lambda b: b), checkpoint)
+    """Upsert each batch of the change feed: every booking that it touches gets its new current row.
+
+    The state holds one row per booking and a hash of each version seen, so that copies count once
+    however late they arrive.
+    """
+    feed = read_stream(spark, folder, "reservation_versions", files_per_batch)
+    changed = feed.groupBy("reservation_id").agg(
+        landed.latest_version_of(feed.columns).alias("cur"), F.size(F.collect_set(F.xxhash64(*feed.columns))).alias("versions"))
+    run_available(changed, batch_writer(out, lambda b: conform(b.select("cur.*", "versions"), _BOOKING)), checkpoint, "update")
+    compact_reservations(spark, out, BATCHES_TO_COMPACT)
+
+
+def _newest_rows(bookings: DataFrame) -> DataFrame:
+    """One row per booking: a row that has seen more versions was written later."""
+    return bookings.groupBy("reservation_id").agg(F.max_by(F.struct(*bookings.columns), "versions").alias("cur")).select("cur.*")
 
 
 def reservation_state_table(spark: SparkSession, out: str) -> DataFrame:
-    """Current row per booking from all stored versions (latest update wins; order of arrival does not matter)."""
-    cur = landed.with_reservation_parts(landed.current_versions(
-        read_batches(spark, out, RAW_SCHEMAS["reservation_versions"])))
+    """The current row of every booking."""
+    cur = landed.with_reservation_parts(_newest_rows(read_batches(spark, out, _BOOKING)))
     return conform(cur.withColumn("status", F.col("status_n")), STREAMING_RESERVATION_STATE_SCHEMA)
 
 
-def compact_reservations(spark: SparkSession, out: str) -> None:
-    compact_batches(spark, out, RAW_SCHEMAS["reservation_versions"])
+def compact_reservations(spark: SparkSession, out: str, least: int = 2) -> None:
+    compact_batches(spark, out, _BOOKING, _newest_rows, least)
