@@ -51,7 +51,8 @@ def hourly_staffing(spark: SparkSession, root: str) -> DataFrame:
         F.sum(covered).alias("staff_hours"), F.coalesce(sum_if(F.col("group_n") == "FOH", covered), F.lit(0.0)).alias("foh_hours"))
     sales = landed.closed_bills(spark, root).groupBy("location_id", "weekday", "hour").agg(
         F.count(F.lit(1)).alias("bills"), F.sum("net_total").alias("net_sales"), sum0(zero_if_null("covers")).alias("covers"))
-    both = duty.join(sales, ["location_id", "weekday", "hour"], "full_outer").fillna(0)
+    both = duty.join(sales, ["location_id", "weekday", "hour"], "full_outer").fillna(
+        0, ["staff_hours", "foh_hours", "bills", "net_sales", "covers"])
     return conform(both.withColumn("sales_per_hour", ratio("net_sales", "staff_hours")), HOURLY_STAFFING_SCHEMA)
 
 
