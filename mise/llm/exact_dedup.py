@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from mise.llm.common import ROW_KEY, keep_rows, materialize, read_table, with_row_keys
+from mise.llm.common import ROW_KEY, bounded_batches, keep_rows, materialize, read_table, with_row_keys
 from mise.session import ship_package
 
 #: Two primes just below 2**31, and the base of the polynomial.
@@ -81,15 +81,20 @@ def _fingerprints(moduli: tuple[int, ...]):
     return fingerprints
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i, text in enumerate(batch.column(3).to_pylist()):
-            data = normalised(text)
-            parts = [data[j:j + CHUNK] for j in range(0, max(len(data), 1), CHUNK)]
-            keys = [pa.array(batch.column(k)[i:i + 1].to_pylist() * len(parts), pa.int64()) for k in range(3)]
-            yield pa.RecordBatch.from_arrays(
-                [*keys, pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())],
-                ["high", "low", "n_bytes", "part", "data"])
+def _chunks(moduli: tuple[int, ...]):
+    """The chunks of every text under the text's fingerprint."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            rows = []
+            for text in batch.column(0).to_pylist():
+                data = normalised(text)
+                key = fingerprint(data, moduli)
+                rows += [(*key, i // CHUNK, data[i:i + CHUNK]) for i in range(0, max(len(data), 1), CHUNK)]
+            types = [*[pa.int64()] * 4, pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                             ["high", "low", "n_bytes", "part", "data"])
+
+    return cut
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -104,12 +109,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     key = ["high", "low", "n_bytes"]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = materialize(texts.select("id", _fingerprints(moduli)("text").alias("f")).select("id", "f.*"), "fingerprints")
-    shared = prints.groupBy(key).count().where("count > 1").drop("count")
-    members = prints.join(shared, key).select("id", *key)
     # Copies collapse in each task before the shuffle; a group is proven if every chunk has one value.
-    compared = (texts.join(members.withColumnRenamed("id", "member"), F.col("id").eqNullSafe(F.col("member")))
-                .select(*key, "text")
-                .mapInArrow(_chunks, "high long, low long, n_bytes long, part long, data binary")
+    compared = (texts.select("text").mapInArrow(_chunks(moduli), "high long, low long, n_bytes long, part long, data binary")
                 .groupBy(*key, "part").agg(F.min("data").alias("least"), F.max("data").alias("most")))
     collided = materialize(compared.where("least <> most").select(key).distinct().withColumn("collided", F.lit(True)),
                            "collisions")
