@@ -1,9 +1,9 @@
 """Replaces personal data by keyed surrogates of the same type.
 
-E-mail addresses, phone and card numbers, IP addresses and secrets are found by one pattern.  Names are found
-after a title, with all their parts, and then replaced wherever the same document mentions them.  Each distinct
-value gets one surrogate for the whole corpus, drawn from a keyed digest: names keep gender and script, numbers
-keep their format and cards their check digit.  A surrogate that two values would share, or that is itself a value
+E-mail addresses, phone, card, identity and bank account numbers, IP addresses and secrets are found by one
+pattern.  Names are found after a title or by a common given name, with all their parts, and then replaced wherever
+the same document mentions them.  Each distinct value gets one surrogate for the whole corpus, drawn from a keyed
+digest: names keep gender and script, numbers keep their format and cards their check digit.  A surrogate that two values would share, or that is itself a value
 of the corpus, is drawn again, so that different values stay different and mentions of one value stay together.
 Everything is plain DataFrame expressions.
 """
@@ -18,29 +18,47 @@ from pyspark.sql import functions as F
 from mise.llm.common import materialize, read_table
 
 FEMALE = "(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Госпожа)"
-MALE = "(?:Mr|Herrn?|Monsieur|Sr|Señor|Господин)"
+#: Titles of men, and those that don't tell.
+MALE = "(?:Mr|Herrn?|Monsieur|Sr|Señor|Господин|Dr|Prof|Professor)"
+#: Given names by which people are found without a title, if a capitalised word follows.
+WOMEN = ("Alice Amanda Andrea Anita Anna Anne Barbara Camille Carmen Caroline Catherine Charlotte Christine Claudia Elena Elizabeth "
+         "Emily Emma Eva Fatima Hannah Helen Ines Ingrid Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucia "
+         "Margaret Maria Marie Martina Mary Monica Monika Nathalie Olivia Patricia Rebecca Sabine Sandra Sarah Sofia Sophie Susan "
+         "Teresa Ursula Анна Елена Ирина Мария Наталья Ольга Татьяна").split()
+MEN = ("Ahmed Alexander Andreas Andrew Antonio Benjamin Carlos Charles Christian Christopher Daniel David Edward Eric Fernando "
+       "François Frank George Hans James Jean Jeffrey John José Joseph Jürgen Juan Karl Kevin Klaus Luis Manuel Matthew Michael "
+       "Miguel Mohammed Nicolas Patrick Paul Pedro Peter Philippe Pierre Richard Robert Stefan Stephen Steven Thomas William "
+       "Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей").split()
 #: Words that start a sentence after an abbreviation's full stop rather than go on with a name.
 _STARTS = "(?:The|This|That|He|She|It|They|We|You|But|And|Then|When|After|Der|Die|Das|Les|Elle|El|Los|Las|Он|Она|Это)"
 _PARTICLES = "(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ben|ten|ter|y) |[dl]['’])*"
 _INITIAL = r"\p{Lu}(?![\p{L}\p{M}])"
 _NAME = r"\p{Lu}[\p{L}\p{M}]+"
 _PART = rf"{_PARTICLES}(?:{_INITIAL}(?:\.(?!\s+{_STARTS}\b))?|{_NAME})"
-#: A title, in group 1 if it is a woman's, and the whole name after it in group 2.
-TITLED = (rf"(?=[FHMSГ])(?<![\p{{L}}\p{{N}}_])(?:({FEMALE})|{MALE})(?:\.\s*(?!{_STARTS}\b)|\s+)(?:(?:Dr|Prof)\.\s*)*"
-          rf"({_PART}(?:(?:[  '’-]|(?<=\.)){_PART})*)")
+#: A woman's title in group 1 or her given name in group 2, and the whole name, without a title, in group 3.
+TITLED = (rf"(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:(?:({FEMALE})|{MALE})(?:\.\s*(?!{_STARTS}\b)|\s+)(?:(?:Dr|Prof)\.\s*)*"
+          rf"|(?=(?:({'|'.join(WOMEN)})|{'|'.join(MEN)})(?:-{_NAME})? (?:{_INITIAL}\.? )?{_PARTICLES}(?!{_STARTS}\b){_NAME}))"
+          rf"({_PART}(?:(?:[  '’-]|(?<=\.)){_PART})*)")
+#: Words that a secret follows, after = or a colon.
+_KEYWORD = "(?:password|passwd|pwd|secret|token|api[_-]?key|access_key)"
+#: How keys of well-known services begin; surrogates begin alike.
+KEY_PREFIX = r"(?:A[KS]IA|gh[oprsu]_|github_pat_|xox[abprs]-|sk-)"
 PATTERN = "|".join([
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    r"\bAKIA[0-9A-Z]{16}",
-    r"(?<=[=: \"'])(?<=\b(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[_-]*[A-Za-z0-9])[A-Za-z0-9_-]{8,}",
-    r"\b[0-9a-f]{32,}\b",
-    r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    r"(?<!\w)[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    rf"(?<![A-Za-z0-9]){KEY_PREFIX}[0-9A-Za-z_-]{{16,}}",
+    rf"(?<=[=: \"'])(?<=(?i:{_KEYWORD})[\"']? ?[=:] ?[\"']?)(?=[^\s\"'<>,;]*[A-Za-z0-9])[^\s\"'<>,;]{{7,}}[^\s\"'<>,;.)]",
+    r"(?<=\b[Bb]earer )[A-Za-z0-9._~+/-]{16,}=*",
+    r"(?<![\w.])(?<!\b(?i:version|release|ver|v)[. ]{0,2})(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
+    r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    r"(?<!\w)(?:[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|3[47]\d{2}[ -]\d{6}[ -]\d{5})(?!\w)",
     r"(?<!\w)\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,5}(?!\w)",
     r"(?<!\w)(?<!\d[.-])0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})(?!\w|[.-]\d)",
-    r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)",
+    r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 ])
 #: A quick test that every text with an entity of the pattern passes.
-QUICK = r"[0-9@]|AKIA|(?i:password|passwd|secret|token|api_key)"
+QUICK = rf"[0-9@]|{KEY_PREFIX}|[Bb]earer |::|(?i:{_KEYWORD})"
 #: For documents with names: also every capitalised word, in group 1, and initials with the next such word in group 2.
 WITH_NAMES = (rf"{PATTERN}|(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:({_NAME})"
               rf"|{_INITIAL}(?=(?:\.? ?|-)(?:{_INITIAL}\.?[ -]?)*+{_PARTICLES}({_NAME})))")
@@ -52,15 +70,15 @@ COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 #: Attempts at a number or secret that keep its length; later ones are longer, so that there is always a free one.
 SAME_LENGTH = 8
 
-GIVEN = {  # by gender and script
-    ("given_f", False): ["Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia"],
-    ("given_m", False): ["Adam", "Carl", "David", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Simon"],
-    ("given_f", True): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"],
-    ("given_m", True): ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Сергей"],
-}
-FAMILY = {
-    False: ["Alder", "Berg", "Brook", "Dale", "Field", "Ford", "Grove", "Hill", "Lake", "Marsh", "Stone", "Wood"],
-    True: ["Белов", "Волков", "Громов", "Лесков", "Морозов", "Озеров", "Полев", "Садов"],
+#: Surrogate names are built from these parts: how a name begins, goes on, and ends, by script and by kind.
+BEGINS = {False: "Al Be Bri Ca Da De El Fa Ga Ha Jo Ka La Le Ma Mi No Or Pe Ra Sa Ta Va Wi".split(),
+          True: "Ар Бе Ва Га Да Зо Ка Ла Ле Ма Ми Но Ор Па Ра Са Та Фе".split()}
+MIDDLES = {False: "da di la le li lo ma mi na ne ra ri ro sa ta ti".split(), True: "да ди ла ле ли ма ми на ра ри ро са та ти".split()}
+ENDS = {
+    ("given_f", False): "lia na nia ra ssa ya".split(), ("given_m", False): "lo n rd rt s x".split(),
+    ("given_f", True): "лия на ния ра".split(), ("given_m", True): "к л н р".split(),
+    ("family", False): "berg dale feld ford ham ley man mont ner sen son stein ton well wick wood".split(),
+    ("family", True): "дов ков лев нин ров сов тин хин".split(),
 }
 
 
@@ -76,16 +94,17 @@ def _same_format(value: Column, digest: Column) -> Column:
     def draw(i: Column) -> Column:
         char, n = F.substring(value, i, F.lit(1)), _number(digest, i)
         return (F.when(char.rlike("[0-9]"), (n % 10).cast("string"))
-                .when(char.rlike("[a-z]"), F.char(F.lit(97) + n % F.when(is_hex, 6).otherwise(26)))
-                .when(char.rlike("[A-Z]"), F.char(F.lit(65) + n % 26)).otherwise(char))
+                .when(char.rlike(r"\p{Ll}"), F.char(F.lit(97) + n % F.when(is_hex, 6).otherwise(26)))
+                .when(char.rlike(r"\p{L}"), F.char(F.lit(65) + n % 26)).otherwise(char))
 
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), draw), "")
 
 
-def _pick(words: list[str], digest: Column, parts: Column) -> Column:
-    """``parts`` words joined by hyphens."""
-    table = F.array(*map(F.lit, words))
-    return F.array_join(F.transform(F.sequence(F.lit(1), parts), lambda i: F.get(table, (_number(digest, i) % len(words)).cast("int"))), "-")
+def _name(kind: str, cyrillic: bool, digest: Column, middles: Column) -> Column:
+    """A name with the ending of its kind and so many parts between; with two there are tens of thousands of each."""
+    part = lambda parts, i: F.get(F.array(*map(F.lit, parts)), (_number(digest, i) % len(parts)).cast("int"))
+    between = F.array_join(F.transform(F.sequence(F.lit(1), middles), lambda i: part(MIDDLES[cyrillic], i)), "")
+    return F.concat(part(BEGINS[cyrillic], F.lit(30)), between, part(ENDS[kind, cyrillic], F.lit(31)))
 
 
 def draw_surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
@@ -105,14 +124,13 @@ def draw_surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Co
     card = F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
                           lambda number: F.call_function("luhn_check", number)), F.lit(0))
     drawn = F.when(kind == "email", F.concat(_same_format(local, digest), more, F.lit("@"), host, F.lit(".example.com")))
-    for (gender, is_cyrillic), names in GIVEN.items():
-        drawn = drawn.when((kind == gender) & (cyrillic == F.lit(is_cyrillic)), _pick(names, digest, attempt + 1))
-    for is_cyrillic, names in FAMILY.items():
-        drawn = drawn.when((kind == "family") & (cyrillic == F.lit(is_cyrillic)), _pick(names, digest, attempt + 1))
+    for (name_kind, is_cyrillic) in ENDS:
+        drawn = drawn.when((kind == name_kind) & (cyrillic == F.lit(is_cyrillic)), _name(name_kind, is_cyrillic, digest, attempt + 1))
+    prefix = F.when(kind == "iban", F.substring(value, 1, 2)).otherwise(F.regexp_extract(value, f"^{KEY_PREFIX}", 0))
+    rest = F.concat(prefix, _same_format(F.substring(value, F.length(prefix) + 1, F.length(value)), digest))
     return (drawn.when(kind == "ip", ip).when(kind == "card", card)
             .when(kind == "phone", F.concat(_same_format(value, digest), digits))
-            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_format(F.substring(value, F.lit(5), F.length(value)), digest), extra))
-            .otherwise(F.concat(_same_format(value, digest), extra)))
+            .when(kind == "iban", F.concat(rest, digits)).otherwise(F.concat(rest, extra)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -133,8 +151,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _kind(shown: Column) -> Column:
     """The kind of a match; "other" for numbers that only look like a card's."""
-    return (F.when(shown.contains("@"), "email").when(shown.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
-            .when(shown.rlike(r"^[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}$"),
+    return (F.when(shown.rlike(r"^[^@]+@[\p{L}\p{N}.-]+$"), "email").when(shown.rlike(r"^\d+\.\d+\.\d+\.\d+$|^[0-9A-Fa-f]*:[0-9A-Fa-f:]+$"), "ip")
+            .when(shown.rlike("^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{12,}$"), "iban")
+            .when(shown.rlike(r"^[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}$|^3[47]\d{2}[ -]\d{6}[ -]\d{5}$"),
                   F.when(F.call_function("luhn_check", F.regexp_replace(shown, r"\D", "")), "card").otherwise("other"))
             .when(shown.rlike(r"^[+(\d][\d ().-]+$") & shown.rlike(r"[ ().+-]|^0\d{9}$"), "phone").otherwise("secret"))
 
@@ -143,7 +162,7 @@ def _value(kind: Column, shown: Column) -> Column:
     """What mentions of one value have in common: no case in addresses, no punctuation, country code or leading 0 in numbers."""
     digits = F.regexp_replace(shown, r"\D", "")
     national = F.regexp_replace(F.regexp_replace(shown, COUNTRY_CODE, ""), r"^\D*0|\D", "")
-    return (F.when(kind == "email", F.lower(shown)).when(kind == "card", digits)
+    return (F.when(kind == "email", F.lower(shown)).when(kind == "card", digits).when(kind == "iban", F.replace(shown, F.lit(" "), F.lit("")))
             .when(kind == "phone", national).otherwise(shown))
 
 
@@ -159,6 +178,7 @@ def _show(kind: Column, shown: Column, value: Column, surrogate: Column) -> Colu
 
     numbers = F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.length(shown)), fill), ""), rest)
     return (F.when(kind.isin("card", "phone"), numbers)
+            .when((kind == "iban") & shown.contains(" "), F.regexp_replace(surrogate, "(.{4})(?=.)", "$1 "))
             .when(kind.isin("email", "given_f", "given_m", "family") & (shown == F.upper(shown)), F.upper(surrogate)).otherwise(surrogate))
 
 
@@ -171,8 +191,9 @@ def _other_initial(letter: Column, key: str) -> Column:
 def document_names(titled: DataFrame) -> DataFrame:
     """(row, name, name_kind) for every part of the names in ``titled`` (row, titled), once for each document."""
     parts = (titled.select("row", F.explode("titled").alias("t"))
-             .select("row", "t.female", F.regexp_extract_all("t.name", F.lit(rf"(?<![\p{{L}}\p{{M}}]){_NAME}"), F.lit(0)).alias("parts")))
-    kind = F.when(F.col("at") == F.size("parts") - 1, "family").when(F.col("female") != "", "given_f").otherwise("given_m")
+             .select("row", F.concat("t.title", "t.given").alias("female"), F.regexp_extract_all("t.name", F.lit(rf"(?<![\p{{L}}\p{{M}}]){_NAME}"), F.lit(0)).alias("parts")))
+    kind = (F.when(F.col("at") == F.size("parts") - 1, "family").when((F.col("female") != "") | F.col("part").isin(WOMEN), "given_f")
+            .otherwise("given_m"))
     return (parts.select("row", "female", "parts", F.posexplode("parts").alias("at", "part"))
             .groupBy("row", F.initcap("part").alias("name")).agg(F.min(kind).alias("name_kind")))
 
@@ -196,7 +217,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         F.monotonically_increasing_id().alias("row"), "id",
         F.when(named, F.split("text", WITH_NAMES, -1)).otherwise(F.split("text", PATTERN, -1)).alias("between"),
         F.when(named, matches(WITH_NAMES, shown=0, word=1, next=2)).otherwise(plain).alias("found"),
-        F.when(named, matches(TITLED, female=1, name=2)).alias("titled")), "personal-data")
+        F.when(named, matches(TITLED, title=1, given=2, name=3)).alias("titled")), "personal-data")
     # A capitalised word is a name if the same document has it after a title; an initial, if such a name follows.
     found = marked.select("row", F.posexplode("found").alias("at", "m")).select(
         "row", "at", "m.shown", F.initcap(F.concat("m.word", "m.next")).alias("name"), (F.col("m.next") != "").alias("initial"))
