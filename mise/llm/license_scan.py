@@ -74,6 +74,19 @@ TEMPLATES = {
         "this source code form is subject to the terms of the *mozilla public license v *2 0",
         "if a copy of the *mpl was not distributed with this file you can obtain one at http mozilla org mpl *2 0",
     ],
+    "isc": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+        "that the above copyright notice and this permission notice appear in all copies",
+        "the software is provided as is and the author disclaims all warranties with regard to this software including all implied "
+        "warranties of merchantability and fitness",
+    ],
+    "unlicense": [
+        "this is free and unencumbered software released into the public domain",
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a "
+        "compiled binary for any purpose commercial or non commercial and by any means",
+    ],
+    "epl-2": ["made available under the terms of the *eclipse public license v *2 0", "*eclipse public license v *2 0"],
+    "cc0": ["*cc0 1 0 universal", "dedicated to the public domain under *cc0", "*creative *commons *zero"],
     "all-rights-reserved": ["all rights reserved"],
 }
 #: GNU licenses: the word that names each, and its versions.  A passage without a version gets the bare label.
@@ -92,6 +105,8 @@ for _label, _word, _versions in (("gpl", "", ("2", "3")), ("lgpl", "*lesser ", (
         TEMPLATES[f"{_label}-{_version.replace(' ', '.')}"] = [
             f"licensed under the {_name} version {_marked}",
             f"{_free} either version {_marked} of the license or at your option any later version",
+            f"{_name} version {_marked}" + {"2": " june 1991", "2 1": " february 1999", "3": ""}[_version],  # the title
+            *(template.format(f"*{_label}v{_version}") for template in ("under the {}", "the {} license", "license is {}")),
         ]
 #: Creative Commons licenses differ in their names only, which are written in several ways.
 _NC, _SA = ("*noncommercial", "*non *commercial"), ("*sharealike", "*share *alike")
@@ -99,6 +114,17 @@ _ND = ("*noderivatives", "*no *derivatives", "*noderivs", "*no *derivs", "*no *d
 for _label, _terms in {"cc-by": (), "cc-by-nc": (_NC,), "cc-by-sa": (_SA,), "cc-by-nd": (_ND,), "cc-by-nc-sa": (_NC, _SA),
                        "cc-by-nc-nd": (_NC, _ND)}.items():
     TEMPLATES[_label] = [" ".join(["*creative *commons *attribution", *written]) for written in product(*_terms)]
+    if _terms:  # the short name; that of cc-by alone would be a part of all others
+        TEMPLATES[_label].append(" ".join("*" + word for word in _label.split("-")))
+#: Identifiers that source files state in a line of their own.
+SPDX = {
+    "MIT": "mit", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "MPL-2.0": "mpl-2", "ISC": "isc", "Unlicense": "unlicense",
+    "EPL-2.0": "epl-2", "CC0-1.0": "cc0", "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "LGPL-2.1": "lgpl-2.1", "LGPL-3.0": "lgpl-3", "AGPL-3.0": "agpl-3",
+    "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-NC-4.0": "cc-by-nc",
+}
+for _identifier, _label in SPDX.items():
+    _words = plain_words(_identifier)
+    TEMPLATES[_label].append(" ".join(["spdx license identifier", *("*" + word.decode() for word in _words)]))
 #: Least share of a template's words that a span must match, and the most that neighbouring diagonals lie apart.
 MIN_COVERAGE = 0.8
 MAX_GAP = 2
@@ -177,16 +203,16 @@ def _without_beaten(spans: DataFrame) -> DataFrame:
 
 
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_words, label, is_phrase, start, coverage) of every verified span.
+    """(id, row, n_words, label, is_phrase, start, coverage) of every verified span.
 
-    Every document also has one row without a label, so that documents without a license are listed.
+    Every document also has one span without a label, so that documents without a license are listed.
     Words are runs of ASCII letters (lower-cased), digits and non-ASCII characters; null has none.  Rows that share an
-    id are one document.  Other columns are ignored.
+    id, or have none, are told apart by ``row``.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    id_type = docs.schema[id_col].dataType.simpleString()
-    grams = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        _grams, f"id {id_type}, n_words long, pos long, gram long, run string")
+    texts = docs.select(F.struct(F.col(id_col).alias("own"), F.monotonically_increasing_id().alias("row")).alias("id"),
+                        F.col(text_col).cast("string").alias("text"))
+    grams = texts.mapInArrow(_grams, f"id {texts.schema['id'].dataType.simpleString()}, n_words long, pos long, gram long, run string")
     templates = F.broadcast(template_grams(docs.sparkSession))  # about a thousand rows, fixed in this module
     same = (grams["gram"] == templates["gram"]) & (grams["run"] == templates["template_run"]) & (grams["pos"] >= 0)
     votes = (grams.join(templates, same, "left").where("pos < 0 or template is not null")
@@ -210,15 +236,15 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                        & (F.col("coverage") >= F.when(F.col("is_phrase"), 1.0).otherwise(MIN_COVERAGE)))
                 .select("id", "n_words", "label", "is_phrase", "start", "coverage", covered("pos").alias("words")))
     return _without_beaten(verified).select(
-        F.col("id").alias(id_col), "n_words", "label", "is_phrase", F.greatest("start", F.lit(0)).alias("start"), "coverage")
+        F.col("id.own").alias(id_col), "id.row", "n_words", "label", "is_phrase", F.greatest("start", F.lit(0)).alias("start"), "coverage")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses named or quoted in every document, with the places of the naming phrases and the best match's coverage."""
     phrase = F.col("is_phrase")
     labels = lambda only: F.array_join(F.array_sort(F.collect_set(only)), ",")
-    return license_spans(read_table(spark, folder, "documents")).groupBy("doc_id").agg(
+    return license_spans(read_table(spark, folder, "documents")).groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"), F.count(F.when(phrase, 1)).alias("n_base"),
         F.min(F.when(phrase, F.col("start"))).alias("first_word"), F.max(F.when(phrase, F.col("start"))).alias("last_word"),
         labels(F.when(phrase, F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"),
-        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score")).drop("row")
