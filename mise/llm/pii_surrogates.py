@@ -36,17 +36,17 @@ _INITIAL = r"\p{Lu}(?![\p{L}\p{M}])"
 _NAME = r"\p{Lu}[\p{L}\p{M}]+"
 _PART = rf"{_PARTICLES}(?:{_INITIAL}(?:\.(?!\s+{_STARTS}\b))?|{_NAME})"
 #: A woman's title in group 1 or her given name in group 2, and the whole name, without a title, in group 3.
-TITLED = (rf"(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:(?:({FEMALE})|{MALE})(?:\.\s*(?!{_STARTS}\b)|\s+)(?:(?:Dr|Prof)\.\s*)*"
+TITLED = (rf"(?=[A-WА-Т])(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:(?:({FEMALE})|{MALE})(?:\.\s*(?!{_STARTS}\b)|\s+)(?:(?:Dr|Prof)\.\s*)*"
           rf"|(?=(?:({'|'.join(WOMEN)})|{'|'.join(MEN)})(?:-{_NAME})? (?:{_INITIAL}\.? )?{_PARTICLES}(?!{_STARTS}\b){_NAME}))"
           rf"({_PART}(?:(?:[  '’-]|(?<=\.)){_PART})*)")
 #: Words that a secret follows, after = or a colon.
 _KEYWORD = "(?:password|passwd|pwd|secret|token|api[_-]?key|access_key)"
 #: How keys of well-known services begin; surrogates begin alike.
 KEY_PREFIX = r"(?:A[KS]IA|gh[oprsu]_|github_pat_|xox[abprs]-|sk-)"
-PATTERN = "|".join([
+ENTITIES = [
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     rf"(?<![A-Za-z0-9]){KEY_PREFIX}[0-9A-Za-z_-]{{16,}}",
-    rf"(?<=[=: \"'])(?<=(?i:{_KEYWORD})[\"']? ?[=:] ?[\"']?)(?=[^\s\"'<>,;]*[A-Za-z0-9])[^\s\"'<>,;]{{7,}}[^\s\"'<>,;.)]",
+    rf"(?<=[=:]|[=:][ \"']|[=:] [\"'])(?<=(?i:{_KEYWORD})[\"']? ?[=:] ?[\"']?)(?=[^\s\"'<>,;]*[A-Za-z0-9])[^\s\"'<>,;]{{7,}}[^\s\"'<>,;.)]",
     r"(?<=\b[Bb]earer )[A-Za-z0-9._~+/-]{16,}=*",
     r"(?<![\w.])(?<!\b(?i:version|release|ver|v)[. ]{0,2})(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
@@ -56,7 +56,8 @@ PATTERN = "|".join([
     r"(?<!\w)(?<!\d[.-])0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})(?!\w|[.-]\d)",
     r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-])
+]
+PATTERN = "|".join(ENTITIES)
 #: A quick test that every text with an entity of the pattern passes.
 QUICK = rf"[0-9@]|{KEY_PREFIX}|[Bb]earer |::|(?i:{_KEYWORD})"
 #: For documents with names: also every capitalised word, in group 1, and initials with the next such word in group 2.
