@@ -1,57 +1,30 @@
 """BPE encoding and decoding through a table of distinct words.
 
-Texts are cut into BPE words in Spark's tasks.  Each word that a task has not met before is encoded
-once and kept in its word table; a text's ids are the table's rows joined in word order.  Decoding
-joins the ids with the table of pieces and concatenates their bytes.
+Texts are cut into BPE words, block by block: a block holds some texts as positions in the list of its
+own distinct words.  The distinct words of all blocks are encoded once each, their ids are joined back
+to every block's list, and the positions pick them from there.  Decoding joins the ids with the table
+of pieces and concatenates their bytes.
 """
 
 from __future__ import annotations
 
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mise.llm.bpe import DEFAULT_TOKENIZER, byte_alphabet, splitter
-from mise.llm.common import bounded_batches, read_table
+from mise.llm.common import bounded_batches, materialize, read_table
 from mise.session import ship_package
 
 
-class WordTable:
-    """Ids of each distinct word met so far, as int32 bytes; emptied when it holds ``max_words``."""
-
-    def __init__(self, path: str, max_words: int = 250_000):
-        self.words = splitter(path)
-        self.words.tokenizer.no_truncation()
-        self.words.tokenizer.no_padding()
-        self.max_words = max_words
-        self.ids: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.ids) + len(words - self.ids.keys()) > self.max_words:
-            self.ids.clear()
-        new = list(words - self.ids.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, encoded in zip(part, self.words.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.ids[word] = array("i", encoded.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
-        split = [[(self.words.split(part), special) for part, special in self.words.parts(text)] for text in texts]
-        self.learn({word for parts in split for words, _ in parts for word in words})
-        coded = [b"".join([x for words, special in parts for x in (
-            *map(self.ids.__getitem__, words), array("i", [self.words.special[special]] if special else []).tobytes())])
-            for parts in split]
-        offsets = np.cumsum([0, *(len(c) // 4 for c in coded)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
-
-
 class PieceTable:
     """The bytes of each id; unknown ids have none."""
 
@@ -79,16 +52,58 @@ class PieceTable:
             return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _words(path: str) -> WordTable:
-    return WordTable(path)
-
-
 @lru_cache(maxsize=1)
 def _pieces(path: str) -> PieceTable:
     return PieceTable(path)
 
 
+def _words(text: str, tokenizer: str) -> Iterator[str]:
+    """The BPE words and special tokens of a text, in order."""
+    for part, special in splitter(tokenizer).parts(text):
+        yield from splitter(tokenizer).split(part)
+        if special:
+            yield special
+
+
+def word_blocks(docs: DataFrame, tokenizer: str, block_bytes: int = 16 << 20) -> DataFrame:
+    """One row per block of about ``block_bytes`` of ``docs`` (id, text), written.
+
+    ``words`` has the block's distinct words, ``places`` (int32, compressed) the place in it of each
+    word of the texts, one text behind the other, and ``n_words`` the words of each text.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(bounded_batches(batches, block_bytes)):
+            place = defaultdict(count().__next__)
+            texts = [np.fromiter(map(place.__getitem__, _words(text or "", tokenizer)), np.int32) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([task | number]), pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0)),
+                pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
+                pa.array([pa.compress(np.concatenate(texts).tobytes(), "zstd", asbytes=True)]),
+                pa.array([list(place)], pa.list_(pa.string()))], ["block", "row_ids", "n_words", "places", "words"])
+
+    schema = T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("row_ids", T.ArrayType(docs.schema["id"].dataType)),
+        T.StructField("n_words", T.ArrayType(T.IntegerType())), T.StructField("places", T.BinaryType()),
+        T.StructField("words", T.ArrayType(T.StringType()))])
+    return materialize(docs.mapInArrow(cut, schema), "bpe-blocks")
+
+
+def word_table(words: DataFrame, tokenizer: str) -> DataFrame:
+    """(word, ids) of each distinct ``word``, written."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = splitter(tokenizer).tokenizer
+        library.no_truncation()
+        library.no_padding()
+        for batch in batches:
+            coded = library.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([c.ids for c in coded], pa.list_(pa.int32()))], ["word", "ids"])
+
+    return materialize(words.select("word").distinct().mapInArrow(encode, "word string, ids array<int>"), "bpe-words")
+
+
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  tokenizer: str = DEFAULT_TOKENIZER, decode: bool = False) -> DataFrame:
     """(id, ``ids`` array<int>), one row per row of ``docs``; with ``decode`` also ``decoded``, the text of the ids.
@@ -97,17 +112,26 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     has no ids.  Other columns are ignored.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, 2 << 20):
-            ids = _words(tokenizer).encode([t or "" for t in batch.column(1).to_pylist()])
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, 1):  # one block at a time
+            row_ids, n_words, places, word_ids = (batch.column(i)[0] for i in range(1, 5))
+            n_words = np.array(n_words.as_py(), np.int64)
+            places = np.frombuffer(pa.decompress(places.as_py(), 4 * int(n_words.sum()), "zstd"), np.int32)
+            words = word_ids.values if word_ids.is_valid else pa.array([], pa.list_(pa.int32()))
+            ends = np.cumsum([0, *words.value_lengths().to_numpy()[places]])[np.cumsum([0, *n_words])]
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.take(pa.array(places)).flatten())
             decoded = [_pieces(tokenizer).decode(ids)] if decode else []
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, *decoded], ["id", "ids", "decoded"][:2 + decode])
+            yield pa.RecordBatch.from_arrays([row_ids.values, ids, *decoded], ["id", "ids", "decoded"][:2 + decode])
 
     ship_package(docs.sparkSession)
+    blocks = word_blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), tokenizer)
+    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    found = (words.join(word_table(words, tokenizer), "word").groupBy("block")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("words")).select("block", F.col("words.ids").alias("word_ids")))
     fields = [T.StructField("id", docs.schema[id_col].dataType), T.StructField("ids", T.ArrayType(T.IntegerType())),
               T.StructField("decoded", T.StringType())]
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(encode, T.StructType(fields[:2 + decode])).withColumnRenamed("id", id_col))
+    return (blocks.drop("words").join(found, "block", "left")
+            .mapInArrow(place, T.StructType(fields[:2 + decode])).withColumnRenamed("id", id_col))
 
 
 def decode_ids(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "ids",
