@@ -172,14 +172,14 @@ def cross_domain_insights(spark: SparkSession, root: str) -> DataFrame:
     gets only the insights its data supports.
     """
     days = F.array(*[F.lit(d) for d in DAY_NAMES])
-    mis = labor_misalignment_days(spark, root).select(
+    mis = labor_misalignment_days(spark, root).filter("spread > 0").select(
         "location_id", F.lit(1).alias("insight_no"), F.lit("labor").alias("category"),
         F.lit("Staff cost out of step with weekday sales").alias("title"),
         F.format_string("Labor runs at %.1f%% of sales on %s but %.1f%% on %s; move hours toward the busier day.",
                         F.col("worst_pct") * 100, F.element_at(days, F.col("worst_weekday")),
                         F.col("best_pct") * 100, F.element_at(days, F.col("best_weekday"))).alias("detail"),
         F.col("spread").alias("metric_value"))
-    ns = no_show_revenue_impact(spark, root).filter(F.col("lost_revenue").isNotNull()).select(
+    ns = no_show_revenue_impact(spark, root).filter("lost_revenue <> 0").select(
         "location_id", F.lit(2).alias("insight_no"), F.lit("reservations").alias("category"),
         F.lit("Sales lost to guests who did not come").alias("title"),
         F.format_string("%d no-shows cost about %.2f in sales; deposits and reminders could recover %.2f.",
