@@ -38,13 +38,17 @@ THRESHOLD_PCT = 85  # Jaccard threshold as an integer percentage (0.85)
 GROUP = ["location_id", "restaurant_name"]
 
 
-def kept_reviews(spark: SparkSession, root: str) -> DataFrame:
+def kept_reviews_of(cleaned: DataFrame) -> DataFrame:
     """Cleaned reviews with status 'kept', their word sets and the walk order key."""
-    c = clean_reviews_of(unify_reviews(spark, root)).filter(F.col("status") == "kept")
+    c = cleaned.filter(F.col("status") == "kept")
     return c.select(*GROUP, "scrape_id", "pos", "scraped_at", "clean_text", word_set("clean_text").alias("words"),
                     F.struct("scraped_at", "scrape_id", "pos").alias("ord"))
 
 
+def kept_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return kept_reviews_of(clean_reviews_of(unify_reviews(spark, root)))
+
+
 def _classes(reviews: DataFrame) -> DataFrame:
     """One row per (restaurant, word set): its first member and size."""
     return reviews.groupBy(*GROUP, "words").agg(F.min("ord").alias("ord"), F.count(F.lit(1)).alias("members")) \
@@ -168,12 +172,10 @@ def dedup_reviews(spark: SparkSession, root: str) -> DataFrame:
     return conform(dedup_flags(spark, kept_reviews(spark, root)), DEDUP_REVIEWS_SCHEMA)
 
 
-def removal_counts(spark: SparkSession, root: str, flags: DataFrame | None = None) -> DataFrame:
+def removal_counts(cleaned: DataFrame, flags: DataFrame) -> DataFrame:
     """Reviews removed per restaurant as empty, short or duplicate, and those kept."""
-    c = clean_reviews_of(unify_reviews(spark, root))
-    flags = flags if flags is not None else dedup_reviews(spark, root)
     d = flags.select("scrape_id", "pos", "duplicate")
-    j = c.join(d, ["scrape_id", "pos"], "left")
+    j = cleaned.join(d, ["scrape_id", "pos"], "left")
     return j.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(F.when(F.col("status") == "empty", 1)).alias("empty"),

@@ -336,12 +336,10 @@ FROM t JOIN c USING (location_id, restaurant_name)
 """
 
 
-def competitor_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Each location's own restaurant beside its scraped competitors: rating, sentiment, rank, gap to best."""
-    t = review_trend_stats(spark, root)
-    comp = read_raw(spark, root, "review_scrapes").groupBy("location_id", "restaurant_name").agg(
+def competitor_comparison_of(trend: DataFrame, scrapes: DataFrame) -> DataFrame:
+    comp = scrapes.groupBy("location_id", "restaurant_name").agg(
         F.bool_or("is_competitor").alias("is_competitor"))
-    j = t.join(comp, ["location_id", "restaurant_name"])
+    j = trend.join(comp, ["location_id", "restaurant_name"])
     w = Window.partitionBy("location_id")
     j = j.withColumn("rank", F.row_number().over(
         w.orderBy(F.col("mean_rating").desc_nulls_last(), F.col("restaurant_name"))))
@@ -349,6 +347,11 @@ def competitor_comparison(spark: SparkSession, root: str) -> DataFrame:
     return conform(j, COMPETITOR_COMPARISON_SCHEMA)
 
 
+def competitor_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's own restaurant beside its scraped competitors: rating, sentiment, rank, gap to best."""
+    return competitor_comparison_of(review_trend_stats(spark, root), read_raw(spark, root, "review_scrapes"))
+
+
 # ---------------------------------------------------------------- category benchmark
 
 BENCHMARK_CATEGORIES = ("food", "service", "ambience")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform, count_if
 from mise.operators import dedup, mentions, reviews
-from mise.session import shared_dir
+from mise.session import ensure_checkpoint_dir, shared_dir
 from mise.sources.outputs import write_version
 from mise.sources.raw import read_raw
 
@@ -37,23 +37,20 @@ def _write(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return write_version(df, path, fmt, ("location_id",), options)
 
 
-def run_statistics(spark: SparkSession, root: str, flags: DataFrame | None = None) -> DataFrame:
+def run_statistics(scrapes: DataFrame, cleaned: DataFrame, flags: DataFrame, trend: DataFrame, parsed: DataFrame,
+                   merged: DataFrame) -> DataFrame:
     """Counts of every stage per location; zero where a stage has no rows."""
-    scrapes = read_raw(spark, root, "review_scrapes").groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("scrapes"), count_if(~F.col("success")).alias("failed_scrapes"))
-    cleaned = reviews.clean_reviews_of(reviews.unify_reviews(spark, root)).groupBy("location_id").agg(
+    of_scrapes = scrapes.groupBy("location_id").agg(F.count(F.lit(1)).alias("scrapes"), count_if(~F.col("success")).alias("failed_scrapes"))
+    of_reviews = cleaned.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("reviews"), count_if(F.col("status") == "empty").alias("empty"),
         count_if(F.col("status") == "short").alias("short"))
-    flags = flags if flags is not None else dedup.dedup_reviews(spark, root)
     dups = flags.groupBy("location_id").agg(count_if("duplicate").alias("duplicates"))
-    est = reviews.review_trend_stats(spark, root).groupBy("location_id").agg(F.sum("estimated").alias("estimated"))
-    parsed = mentions.parsed_responses(spark, root)
+    est = trend.groupBy("location_id").agg(F.sum("estimated").alias("estimated"))
     resp = parsed.groupBy("location_id").agg(F.count(F.lit(1)).alias("responses"),
                                              count_if(~F.col("parsed")).alias("failed_responses"))
-    ment = mentions.merge_mentions(spark, root).groupBy("location_id").agg(F.count(F.lit(1)).alias("mentions"))
-    locs = scrapes.select("location_id").union(resp.select("location_id")).distinct()
-    out = locs
-    for part in (scrapes, cleaned, dups, est, resp, ment):
+    ment = merged.groupBy("location_id").agg(F.count(F.lit(1)).alias("mentions"))
+    out = of_scrapes.select("location_id").union(resp.select("location_id")).distinct()
+    for part in (of_scrapes, of_reviews, dups, est, resp, ment):
         out = out.join(part, "location_id", "left")
     counts = ["scrapes", "failed_scrapes", "reviews", "empty", "short", "duplicates", "estimated", "responses",
               "failed_responses", "mentions"]
@@ -62,22 +59,16 @@ def run_statistics(spark: SparkSession, root: str, flags: DataFrame | None = Non
     return conform(out, REVIEW_REPORT_RUN_SCHEMA)
 
 
-def location_documents(spark: SparkSession, root: str, stats: DataFrame) -> DataFrame:
+def location_documents(stats: DataFrame, trend: DataFrame, merged: DataFrame, categories: DataFrame) -> DataFrame:
     """One review report document per location."""
-    trend = reviews.review_trend_stats(spark, root)
-    t = trend.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct(
-        *[c for c in trend.columns if c != "location_id"]))).alias("restaurants"))
-    top = mentions.top_mentions(spark, root)
-    tp = top.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct("kind", "rank", "name_key", "mentions",
-                                                                             "sentiment"))).alias("top_mentions"))
-    sc = mentions.strengths_concerns(spark, root)
-    s = sc.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct("list", "rank", "kind", "name_key",
-                                                                         "mentions", "sentiment"))).alias("themes"))
-    cats = mentions.category_summary(spark, root)
-    c = cats.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct("category", "mentions", "sentiment",
-                                                                           "band"))).alias("categories"))
+    def nested(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return rows.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias(name))
+
     doc = stats.select("location_id", F.struct(*[x for x in stats.columns if x != "location_id"]).alias("stats"))
-    for part in (t, tp, s, c):
+    for part in (nested(trend, "restaurants", *[c for c in trend.columns if c != "location_id"]),
+                 nested(mentions.top_mentions_of(merged), "top_mentions", "kind", "rank", "name_key", "mentions", "sentiment"),
+                 nested(mentions.strengths_concerns_of(merged), "themes", "list", "rank", "kind", "name_key", "mentions", "sentiment"),
+                 nested(categories, "categories", "category", "mentions", "sentiment", "band")):
         doc = doc.join(part, "location_id", "left")
     return doc
 
@@ -106,41 +97,48 @@ def summary_documents(documents: DataFrame, comparison: DataFrame) -> DataFrame:
 
 
 def run_review_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Run every review stage, write the tables, documents and CSV exports under ``out``; return statistics."""
-    unified = reviews.unify_reviews(spark, root)
-    _write(unified, os.path.join(out, "unified"))
-    cleaned = reviews.clean_reviews(spark, root)
-    _write(cleaned, os.path.join(out, "cleaned"))
-    flags = dedup.dedup_reviews(spark, root).checkpoint()
-    kept = reviews.clean_reviews_of(reviews.unify_reviews(spark, root)).filter(F.col("status") == "kept") \
-        .join(flags.filter(~F.col("duplicate")).select("scrape_id", "pos"), ["scrape_id", "pos"], "left_semi")
-    _write(kept, os.path.join(out, "deduplicated"))
-    merged = mentions.merge_mentions(spark, root)
-    _write(merged, os.path.join(out, "mentions"))
+    """Run every review stage, write the tables, documents and CSV exports under ``out``; return statistics.
+
+    Each stage runs once: what later ones need is read back from its table or checkpoint.
+    """
+    def table(name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
+        return spark.read.schema(df.schema).format(fmt).load(_write(df, os.path.join(out, name), fmt))
+
+    ensure_checkpoint_dir(spark)
+    scrapes, answers = read_raw(spark, root, "review_scrapes"), read_raw(spark, root, "annotator_responses")
+    unified = table("unified", reviews.unify_reviews_of(scrapes))
+    cleaned = table("cleaned", reviews.clean_reviews_of(unified))
+    flags = dedup.dedup_flags(spark, dedup.kept_reviews_of(cleaned)).checkpoint()
+    _write(cleaned.filter("status = 'kept'").join(flags.filter("not duplicate").select("scrape_id", "pos"), ["scrape_id", "pos"], "left_semi"),
+           os.path.join(out, "deduplicated"))
+    _write(dedup.removal_counts(cleaned, flags), os.path.join(out, "removed"))
     write_version(reviews.failed_scrapes_by_platform(spark, root), os.path.join(out, "failed_scrapes"))
-    _write(dedup.removal_counts(spark, root, flags), os.path.join(out, "removed"))
+    trend = reviews.trend_stats_of(reviews.with_sentiment(unified)).checkpoint()
+    _write(trend, os.path.join(out, "csv", "trend"), "csv")
+
+    parsed = mentions.with_parsed(answers)
     _write(mentions.unparsable_responses(spark, root), os.path.join(out, "quarantine"))
-    stats = run_statistics(spark, root, flags)
-    documents = location_documents(spark, root, stats)
-    documents = spark.read.schema(documents.schema).json(_write(documents, os.path.join(out, "report"), "json"))
-    _write(summary_documents(documents, reviews.competitor_comparison(spark, root)), os.path.join(out, "summary"), "json")
-    idx = mentions.mention_review_index(spark, root)
-    positions = idx.groupBy("run_id", "kind", "name_key").agg(
+    found = mentions.mentions_of(parsed).drop("e").checkpoint()
+    merged = table("mentions", conform(mentions.merge_mentions_of(found), mentions.MERGE_MENTIONS_SCHEMA))
+    categories = mentions.category_summary_of(found).checkpoint()
+    names = found.filter(F.col("category").isNotNull()).groupBy("location_id", F.lower(F.trim("category")).alias("category")).agg(
+        F.array_join(F.array_sort(F.collect_set(F.lower("name"))), "; ").alias("names_list"))
+    _write(categories.join(names, ["location_id", "category"], "left"), os.path.join(out, "csv", "categories"), "csv")
+
+    positions = mentions.mention_review_index_of(found).groupBy("run_id", "kind", "name_key").agg(
         F.array_sort(F.collect_set("global_index")).alias("positions"))
-    runs = read_raw(spark, root, "annotator_responses").select("run_id", "location_id").distinct()
+    runs = answers.select("run_id", "location_id").distinct()
     # Every annotation run numbers its reviews anew, so an item has a row, and a list of positions, for each run.
     items = merged.join(positions.join(runs, "run_id"), ["location_id", "kind", "name_key"], "left").select(
         "location_id", "kind", "name", "mentions", "sentiment", "category", "run_id",
         F.array_join(F.transform(F.coalesce("positions", F.array().cast("array<int>")), lambda x: x.cast("string")),
-                     "; ").alias("review_positions"))
+                     "; ").alias("review_positions")).checkpoint()
     for kind in ("food_items", "drinks", "aspects"):
         _write(items.filter(F.col("kind") == kind).drop("kind"), os.path.join(out, "csv", kind), "csv")
-    cats = mentions.category_summary_of(mentions.mentions_of(mentions.parsed_responses(spark, root)))
-    names = mentions.mentions_of(mentions.parsed_responses(spark, root)).filter(F.col("category").isNotNull()) \
-        .groupBy("location_id", F.lower(F.trim("category")).alias("category")).agg(
-        F.array_join(F.array_sort(F.collect_set(F.lower("name"))), "; ").alias("names_list"))
-    _write(cats.join(names, ["location_id", "category"], "left"), os.path.join(out, "csv", "categories"), "csv")
-    _write(reviews.review_trend_stats(spark, root), os.path.join(out, "csv", "trend"), "csv")
+
+    stats = run_statistics(scrapes, cleaned, flags, trend, parsed, merged).checkpoint()
+    documents = table("report", location_documents(stats, trend, merged, categories), "json")
+    _write(summary_documents(documents, reviews.competitor_comparison_of(trend, scrapes)), os.path.join(out, "summary"), "json")
     return stats
 
 
