@@ -76,10 +76,10 @@ def _candidate_edges(classes: DataFrame) -> DataFrame:
     pairs = a.join(b, [*GROUP, "tok"]).filter(F.col("a_ord") < F.col("b_ord"))
     # length filter: J >= t needs min(n) * 100 >= t * max(n)
     pairs = pairs.filter(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * THRESHOLD_PCT)
-    pairs = pairs.dropDuplicates([*GROUP, "a_ord", "b_ord"])
+    # J >= t, with |a or b| = |a| + |b| - |a and b|; checked where the pair is found, so that no words are shuffled with it
     inter = F.size(F.array_intersect("a_words", "b_words"))
-    union = F.col("a_n") + F.col("b_n") - inter
-    return pairs.filter(inter * 100 >= union * THRESHOLD_PCT).select(*GROUP, "a_ord", "b_ord")
+    pairs = pairs.filter(inter * (100 + THRESHOLD_PCT) >= (F.col("a_n") + F.col("b_n")) * THRESHOLD_PCT)
+    return pairs.select(*GROUP, "a_ord", "b_ord").distinct()
 
 
 #: Open edges of a restaurant that one task walks; each takes less than a kilobyte.
