@@ -10,11 +10,11 @@ task:
 1. Reviews with the same word set are one *class* (similarity 1, identical
    texts included).  Only the first member of a class can stay; the others are
    duplicates of it or of its match, so the greedy walk only needs classes.
-2. Candidate class pairs come from an exact prefix-filter join: tokens are
-   ordered rare-first by their document frequency and two sets with Jaccard
-   >= t must share a token among the first ``n - ceil(t * n) + 1`` of either
-   set.  Pairs are joined on (restaurant, prefix token), filtered by length and
-   verified with the exact Jaccard, so no pair is lost and none is invented.
+2. Sets with Jaccard >= t differ in few words, so when words are dealt into more
+   parts than can differ, some parts agree entirely.  Classes are joined on the
+   words of two such parts (of one where there are many) and verified with the
+   exact Jaccard, so no pair is lost and none is invented.  Half the words of a
+   review are shared by hardly any other one, however common each word is.
 3. The greedy walk over the verified edges starts as a round of joins: a class
    is a duplicate as soon as an earlier neighbour is kept, and kept once all its
    earlier neighbours are duplicates.  That decides nearly all; what is left are
@@ -25,6 +25,10 @@ task:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,36 +54,73 @@ def kept_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classes(reviews: DataFrame) -> DataFrame:
-    """One row per (restaurant, word set): its first member and size."""
+    """One row per (restaurant, word set): its first member, size and a number of its own, which holds once they are written."""
     return reviews.groupBy(*GROUP, "words").agg(F.min("ord").alias("ord"), F.count(F.lit(1)).alias("members")) \
-        .withColumn("n", F.size("words"))
+        .withColumn("n", F.size("words")).withColumn("class_id", F.monotonically_increasing_id())
+
+
+def size_bands(largest: int) -> list[tuple[int, int, int]]:
+    """(smallest, largest, differing) for sets of up to ``largest`` words.
+
+    Every pair with Jaccard >= t has both sizes within one band, and at most ``differing`` words are in one set only.
+    """
+    bands, low = [], 1
+    while low <= largest:
+        high = low * 100 // THRESHOLD_PCT  # the most words of a set similar to one of ``low`` words
+        partner = high * 100 // THRESHOLD_PCT
+        bands.append((low, partner, (100 - THRESHOLD_PCT) * (high + partner) // (100 + THRESHOLD_PCT)))
+        low = high + 1
+    return bands
+
+
+#: Up to so many differing words, sets are joined on two parts that agree, which is more selective; then on one, to have fewer rows.
+PAIRED_PARTS = 6
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (class_id, signature) of word sets given as hashes; similar sets of a restaurant share a signature at least."""
+    for batch in batches:
+        ids, restaurant, n = (batch.column(c).to_numpy() for c in ("class_id", "restaurant", "n"))
+        hashes = batch.column("hashes").flatten().to_numpy().view(np.uint64)
+        row = np.repeat(np.arange(len(n)), n)
+        for low, high, differing in size_bands(int(n.max(initial=0))):
+            inside = (n >= low) & (n <= high)
+            if not differing or not inside.any():
+                continue  # such small sets are similar to equal ones only
+            agreeing = 2 if differing <= PAIRED_PARTS else 1
+            count = differing + agreeing
+            word = inside[row]
+            sums = np.zeros((len(n), count), np.uint64)  # of the hashes in each part
+            np.add.at(sums, (row[word], (hashes[word] % np.uint64(count)).astype(np.int64)), hashes[word])
+            sums = sums[inside]
+            for parts in combinations(range(count), agreeing):
+                salt = np.uint64(hash((low, parts)) % 2**64)
+                signature = sums[:, parts].sum(axis=1, dtype=np.uint64) + restaurant[inside].view(np.uint64) + salt
+                yield pa.RecordBatch.from_arrays([pa.array(ids[inside]), pa.array(signature.view(np.int64))], ["class_id", "signature"])
 
 
 def _candidate_edges(classes: DataFrame) -> DataFrame:
     """Verified edges (a earlier than b) between classes with Jaccard >= threshold."""
-    df = classes.filter(F.col("n") > 0)
-    tokens = df.select(*GROUP, "ord", F.explode("words").alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, "tok")
-    # rare-first order of each set, then its prefix
-    per_set = ranked.groupBy(*GROUP, "ord").agg(
-        F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("sorted"))
-    per_set = per_set.join(df.select(*GROUP, "ord", "n", "words"), [*GROUP, "ord"])
-    plen = F.col("n") - F.floor((F.col("n") * THRESHOLD_PCT + 99) / 100) + 1
-    prefix = F.slice(F.col("sorted"), 1, plen.cast("int"))
-    pre = per_set.select(*GROUP, "ord", "n", "words", F.explode(prefix).alias("p")).select(
-        *GROUP, "ord", "n", "words", F.col("p.tok").alias("tok"))
-    a = pre.select(*GROUP, "tok", F.col("ord").alias("a_ord"), F.col("n").alias("a_n"),
-                   F.col("words").alias("a_words"))
-    b = pre.select(*GROUP, "tok", F.col("ord").alias("b_ord"), F.col("n").alias("b_n"),
-                   F.col("words").alias("b_words"))
-    pairs = a.join(b, [*GROUP, "tok"]).filter(F.col("a_ord") < F.col("b_ord"))
-    # length filter: J >= t needs min(n) * 100 >= t * max(n)
-    pairs = pairs.filter(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * THRESHOLD_PCT)
-    # J >= t, with |a or b| = |a| + |b| - |a and b|; checked where the pair is found, so that no words are shuffled with it
-    inter = F.size(F.array_intersect("a_words", "b_words"))
-    pairs = pairs.filter(inter * (100 + THRESHOLD_PCT) >= (F.col("a_n") + F.col("b_n")) * THRESHOLD_PCT)
-    return pairs.select(*GROUP, "a_ord", "b_ord").distinct()
+    ship_package(classes.sparkSession)
+    signatures = classes.filter(F.col("n") > 0).select(
+        "class_id", F.xxhash64(*GROUP).alias("restaurant"), "n", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")) \
+        .mapInArrow(_signatures, "class_id bigint, signature bigint")
+    a, b = (signatures.select("signature", F.col("class_id").alias(name)) for name in ("a_id", "b_id"))
+    # Merge joins, as there are many more signatures than the size of their input makes Spark expect.
+    pairs = a.join(b.hint("merge"), "signature").filter(F.col("a_id") < F.col("b_id")).select("a_id", "b_id").distinct()
+    for side in ("a", "b"):
+        sets = classes.select(F.col("class_id").alias(f"{side}_id"), F.struct(*GROUP, "ord", "n", "words").alias(side))
+        pairs = pairs.join(sets.hint("merge"), f"{side}_id")
+    # J >= t, with |a or b| = |a| + |b| - |a and b|
+    inter = F.size(F.array_intersect("a.words", "b.words"))
+    pairs = pairs.filter(inter * (100 + THRESHOLD_PCT) >= (F.col("a.n") + F.col("b.n")) * THRESHOLD_PCT)
+    for c in GROUP:
+        pairs = pairs.filter(F.col(f"a.{c}") == F.col(f"b.{c}"))
+    pairs = pairs.filter(F.col("a.ord") != F.col("b.ord"))
+    earlier = F.col("a.ord") < F.col("b.ord")
+    return pairs.select(*[F.col(f"a.{c}").alias(c) for c in GROUP],
+                        F.when(earlier, F.col("a.ord")).otherwise(F.col("b.ord")).alias("a_ord"),
+                        F.when(earlier, F.col("b.ord")).otherwise(F.col("a.ord")).alias("b_ord"))
 
 
 #: Open edges of a restaurant that one task walks; each takes less than a kilobyte.

@@ -1,5 +1,10 @@
 """Edge cases of the text rules: ratings, dates, model answers, long menu names and one-cent price gaps."""
 
+import zlib
+from collections import Counter
+from random import Random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +72,31 @@ def test_long_chains_of_near_copies(spark, monkeypatch, n, reach, walked_edges,
     kept = {r["ord"]["a"]: r["kept"] for r in dedup._resolve(spark, nodes, edges, walked_edges).collect()}
     assert kept == greedy(n, pairs)
     assert len(written) <= 2 + 3 * rounds
+
+
+def test_similar_word_sets_of_every_size_meet_in_few_candidates():
+    """Sets at the limit of similarity share a signature; sets that only share their common words don't."""
+    def signatures(sets):
+        hashes = [[zlib.crc32(word.encode()) * 0x9E3779B97F4A7C15 % 2**63 for word in words] for words in sets]
+        batch = pa.record_batch({"class_id": [*range(len(sets))], "restaurant": [7] * len(sets), "n": pa.array(map(len, sets), pa.int32()),
+                                 "hashes": hashes})
+        found = {i: set() for i in range(len(sets))}
+        for rows in dedup._signatures(iter([batch])):
+            for i, signature in zip(*(column.to_pylist() for column in rows.columns), strict=True):
+                found[i].add(signature)
+        return found
+
+    random = Random(5)
+    for n in [*range(6, 60), 120, 250]:
+        for m in range(n, n * 100 // 85 + 1):
+            shared = -(-85 * (n + m) // 185)
+            if shared > n or n == m == shared:
+                continue
+            words = random.sample(range(10**6), n + m - shared)  # made-up words
+            a, b = signatures([[f"w{w}" for w in part] for part in (words[:n], words[n - shared:])]).values()
+            assert a & b, (n, m)
+
+    # Made-up reviews of 14 words out of 60: every word is common, yet hardly any two reviews are compared.
+    sets = [random.sample([f"w{i}" for i in range(60)], 14) for _ in range(1000)]
+    users = Counter(signature for own in signatures(sets).values() for signature in own)
+    assert sum(n * (n - 1) // 2 for n in users.values()) < 1000
