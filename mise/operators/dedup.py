@@ -153,10 +153,9 @@ def _resolve(spark: SparkSession, nodes: DataFrame, edges: DataFrame, walked_edg
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     edges = edges.checkpoint()
-    has_earlier = edges.select(*GROUP, F.col("b_ord").alias("ord")).distinct().withColumn("h", F.lit(True))
-    state = nodes.select(*GROUP, "ord").join(has_earlier, [*GROUP, "ord"], "left") \
-        .select(*GROUP, "ord", F.when(F.col("h").isNull(), F.lit("kept")).otherwise(F.lit("open")).alias("st"))
-    state = state.checkpoint()
+    # Only classes with edges take part in the rounds; the others are kept.
+    ends = edges.select(*GROUP, F.col("a_ord").alias("ord"), F.lit(False).alias("h")).union(edges.select(*GROUP, "b_ord", F.lit(True)))
+    state = ends.groupBy(*GROUP, "ord").agg(F.when(F.max("h"), "open").otherwise("kept").alias("st")).checkpoint()
     walked_schema = T.StructType([*[state.schema[c] for c in (*GROUP, "ord")], T.StructField("walked", T.StringType())])
     while not state.filter(F.col("st") == "open").isEmpty():  # each round decides the earliest open node at least
         a_state = state.select(*GROUP, F.col("ord").alias("a_ord"), F.col("st").alias("a_st"))
@@ -180,8 +179,9 @@ def _resolve(spark: SparkSession, nodes: DataFrame, edges: DataFrame, walked_edg
     kept = state.filter(F.col("st") == "kept").select(*GROUP, F.col("ord").alias("a_ord"))
     match = edges.join(kept, [*GROUP, "a_ord"]).groupBy(*GROUP, F.col("b_ord").alias("ord")).agg(
         F.min("a_ord").alias("match_ord"))
-    return state.join(match, [*GROUP, "ord"], "left").select(
-        *GROUP, "ord", (F.col("st") == "kept").alias("kept"),
+    linked = state.join(match, [*GROUP, "ord"], "left")
+    return nodes.select(*GROUP, "ord").join(linked, [*GROUP, "ord"], "left").select(
+        *GROUP, "ord", F.coalesce(F.col("st") == "kept", F.lit(True)).alias("kept"),
         F.when(F.col("st") == "dup", F.col("match_ord")).alias("match_ord"))
 
 
