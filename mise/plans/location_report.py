@@ -3,8 +3,9 @@
 Each document is one row per location with nested sections (arrays of
 structs built by ``collect_list`` over already aggregated report rows, so a
 section holds days, weekdays or items of one location, never raw rows).
-Documents are written as JSON partitioned by ``location_id``, each run as a
-new version of every document (readers take the latest complete version), so a
+Documents are written as JSON, a line for each location, so that a chain of many
+locations needs no more files than its documents fill.  Each run is a new version
+of every document (readers take the latest complete version), so a
 rerun replaces what readers see without duplicating documents or deleting the
 earlier run.  A domain whose exports are missing or damaged yields empty
 sections instead of failing the run; the other domains keep theirs.
@@ -192,11 +193,11 @@ CONCURRENT_WRITES = 4
 
 
 def write_documents(docs: dict[str, DataFrame], out: str) -> None:
-    """Write each document as a new version under ``out/<document>/``, partitioned by location."""
+    """Write each document as a new version under ``out/<document>/``, one line for each location."""
 
     def write(item):
         name, df = item
-        write_version(df, os.path.join(out, name), "json", ("location_id",), {"ignoreNullFields": "false"})
+        write_version(df, os.path.join(out, name), "json", options={"ignoreNullFields": "false"})
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         list(pool.map(write, docs.items()))
