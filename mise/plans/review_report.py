@@ -1,14 +1,14 @@
 """The whole review run per location: unify, clean, de-duplicate, score, batch, parse, merge, export.
 
-Outputs go under one folder, each table partitioned by ``location_id`` and
-written as a new version per run (readers take the latest complete version), so
-a rerun neither duplicates nor deletes output:
+Outputs go under one folder, each table written as a new version per run (readers
+take the latest complete version), so a rerun neither duplicates nor deletes
+output.  Files hold many locations, each one's rows together:
 
 * ``unified``, ``cleaned``, ``deduplicated`` - the review tables;
 * ``mentions`` - merged mentions;
 * ``failed_scrapes`` (per platform), ``removed`` (empty, short and duplicate reviews per restaurant) and
   ``quarantine`` (annotator answers holding no JSON object, with run and batch);
-* ``report`` - one JSON document per location (statistics, trend, themes);
+* ``report`` - one JSON document (a line) per location (statistics, trend, themes);
 * ``summary`` - the same for a reader in a hurry: the restaurant's own figures and the first entries of each list;
 * ``csv/<name>`` - flat exports with list columns joined by ``'; '``.
 """
@@ -34,7 +34,7 @@ REVIEW_REPORT_RUN_SCHEMA = (
 
 def _write(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     options = {"csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}.get(fmt, {})
-    return write_version(df, path, fmt, ("location_id",), options)
+    return write_version(df.sortWithinPartitions("location_id"), path, fmt, options=options)
 
 
 def run_statistics(scrapes: DataFrame, cleaned: DataFrame, flags: DataFrame, trend: DataFrame, parsed: DataFrame,
