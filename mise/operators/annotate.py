@@ -118,10 +118,15 @@ def menus(products: DataFrame) -> DataFrame:
     return names.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct("name", "kind"))).alias("menu"))
 
 
+#: Batches of a restaurant that stay together; the annotator can then use what it prepared for their menu again.
+NEIGHBOURS = 32
+
+
 def annotation_batches(reviews: DataFrame, menu: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """One row per batch of at most ``size`` reviews (clean_text) of a restaurant, in the order of their scrapes.
 
     A restaurant's batches form a run; competitors are runs of their own and share the menu of their location.
+    They are dealt out after the menus are joined, so that no task has all batches of a busy location.
     """
     order = F.col("rn") - 1
     numbered = number_in_order(reviews).select(
@@ -129,7 +134,8 @@ def annotation_batches(reviews: DataFrame, menu: DataFrame, size: int = BATCH_SI
     batches = numbered.groupBy("location_id", "restaurant_name", "b").agg(F.array_sort(F.collect_list("review"))["clean_text"].alias("reviews"))
     return batches.join(menu, "location_id", "left").select(
         F.xxhash64("location_id", "restaurant_name").alias("run_id"), "location_id", "restaurant_name", (F.col("b") + 1).alias("batch_index"),
-        (F.col("b") * size).alias("start_index"), F.size("reviews").alias("batch_size"), "reviews", "menu")
+        (F.col("b") * size).alias("start_index"), F.size("reviews").alias("batch_size"), "reviews", "menu") \
+        .repartition("run_id", F.floor(F.col("batch_index") / NEIGHBOURS)).sortWithinPartitions("location_id")
 
 
 def _asked(annotator: Annotator, attempt: int):

@@ -103,3 +103,18 @@ def test_lexicon_answers_equal_a_plain_search():
            for kind, items in json.loads(lexicon_annotator(ReviewBatch("R", reviews, menu))).items() for m in items}
     assert got == {k: (sorted({i for i, _ in v}), len({i for i, _ in v}), sum(s for _, s in v) / len(v)) for k, v in want.items()}
     assert ("drinks", "house red") in got and ("aspects", "service slow") in got
+
+
+def test_batches_of_a_busy_location_are_dealt_to_many_tasks(spark):
+    menu = spark.createDataFrame([(1, [("soup", "food_items")])], "location_id long, menu array<struct<name: string, kind: string>>")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        batches = annotation_batches(made_up_reviews(spark, [f"review {i}" for i in range(400)]), menu, 1)
+        tasks = [r["t"] for r in batches.select(F.spark_partition_id().alias("t")).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) == 400 and len(set(tasks)) > 3
