@@ -19,6 +19,8 @@ def test_location_documents_validate_and_rerun(spark, sf001, scratch):
         assert len([n for n in os.listdir(os.path.join(out, doc)) if n.startswith("v=")]) == 2
         d = read_latest(spark, os.path.join(out, doc), "json")
         assert d.count() == d.select("location_id").distinct().count() > 0
+        # Each location has a line of its own, but not a file or folder: a chain of many would spend its time on them.
+        assert not [n for n in os.listdir(latest_version(spark, os.path.join(out, doc))) if n.startswith("location_id=")]
 
 
 def test_validation_flags_broken_documents(spark, scratch):
@@ -59,6 +61,7 @@ def test_review_run_statistics_agree(spark, sf001, scratch):
         assert r["restaurant_name"] not in [c["restaurant_name"] for c in r["competitors"] or ()]
     assert summary.count() == len(full) and any(len(r["top_dishes"] or ()) == 10 for r in summary.collect())
     written = read_latest(spark, os.path.join(scratch, "reviews", "deduplicated")).count()
+    assert not [n for n in os.listdir(latest_version(spark, os.path.join(scratch, "reviews", "report"))) if n.startswith("location_id=")]
     assert written == sum(kept.values())
     items = spark.read.option("header", True).csv(latest_version(spark, os.path.join(scratch, "reviews", "csv", "food_items")))
     index = {(r.run_id, r.name_key): r.positions for r in mentions.mention_review_index(spark, sf001).filter(
