@@ -88,10 +88,13 @@ def _search(menu: tuple[tuple[str, str], ...]) -> TermSearch:
 def lexicon_annotator(batch: ReviewBatch) -> str:
     """Menu names and category words with the mean tone of their sentences, and the sentence nearest to it."""
     found: dict[tuple[str, str, str], list[tuple[int, float, str]]] = {}
+    search = _search(batch.menu)
     for i, review in enumerate(batch.reviews):
         for sentence in filter(None, re.split(r"[.!?]+", review)):
-            for term in _search(batch.menu).find(sentence):
-                found.setdefault(term, []).append((i, tone(sentence), sentence.strip()))
+            if terms := search.find(sentence):
+                place = (i, tone(sentence), sentence.strip())
+                for term in terms:
+                    found.setdefault(term, []).append(place)
     answer: dict[str, list[dict]] = {"food_items": [], "drinks": [], "aspects": []}
     for (kind, name, category), places in sorted(found.items()):
         mean = sum(score for _, score, _ in places) / len(places)
