@@ -1,11 +1,14 @@
 """Report runs: documents validate, reruns replace rather than duplicate, statistics agree with the stages."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from mise.operators import dedup, mentions
 from mise.plans import location_report, review_report, validation
+from mise.plans.shared import landed_inputs_cached
+from mise.sources import landed
 from mise.sources.outputs import latest_version, read_latest, write_version
 from tests.oracle import assert_same, duck_frame
 
@@ -23,6 +26,32 @@ def test_location_documents_validate_and_rerun(spark, sf001, scratch):
         assert not [n for n in os.listdir(latest_version(spark, os.path.join(out, doc))) if n.startswith("location_id=")]
 
 
+def test_documents_add_up_bill_lines_once(spark, sf001):
+    with landed_inputs_cached(spark, sf001):
+        documents = location_report.build_documents(spark, sf001)
+        del documents["metadata"]  # counts the rows of the exports, copies included
+        for name, document in documents.items():
+            inputs = document._jdf.queryExecution().optimizedPlan().collectLeaves()
+            columns = [inputs.apply(i).output().mkString(" ") for i in range(inputs.size())]
+            assert columns and not [c for c in columns if "line_id" in c], name
+
+
+def test_item_sales_count_every_line_once(spark, scratch):
+    """Made-up lines: texts that are missing or differ in case, a line sent twice, a voided one and an open bill."""
+    lines = [(1, 1, 7, "Soup ", "Food", 2, 10, None), (1, 1, 7, "Soup ", "Food", 2, 10, None), (2, 1, 7, "SOUP", "Food", None, 5, "No"),
+             (3, 1, None, "x", None, 1, 3, None), (4, 1, None, None, "x", 1, 4, None), (5, 1, 7, "soup", "Food", 1, 9, "Yes"),
+             (6, 2, 7, "soup", "Food", 1, 9, None)]
+    for name, rows, columns in (
+            ("receipt_lines", [(*r[:2], 1, *r[2:6], Decimal(r[6]), r[7]) for r in lines],
+             "line_id long, receipt_id long, location_id long, product_id long, item_name string, category string, quantity int, net decimal(18,2), is_void string"),
+            ("receipts", [(1, 1, " Closed"), (1, 1, " Closed"), (2, 1, "open")], "receipt_id long, location_id long, status string")):
+        spark.createDataFrame(rows, columns).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    sold = landed.item_sales(spark, scratch).select("product_id", "line_category", "item", "lines", "quantity", "qty", "net")
+    assert {tuple(r) for r in sold.collect()} == {
+        (7, "Food", "soup", 2, 2, 3, 15), (None, None, "x", 1, 1, 1, 3), (None, "x", None, 1, 1, 1, 4)}
+    assert sold.count() == 3
+
+
 def test_validation_flags_broken_documents(spark, scratch):
     out = os.path.join(scratch, "bad")
     # Made-up broken summary document: counts missing and a null location.
