@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
 from mise.operators import delivery, integrity, labor, menu, payments, reservations, sales
-from mise.plans.shared import landed_inputs_cached, readable_exports
+from mise.plans.shared import common_figures_cached, landed_inputs_cached, readable_exports
 from mise.session import shared_dir
 from mise.sources import ingest, landed
 from mise.sources.outputs import read_latest, write_version
@@ -212,7 +212,7 @@ def run_location_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     from mise.plans.validation import validate_documents
 
     root = readable_exports(spark, root)
-    with landed_inputs_cached(spark, root):
+    with landed_inputs_cached(spark, root), common_figures_cached(spark, root):
         write_documents(build_documents(spark, root), out)
     return validate_documents(spark, out)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mise.operators import dedup, mentions
 from mise.plans import location_report, review_report, validation
-from mise.plans.shared import landed_inputs_cached
+from mise.plans.shared import common_figures_cached, landed_inputs_cached
 from mise.sources import landed
 from mise.sources.outputs import latest_version, read_latest, write_version
 from tests.oracle import assert_same, duck_frame
@@ -36,6 +36,19 @@ def test_documents_add_up_bill_lines_once(spark, sf001):
             assert columns and not [c for c in columns if "line_id" in c], name
 
 
+def test_documents_share_common_figures(spark, sf001):
+    with landed_inputs_cached(spark, sf001), common_figures_cached(spark, sf001):
+        documents = location_report.build_documents(spark, sf001)
+        del documents["metadata"]  # counts the rows of the exports, copies included
+        for name, document in documents.items():
+            inputs = document._jdf.queryExecution().optimizedPlan().collectLeaves()
+            read = [inputs.apply(i).output().mkString(" ") for i in range(inputs.size())
+                    if inputs.apply(i).nodeName() != "InMemoryRelation"]
+            assert not [columns for columns in read if "receipt_id" in columns], name
+        flags = documents["flags"]._jdf.queryExecution().optimizedPlan().collectLeaves()
+        assert all(flags.apply(i).nodeName() == "InMemoryRelation" for i in range(flags.size()))
+
+
 def test_item_sales_count_every_line_once(spark, scratch):
     """Made-up lines: texts that are missing or differ in case, a line sent twice, a voided one and an open bill."""
     lines = [(1, 1, 7, "Soup ", "Food", 2, 10, None), (1, 1, 7, "Soup ", "Food", 2, 10, None), (2, 1, 7, "SOUP", "Food", None, 5, "No"),
