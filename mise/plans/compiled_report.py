compiled_report: build item sales and KPI rows once for all parts

Symptom: compiled_report shuffled more than ten times the size of its tables, most of it bill lines.
Evidence: On 0.08 GB of tables, item sales were built five times and the sales, labor, delivery and booking KPIs two or three times; shuffles of bill lines to remove copies and find closed bills made up 712 of 910 MB.
Fix: Item sales and the KPI rows, a row per menu item or location, are persisted while the report is built; the report is then written and read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1212 -> 646 s, shuffle 9.51 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4395 -> 2029 s, shuffle 57.66 -> 20.04 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 4.76 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1178 -> 595 s, shuffle 9.24 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.83 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.columns import conform
 from mise.operators import cross, integrity, sales
+from mise.plans.shared import common_figures_cached
 from mise.session import shared_dir
 from mise.sources import ingest, landed
 from mise.sources.outputs import write_version
@@ -64,9 +65,15 @@ def sorted_list(rows: DataFrame, order: str, text: str, name: str) -> DataFrame:
 def compiled_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per location with its period, KPIs, missed benchmarks, broken rules, findings, insights and recommendations.
 
-    The KPI row and the flags are written once; everything else is derived from them.
+    It is written before it is returned, as the figures that its parts share are kept only until then.
     """
     work = shared_dir(spark, "compiled-report")
+    with common_figures_cached(spark, root):
+        return spark.read.parquet(write_version(compiled_rows(spark, root, work), os.path.join(work, "report")))
+
+
+def compiled_rows(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The rows of the report; the KPI row and the flags are written once under ``work``, and advice is derived from them."""
     kpis = spark.read.parquet(write_version(cross.executive_summary(spark, root), os.path.join(work, "kpis")))
     flags = spark.read.parquet(write_version(integrity.operational_flags(spark, root), os.path.join(work, "flags")))
     benchmarks = cross.benchmark_rows(kpis)

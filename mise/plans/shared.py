@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.operators import delivery, integrity, labor, menu, reservations
+from mise.operators import delivery, integrity, labor, menu, reservations, sales
 from mise.sources import landed
 from mise.sources.raw import Exports, exports_of, read_raw
 
@@ -95,7 +95,7 @@ def common_figures_cached(spark: SparkSession, root: str):
     try:
         frames = persist_all((
             lambda: read_raw(spark, root, "receipts").select("location_id").distinct(),
-            lambda: menu.item_rollup(spark, root), lambda: labor.labor_kpis(spark, root),
+            lambda: menu.item_rollup(spark, root), lambda: sales.sales_kpis(spark, root), lambda: labor.labor_kpis(spark, root),
             lambda: delivery.delivery_kpis(spark, root), lambda: reservations.reservation_kpis(spark, root)))
     finally:
         spark.conf.set(PARTITIONS_BY_SIZE, before)

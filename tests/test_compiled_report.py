@@ -22,6 +22,22 @@ def test_figures_match_sql(report, sf001):
     assert_same(joined, duck_frame(sf001, compiled_report.COMPILED_FIGURES_SQL), ["location_id"])
 
 
+def test_odd_rows_keep_their_figures(spark, odd):
+    """Missing labels and rows that were sent twice."""
+    joined = compiled_report.compiled_report(spark, odd).drop("findings", "insights", "recommendations").withColumns(
+        {c: F.array_join(c, ",") for c in ("missed", "flags")})
+    assert_same(joined, duck_frame(odd, compiled_report.COMPILED_FIGURES_SQL), ["location_id"])
+
+
+def test_parts_share_item_sales_and_bookings(spark, sf001, scratch):
+    with shared.common_figures_cached(spark, sf001):
+        rows = compiled_report.compiled_rows(spark, sf001, scratch)
+        inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = [inputs.apply(i).output().mkString(" ") for i in range(inputs.size())
+            if inputs.apply(i).nodeName() != "InMemoryRelation"]
+    assert read and not [columns for columns in read if "line_id" in columns or "reservation_id" in columns]
+
+
 def test_texts_state_the_figures(report):
     for r in report.collect():
         assert 1 <= len(r.findings) <= 5 and 1 <= len(r.recommendations) <= 5
@@ -64,6 +80,16 @@ def test_report_run_keeps_other_domains(spark, data_dir, scratch):
     assert documents["flags"].filter(F.size("flags") > 0).count() == locations
 
 
+def test_bills_without_location_have_an_empty_report(spark, data_dir, scratch):
+    """Made-up gaps: every third bill lacks its location."""
+    whole = os.path.join(data_dir, "sf0.001")
+    root = without(spark, whole, scratch, ["receipts"], [])
+    read_raw(spark, whole, "receipts").withColumn("location_id", F.expr("if(receipt_id % 3 = 0, null, location_id)")).write.parquet(
+        table_path(root, "receipts"))
+    rows = compiled_report.compiled_report(spark, root).filter("location_id is null").collect()
+    assert [(r.net_sales, r.period_start, r.stars, r.missed, r.flags, r.insights) for r in rows] == [(None, None, 0, [], [], [])]
+
+
 def test_rerun_leaves_one_report_per_location(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     for _ in range(2):
