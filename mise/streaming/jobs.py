@@ -115,15 +115,18 @@ def compact_void_watch(spark: SparkSession, out: str, least: int = 2) -> None:
 
 def line_ingest_stream(spark: SparkSession, folder: str, out: str, quarantine: str, checkpoint: str,
                       files_per_batch: int = 1) -> None:
-    """Land bill lines exactly once per line_id; lines whose money does not add up also go to quarantine."""
+    """Land bill lines exactly once per line_id; lines whose money does not add up also go to quarantine.
+
+    Lines are typed before their copies are looked for, so that only columns of the line table are read and shuffled.
+    """
     s = read_stream(spark, folder, "receipt_lines", files_per_batch)
-    lines = without_copies(s, ["line_id"])
+    lines = without_copies(typed_lines(s), ["line_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_lines(batch).persist()
-        write_batch(typed, out, batch_id)
-        write_batch(typed.filter(~F.col("money_ok")), quarantine, batch_id)
-        typed.unpersist()
+        batch.persist()
+        write_batch(batch, out, batch_id)
+        write_batch(batch.filter(~F.col("money_ok")), quarantine, batch_id)
+        batch.unpersist()
 
     run_available(lines, write, checkpoint)
 

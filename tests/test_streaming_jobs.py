@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mise.sources.schemas import RAW_SCHEMAS
 from mise.streaming import jobs
-from mise.streaming.common import batch_paths, read_batches, write_batch
+from mise.streaming.common import batch_paths, read_batches, without_copies, write_batch
 
 RECEIPT_COLS = [f.split(" ")[0] for f in RAW_SCHEMAS["receipts"].split(", ")]
 
@@ -100,3 +100,22 @@ def test_compaction_keeps_the_tables(spark, scratch):
     assert (day["bills"], float(day["net_sales"]), hour["bills"], hour["voids"]) == (3, 30.0, 4, 1)
     jobs.compact_void_watch(spark, voids)
     assert tables()[1] == [hour] and len(batch_paths(spark, voids)) == 1
+
+
+def test_lines_land_once_with_the_columns_of_their_table(spark, scratch, monkeypatch):
+    """Made-up lines: one sent again after a restart, one without id or quantity, one whose money does not add up."""
+    landing, out, quarantine, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "quarantine", "ckpt"))
+    shuffled = []
+    monkeypatch.setattr(jobs, "without_copies", lambda rows, key: shuffled.append(rows.columns) or without_copies(rows, key))
+    for lines in ([(1, " Soup", 2, 10, 10), (None, None, None, 5, 5)], [(1, " Soup", 2, 10, 10), (2, "Tea", -1, 4, 3)]):
+        given = spark.createDataFrame(lines, "line_id long, item_name string, quantity int, gross int, net int").withColumn("discount", F.lit(0))
+        typed = [column.split(" ") for column in RAW_SCHEMAS["receipt_lines"].split(", ")]
+        given.select(*[(F.col(name) if name in given.columns else F.lit(None)).cast(kind).alias(name) for name, kind in typed]) \
+            .coalesce(1).write.mode("append").parquet(landing)
+        jobs.line_ingest_stream(spark, landing, out, quarantine, ckpt)
+    landed = jobs.line_table(spark, out)
+    assert all(columns == landed.columns for columns in shuffled)
+    assert {(r.line_id, r.item, r.quantity, r.is_return, r.money_ok) for r in landed.collect()} == {
+        (1, "Soup", 2, False, True), (None, None, 1, False, True), (2, "Tea", -1, True, False)}
+    assert landed.count() == 3
+    assert [r.line_id for r in read_batches(spark, quarantine, jobs.INGEST_RECEIPT_LINES_SCHEMA).collect()] == [2]
